@@ -31,34 +31,38 @@ def with_group_share(df: DataFrame, value: str, by: list[str], out: str = "share
 
 
 def running_total(df: DataFrame, value: str, lead_col: str, ascending: bool,
-                  tie_cols: list[Column], out: str = "running", buckets: int = 64) -> DataFrame:
+                  tie_cols: list[Column], out: str = "running", buckets: int = 64,
+                  by: list[str] | None = None) -> DataFrame:
     """Add ``out``: the sum of ``value`` over all rows up to and including this one.
 
     Rows are ordered by ``lead_col`` (ascending or descending), then by
-    ``tie_cols``. Rows with equal ``lead_col`` always share a bucket, so the
-    order inside a bucket is the global order.
+    ``tie_cols``, separately within each ``by`` group. Rows with equal
+    ``lead_col`` always share a bucket, so the order inside a bucket is the
+    group's order.
     """
+    by = by or []
     probs = [i / buckets for i in range(1, buckets)]
-    bounds = df.agg(F.percentile_approx(F.col(lead_col).cast("double"), probs, 10000)
-                    .alias("_bounds"))
     lead = F.col(lead_col).cast("double")
+    bounds = df.groupBy(*by).agg(F.percentile_approx(lead, probs, 10000).alias("_bounds"))
     if ascending:
         bucket = F.size(F.filter(F.col("_bounds"), lambda b: b < lead))
         order = [F.col(lead_col).asc()] + tie_cols
     else:
         bucket = F.size(F.filter(F.col("_bounds"), lambda b: b > lead))
         order = [F.col(lead_col).desc()] + tie_cols
-    # One row of bucket bounds: a broadcast of fixed, tiny size.
-    tagged = attach_row(df, bounds).withColumn("_bucket", bucket).drop("_bounds")
-    sums = tagged.groupBy("_bucket").agg(F.sum(value).alias("_bucket_sum"))
-    # At most ``buckets`` rows: the single-partition window here is bounded.
+    # One row of bounds per group: broadcast only when there are no groups.
+    tagged = (df.join(bounds, by, "left") if by else attach_row(df, bounds)) \
+        .withColumn("_bucket", bucket).drop("_bounds")
+    sums = tagged.groupBy(*by, "_bucket").agg(F.sum(value).alias("_bucket_sum"))
+    # At most ``buckets`` rows per group: the windows over bucket sums are small.
     offsets = sums.select(
-        "_bucket",
+        *by, "_bucket",
         F.coalesce(F.sum("_bucket_sum").over(
-            Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)),
+            Window.partitionBy(*by).orderBy("_bucket")
+            .rowsBetween(Window.unboundedPreceding, -1)),
             F.lit(0).cast(sums.schema["_bucket_sum"].dataType)).alias("_offset"))
-    inner = Window.partitionBy("_bucket").orderBy(*order) \
+    inner = Window.partitionBy(*by, "_bucket").orderBy(*order) \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (tagged.join(F.broadcast(offsets), "_bucket")
+    return (tagged.join(offsets, [*by, "_bucket"])
             .withColumn(out, F.col("_offset") + F.sum(value).over(inner))
             .drop("_bucket", "_offset"))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kirana.functions.dates import fiscal_year
+from kirana.operators.materialize import materialize
 from kirana.operators.scalars import attach_row
 from kirana.operators.series import dense_days, growth, resample, trailing_stats
 from kirana.plans.common import sales_from_source
@@ -69,7 +70,7 @@ def compound_growth(yearly: DataFrame) -> DataFrame:
 
 
 def category_cagr(spark: SparkSession, source_dir: str) -> DataFrame:
-    return compound_growth(yearly_growth(sales_from_source(spark, source_dir)))
+    return compound_growth(materialize(yearly_growth(sales_from_source(spark, source_dir))))
 
 
 def moving_revenue(sales: DataFrame, n: int = 28) -> DataFrame:
@@ -162,7 +163,8 @@ def classical_decompose(series: DataFrame, m: int = 12) -> DataFrame:
 
 
 def seasonal_decomposition(spark: SparkSession, source_dir: str) -> DataFrame:
-    return classical_decompose(total_monthly_series(sales_from_source(spark, source_dir)), 12)
+    series = materialize(total_monthly_series(sales_from_source(spark, source_dir)))
+    return classical_decompose(series, 12)
 
 
 def robust_anomalies(decomposed: DataFrame, threshold: float = 3.5) -> DataFrame:
@@ -179,7 +181,7 @@ def robust_anomalies(decomposed: DataFrame, threshold: float = 3.5) -> DataFrame
 
 
 def revenue_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
-    return robust_anomalies(seasonal_decomposition(spark, source_dir))
+    return robust_anomalies(materialize(seasonal_decomposition(spark, source_dir)))
 
 
 def autocorrelation(series: DataFrame, max_lag: int = 24) -> DataFrame:
@@ -200,7 +202,8 @@ def autocorrelation(series: DataFrame, max_lag: int = 24) -> DataFrame:
 
 
 def revenue_autocorrelation(spark: SparkSession, source_dir: str) -> DataFrame:
-    return autocorrelation(total_monthly_series(sales_from_source(spark, source_dir)), 24)
+    series = materialize(total_monthly_series(sales_from_source(spark, source_dir)))
+    return autocorrelation(series, 24)
 
 
 def window_days(calendar: DataFrame) -> DataFrame:
@@ -280,10 +283,10 @@ def window_mix(sales: DataFrame, calendar: DataFrame) -> DataFrame:
     lines = sales.where(F.col("category").isNotNull()) \
         .join(F.broadcast(days), sales["order_date"] == days["day"], "left")
     inside = F.coalesce(F.col("_in"), F.lit(False))
-    rev = F.col("revenue").cast("double")
+    zero = F.lit(0).cast("decimal(18,2)")
     per = lines.groupBy("order_year", "category").agg(
-        F.sum(F.when(inside, rev).otherwise(0.0)).alias("window_revenue"),
-        F.sum(F.when(~inside, rev).otherwise(0.0)).alias("other_revenue"))
+        F.sum(F.when(inside, F.col("revenue")).otherwise(zero)).cast("double").alias("window_revenue"),
+        F.sum(F.when(~inside, F.col("revenue")).otherwise(zero)).cast("double").alias("other_revenue"))
     totals = per.groupBy("order_year").agg(F.sum("window_revenue").alias("_wt"),
                                            F.sum("other_revenue").alias("_ot"))
     out = per.join(totals, "order_year")

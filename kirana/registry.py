@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from kirana.plans import charts, ingest, sales, trend
+from kirana.plans import charts, forecast, customers, dimensions, ingest, refunds, sales, shipments, trend
 
 JOBS = {
     "ingest_order_extracts": ingest.ingest_order_extracts,
@@ -43,4 +43,35 @@ JOBS = {
     "festival_lift": trend.festival_lift,
     "payment_mix_shift": trend.payment_mix_shift,
     "festival_category_mix": trend.festival_category_mix,
+    "rfm_segments": customers.rfm_segments,
+    "cohort_retention": customers.cohort_retention,
+    "customer_lifetime_value": customers.customer_lifetime_value,
+    "repeat_purchase_rate": customers.repeat_purchase_rate,
+    "signup_to_first_order": customers.signup_to_first_order,
+    "new_vs_returning_revenue": customers.new_vs_returning_revenue,
+    "category_co_purchase": customers.category_co_purchase,
+    "revenue_bridge_products": customers.revenue_bridge_products,
+    "merge_refund_feed": refunds.merge_refund_feed,
+    "return_reasons_by_category": refunds.return_reasons_by_category,
+    "refund_turnaround": refunds.refund_turnaround,
+    "late_message_audit": shipments.late_message_audit,
+    "stuck_shipments": shipments.stuck_shipments,
+    "order_status_reconciliation": shipments.order_status_reconciliation,
+    "load_customer_dimension": dimensions.load_customer_dimension,
+    "load_product_dimension": dimensions.load_product_dimension,
+    "build_price_history": dimensions.build_price_history,
+    "build_sales_fact": dimensions.build_sales_fact,
+    "list_price_realization": dimensions.list_price_realization,
+    "add_fiscal_calendar": dimensions.add_fiscal_calendar,
+    "impute_missing_ratings": dimensions.impute_missing_ratings,
+    "treat_price_outliers": dimensions.treat_price_outliers,
+    "forecast_features": forecast.forecast_features,
+    "backtest_splits": forecast.backtest_splits,
+    "baseline_forecasts": forecast.baseline_forecasts,
+    "trend_seasonal_forecast": forecast.trend_seasonal_forecast,
+    "holt_winters_forecast": forecast.holt_winters_forecast,
+    "forecast_accuracy": forecast.forecast_accuracy,
+    "model_backtest_selection": forecast.model_backtest_selection,
+    "forecast_intervals": forecast.forecast_intervals,
+    "monthly_forecast_run": forecast.monthly_forecast_run,
 }

@@ -9,7 +9,8 @@ from pyspark.sql import SparkSession
 
 
 def build_session(master: str | None = None, app_name: str = "kirana",
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None,
+                  checkpoint_dir: str | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs are tuned for.
 
     On a cluster the master and resources come from spark-submit; here we only
@@ -20,12 +21,17 @@ def build_session(master: str | None = None, app_name: str = "kirana",
         builder = builder.master(master)
     builder = (
         builder.config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
     )
+    if master and master.startswith("local"):
+        builder = builder.config("spark.driver.memory", os.environ.get("KIRANA_DRIVER_MEMORY", "8g"))
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return builder.getOrCreate()
@@ -35,21 +41,20 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> s
     """Return the cluster's shared checkpoint folder, setting one only if unset.
 
     Jobs that cut lineage or keep streaming progress write under this folder,
-    which on a cluster must be shared storage (HDFS, S3, ...). A fallback is
-    only used when the session has none, as in local runs and tests.
+    which on a cluster must be shared storage (HDFS, S3, ...). It is read from
+    ``spark.checkpoint.dir``; a fallback is only used when the session has no
+    checkpoint folder at all, as in local runs and tests.
     """
-    current = spark.conf.get("spark.checkpoint.dir", None)
-    if not current:
-        current = spark.sparkContext.getCheckpointDir()
-    if not current:
+    sc = spark.sparkContext
+    base = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not base:
         if fallback is None:
             raise ValueError(
                 "spark.checkpoint.dir is not set; pass a shared folder as fallback")
-        current = fallback
-        spark.conf.set("spark.checkpoint.dir", current)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(current)
-    return current.rstrip("/")
+        base = fallback
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(base)
+    return base.rstrip("/")
 
 
 def work_dir(spark: SparkSession, name: str) -> str:

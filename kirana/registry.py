@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from kirana.plans import charts, forecast, customers, dimensions, ingest, refunds, sales, shipments, trend
+from kirana.streaming import orders as order_streams
+from kirana.streaming import shipments as shipment_streams
+from kirana.plans import charts, forecast, incremental, customers, dimensions, ingest, refunds, sales, shipments, trend
 
 JOBS = {
     "ingest_order_extracts": ingest.ingest_order_extracts,
@@ -74,4 +76,11 @@ JOBS = {
     "model_backtest_selection": forecast.model_backtest_selection,
     "forecast_intervals": forecast.forecast_intervals,
     "monthly_forecast_run": forecast.monthly_forecast_run,
+    "incremental_order_load": incremental.incremental_order_load,
+    "stream_order_ingest": order_streams.stream_order_ingest,
+    "daily_revenue_stream": order_streams.daily_revenue_stream,
+    "shipment_status_stream": shipment_streams.shipment_status_stream,
+    "dedupe_shipment_messages": shipment_streams.dedupe_shipment_messages_stream,
+    "hourly_status_counts_stream": shipment_streams.hourly_status_counts_stream,
+    "transit_time_stream": shipment_streams.transit_time_stream,
 }

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from kirana.streaming import orders as order_streams
 from kirana.streaming import shipments as shipment_streams
-from kirana.plans import charts, forecast, incremental, customers, dimensions, ingest, refunds, sales, shipments, trend
+from kirana.plans import charts, forecast, incremental, models, refresh, customers, dimensions, ingest, refunds, sales, shipments, trend
 
 JOBS = {
     "ingest_order_extracts": ingest.ingest_order_extracts,
@@ -83,4 +83,9 @@ JOBS = {
     "dedupe_shipment_messages": shipment_streams.dedupe_shipment_messages_stream,
     "hourly_status_counts_stream": shipment_streams.hourly_status_counts_stream,
     "transit_time_stream": shipment_streams.transit_time_stream,
+    "global_linear_forecast": models.global_linear_forecast,
+    "tree_forecast": models.tree_forecast,
+    "forecast_feature_importance": models.forecast_feature_importance,
+    "customer_clusters": models.customer_clusters,
+    "nightly_sales_refresh": refresh.nightly_sales_refresh,
 }

@@ -139,3 +139,38 @@ def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
 
 def numeric_correlation_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
     return correlation_matrix(sales_from_source(spark, source_dir), SALE_MEASURES)
+
+
+def weekday_hour_matrix(typed_current: DataFrame) -> DataFrame:
+    """Orders and revenue per ISO weekday and hour of day, all 168 cells, from timed extracts.
+
+    Only sales lines whose raw date carried a time of day count; an order's
+    time is that of its first such line. The 7 × 24 grid is generated from a
+    one-row aggregate, so empty cells appear with zeros.
+    """
+    from kirana.functions.dates import PATTERNS, iso_weekday
+    timed = typed_current.where(F.col("date_pattern") == PATTERNS[0])
+    valid = timed.where(~(F.col("bad_date") | F.col("bad_price") | F.col("bad_quantity")
+                          | F.col("bad_discount")))
+    valid = valid.where(~F.coalesce(F.col("status_label") == "Cancelled", F.lit(False)))
+    orders = valid.groupBy("order_id").agg(
+        F.min_by("order_ts", "line_no").alias("_ts"),
+        F.sum("revenue_amount").alias("_rev"))
+    cells = orders.groupBy(iso_weekday(F.to_date("_ts")).alias("iso_weekday"),
+                           F.hour("_ts").cast("int").alias("hour_of_day")).agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("_rev").cast("double").alias("revenue"))
+    grid = orders.agg(F.count(F.lit(1)).alias("_n")).select(
+        F.explode(F.sequence(F.lit(1), F.lit(7))).alias("iso_weekday"), "_n") \
+        .select("iso_weekday", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour_of_day"))
+    return grid.join(cells, ["iso_weekday", "hour_of_day"], "left").select(
+        F.col("iso_weekday").cast("int").alias("iso_weekday"),
+        F.col("hour_of_day").cast("int").alias("hour_of_day"),
+        F.coalesce(F.col("orders"), F.lit(0)).cast("bigint").alias("orders"),
+        F.coalesce(F.col("revenue"), F.lit(0.0)).alias("revenue"))
+
+
+def order_hour_heatmap(spark: SparkSession, source_dir: str) -> DataFrame:
+    from kirana.plans.ingest import current_lines, typed_lines
+    from kirana.sources.tables import Tables
+    typed = current_lines(typed_lines(Tables(spark, source_dir).order_lines))
+    return weekday_hour_matrix(typed)

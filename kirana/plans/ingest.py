@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from kirana.functions import dates, labels, money
 from kirana.operators.dedupe import latest_per_key
+from kirana.operators.scalars import attach_row
 from kirana.sources.tables import Tables
 from kirana.sources.writers import replace_table, write_partitioned
 
@@ -260,31 +261,33 @@ _NUMERIC = {"int", "bigint", "double", "smallint", "tinyint", "float"}
 def profile_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Counts, NULLs, distinct values, ranges and spread of every raw column, repeats included.
 
-    All statistics come from a single aggregate over the table; its one result
-    row is unpivoted into one row per column.
+    Numeric columns are shifted by their minimum before the mean and the
+    deviation are taken: ids near 7·10^16 lose all their spread in a plain
+    double sum. So one small aggregate finds the minima, and a second single
+    aggregate over the table computes everything else; its one result row is
+    unpivoted into one row per column.
     """
     lines = Tables(spark, source_dir).order_lines
+    fields = [(f.name, f.dataType.simpleString() in _NUMERIC, f.dataType.simpleString() == "string")
+              for f in lines.schema.fields]
+    # Shift by the minimum in the column's own type: integer ids stay exact.
+    mins = lines.agg(*[F.min(F.col(n)).alias(f"{n}__shift") for n, numeric, _ in fields if numeric])
+    shifted = attach_row(lines, mins)
     aggs = [F.count(F.lit(1)).alias("_rows")]
-    fields = []
-    for f in lines.schema.fields:
-        c = F.col(f.name)
-        kind = f.dataType.simpleString()
-        numeric = kind in _NUMERIC
-        stringy = kind == "string"
-        aggs += [
-            F.count_if(c.isNull()).alias(f"{f.name}__nulls"),
-            F.count_distinct(c).alias(f"{f.name}__distinct"),
-        ]
+    for name, numeric, stringy in fields:
+        c = F.col(name)
+        aggs += [F.count_if(c.isNull()).alias(f"{name}__nulls"),
+                 F.count_distinct(c).alias(f"{name}__distinct")]
         if numeric:
-            aggs += [F.min(c).cast("double").alias(f"{f.name}__min"),
-                     F.max(c).cast("double").alias(f"{f.name}__max"),
-                     F.avg(c.cast("double")).alias(f"{f.name}__mean"),
-                     F.stddev_samp(c.cast("double")).alias(f"{f.name}__sd")]
+            d = (c - F.col(f"{name}__shift")).cast("double")
+            aggs += [F.min(c).cast("double").alias(f"{name}__min"),
+                     F.max(c).cast("double").alias(f"{name}__max"),
+                     (F.first(f"{name}__shift").cast("double") + F.avg(d)).alias(f"{name}__mean"),
+                     F.stddev_samp(d).alias(f"{name}__sd")]
         if stringy:
-            aggs += [F.min(F.length(c)).cast("int").alias(f"{f.name}__minlen"),
-                     F.max(F.length(c)).cast("int").alias(f"{f.name}__maxlen")]
-        fields.append((f.name, numeric, stringy))
-    stats = lines.agg(*aggs)
+            aggs += [F.min(F.length(c)).cast("int").alias(f"{name}__minlen"),
+                     F.max(F.length(c)).cast("int").alias(f"{name}__maxlen")]
+    stats = shifted.agg(*aggs)
     null_double = F.lit(None).cast("double")
     null_int = F.lit(None).cast("int")
     rows = []

@@ -3,7 +3,9 @@
 Each ``<job>.sql`` file beside this module is the body of one job's reference
 query. Bodies read the raw tables as views named after them and may use the
 common CTEs of ``clean_lines.sql`` (``current_rows``, ``typed``, ``checked``,
-``clean``, ``sales``), which are prepended. The test-suite runs every job and
+``clean``, ``sales``), which are prepended: a body is either a final
+``SELECT`` or further CTEs starting with a comma. A body whose first line is
+``--standalone`` is a complete query on its own. The test-suite runs every job and
 its reference query over the same tables and compares the results.
 """
 
@@ -22,9 +24,7 @@ def reference_sql(name: str) -> str:
     if stripped.startswith("--standalone"):
         return body
     prefix = (_SQL_DIR / _PREFIX_FILE).read_text()
-    if stripped.upper().startswith("SELECT") or stripped.startswith("--"):
-        return prefix + "\n" + body
-    return prefix + ",\n" + body
+    return prefix + "\n" + body
 
 
 def reference_queries() -> dict[str, str]:

@@ -1,6 +1,7 @@
 -- Reference SQL (DuckDB) for the clean sales lines every report reads.
--- current_rows: latest load per txn_id; typed: parsed and standardised fields;
--- clean: valid current rows in fact columns; sales: clean lines not cancelled.
+-- current_rows: latest load per txn_id (raw); typed: parsed and standardised fields of
+-- every raw row; checked: typed current rows with rule flags; clean: valid current rows
+-- in fact columns; sales: clean lines not cancelled.
 WITH current_rows AS (
     SELECT * FROM order_lines
     QUALIFY row_number() OVER (PARTITION BY txn_id ORDER BY ingested_at DESC) = 1
@@ -14,7 +15,7 @@ texts AS (
         nullif(trim(regexp_replace(order_status, '\s+', ' ', 'g')), '') AS status_txt,
         nullif(trim(regexp_replace(customer_state, '\s+', ' ', 'g')), '') AS state_txt,
         lower(nullif(trim(regexp_replace(is_member, '\s+', ' ', 'g')), '')) AS member_txt
-    FROM current_rows
+    FROM order_lines
 ),
 date_parts AS (
     SELECT *,
@@ -100,6 +101,7 @@ checked AS (
         round(price * CAST(quantity AS DECIMAL(10,0))
               * CAST(100 - coalesce(discount_pct, 0) AS DECIMAL(7,4)) * 0.01, 2) AS line_revenue
     FROM typed
+    QUALIFY row_number() OVER (PARTITION BY txn_id ORDER BY ingested_at DESC) = 1
 ),
 clean AS (
     SELECT txn_id, order_id, line_no, order_date_parsed AS order_date,

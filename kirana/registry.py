@@ -32,6 +32,7 @@ JOBS = {
     "line_value_box_stats": charts.line_value_box_stats,
     "year_month_heatmap": charts.year_month_heatmap,
     "numeric_correlation_matrix": charts.numeric_correlation_matrix,
+    "order_hour_heatmap": charts.order_hour_heatmap,
     "resample_monthly_category": trend.resample_monthly_category,
     "yearly_category_growth": trend.yearly_category_growth,
     "monthly_yoy_growth": trend.monthly_yoy_growth,

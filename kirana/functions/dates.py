@@ -39,36 +39,66 @@ def _timestamp(y: Column, m: Column, d: Column, hh=None, mm=None, ss=None) -> Co
     return F.when(valid_clock, F.try_make_timestamp_ntz(y, m, d, hh, mm, ss))
 
 
-def parse_order_timestamp(raw: Column) -> Column:
-    """Struct ``(ts TIMESTAMP_NTZ, pattern STRING)`` for a raw order-date text.
-
-    ``ts`` keeps the time of day when the text carries one; ``pattern`` names
-    the pattern that read it. Both are NULL when no pattern matches. The text
-    is split once on its separators; each pattern's regular expression only
-    decides which parts are day, month and year.
-    """
-    text = F.trim(raw)
-    parts = F.split(text, "[-/: ]")
-
+def _candidates(parts: Column) -> list[tuple[str, str, Column]]:
     def part(i: int) -> Column:
         return F.try_element_at(parts, F.lit(i + 1)).try_cast("int")
 
     month_name = F.array_position(
         F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS]),
         F.lower(F.try_element_at(parts, F.lit(2)))).cast("int")
-    candidates = [
+    return [
         (PATTERNS[0], _DATETIME_RE, _timestamp(part(0), part(1), part(2), part(3), part(4), part(5))),
         (PATTERNS[1], _ISO_RE, _timestamp(part(0), part(1), part(2))),
         (PATTERNS[2], _SLASH_RE, _timestamp(part(2), part(1), part(0))),
         (PATTERNS[3], _DASH_RE, _timestamp(part(2), part(1), part(0))),
         (PATTERNS[4], _NAMED_RE, F.when(month_name > 0, _timestamp(part(2), month_name, part(0)))),
     ]
-    branches = F.when(F.lit(False), F.struct(F.lit(None).cast("timestamp_ntz").alias("ts"),
-                                             F.lit(None).cast("string").alias("pattern")))
-    for name, regex, value in candidates:
-        branches = branches.when(text.rlike(regex), F.struct(
-            value.alias("ts"), F.when(value.isNotNull(), F.lit(name)).alias("pattern")))
-    return F.struct(branches["ts"].alias("ts"), branches["pattern"].alias("pattern"))
+
+
+def _kind(text: Column) -> Column:
+    """Index (1-based) of the first pattern whose regular expression matches, else NULL."""
+    kind = None
+    for i, (_, regex, _) in enumerate(_candidates(F.lit(None)), start=1):
+        kind = F.when(text.rlike(regex), F.lit(i)) if kind is None else kind.when(text.rlike(regex), F.lit(i))
+    return kind
+
+
+def _value(kind: Column, parts: Column) -> Column:
+    value = None
+    for i, (_, _, v) in enumerate(_candidates(parts), start=1):
+        value = F.when(kind == i, v) if value is None else value.when(kind == i, v)
+    return value
+
+
+def with_order_timestamp(df, raw: str, ts_col: str = "order_ts", pattern_col: str = "date_pattern"):
+    """Add the parsed timestamp and the matching pattern of text column ``raw`` to ``df``.
+
+    The parse runs as three projections (text and parts, pattern index,
+    value). Spark keeps projections apart when an expensive column is reused,
+    so the split and the regular expressions run once per row.
+    """
+    staged = df.withColumn("_d_text", F.trim(F.col(raw)))
+    staged = staged.withColumns({"_d_parts": F.split(F.col("_d_text"), "[-/: ]"),
+                                 "_d_kind": _kind(F.col("_d_text"))})
+    staged = staged.withColumn(ts_col, _value(F.col("_d_kind"), F.col("_d_parts")))
+    names = F.array(*[F.lit(p) for p in PATTERNS])
+    staged = staged.withColumn(
+        pattern_col, F.when(F.col(ts_col).isNotNull(), F.element_at(names, F.col("_d_kind"))))
+    return staged.drop("_d_text", "_d_parts", "_d_kind")
+
+
+def parse_order_timestamp(raw: Column) -> Column:
+    """Struct ``(ts TIMESTAMP_NTZ, pattern STRING)`` for a raw order-date text, as one expression.
+
+    For whole tables prefer ``with_order_timestamp``, which stages the work.
+    """
+    text = F.trim(raw)
+    parts = F.split(text, "[-/: ]")
+    kind = _kind(text)
+    value = _value(kind, parts)
+    names = F.array(*[F.lit(p) for p in PATTERNS])
+    return F.struct(value.alias("ts"),
+                    F.when(value.isNotNull(), F.element_at(names, kind)).alias("pattern"))
 
 
 def parse_order_date(raw: Column) -> Column:

@@ -50,8 +50,8 @@ def clean_text(col: Column) -> Column:
     return F.when(text != "", text)
 
 
-def _lookup(col: Column, canonical: list[str], aliases: dict[str, str]) -> Column:
-    text = clean_text(col)
+def map_clean(text: Column, canonical: list[str], aliases: dict[str, str]) -> Column:
+    """Canonical label of already cleaned text (see ``clean_text``); unmatched text is kept."""
     key = F.lower(text)
     table = {name.lower(): name for name in canonical}
     table.update(aliases)
@@ -62,15 +62,15 @@ def _lookup(col: Column, canonical: list[str], aliases: dict[str, str]) -> Colum
 
 
 def standard_category(col: Column) -> Column:
-    return _lookup(col, CATEGORIES, CATEGORY_ALIASES)
+    return map_clean(clean_text(col), CATEGORIES, CATEGORY_ALIASES)
 
 
 def standard_payment(col: Column) -> Column:
-    return _lookup(col, PAYMENT_METHODS, PAYMENT_ALIASES)
+    return map_clean(clean_text(col), PAYMENT_METHODS, PAYMENT_ALIASES)
 
 
 def standard_status(col: Column) -> Column:
-    return _lookup(col, ORDER_STATUSES, {})
+    return map_clean(clean_text(col), ORDER_STATUSES, {})
 
 
 def title_words(col: Column) -> Column:
@@ -82,13 +82,18 @@ def standard_state(col: Column) -> Column:
     return title_words(col)
 
 
-def member_flag(col: Column) -> Column:
-    """Boolean membership from Y/N, Yes/No, TRUE/false or 1/0 text; NULL otherwise."""
-    key = F.lower(clean_text(col))
+def flag_clean(text: Column) -> Column:
+    """Boolean membership of already cleaned text; NULL when it is no known flag."""
+    key = F.lower(text)
     return (F.when(key.isin(*MEMBER_TRUE), F.lit(True))
             .when(key.isin(*MEMBER_FALSE), F.lit(False)))
 
 
+def member_flag(col: Column) -> Column:
+    """Boolean membership from Y/N, Yes/No, TRUE/false or 1/0 text; NULL otherwise."""
+    return flag_clean(clean_text(col))
+
+
 def member_label(col: Column) -> Column:
     """Membership as canonical text ('true'/'false'), unmatched text kept cleaned."""
     flag = member_flag(col)

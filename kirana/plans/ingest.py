@@ -49,22 +49,25 @@ def current_lines(order_lines: DataFrame) -> DataFrame:
 def typed_lines(rows: DataFrame) -> DataFrame:
     """Parse and standardise raw rows; adds the typed columns and rule flags.
 
-    Keeps the raw columns too, so reports can show what was received.
+    Keeps the raw columns too, so reports can show what was received. Work is
+    staged in successive projections so each parsed value is computed once.
     """
-    parsed = dates.parse_order_timestamp(F.col("order_date"))
-    price = money.parse_rupees(F.col("unit_price"))
-    df = rows.select(
-        "*",
-        parsed["ts"].alias("order_ts"),
-        parsed["pattern"].alias("date_pattern"),
-        price.alias("unit_price_amount"),
-        labels.standard_category(F.col("category")).alias("category_label"),
-        labels.standard_payment(F.col("payment_method")).alias("payment_label"),
-        labels.standard_state(F.col("customer_state")).alias("state_label"),
-        labels.member_flag(F.col("is_member")).alias("member_flag"),
-        labels.standard_status(F.col("order_status")).alias("status_label"),
-    )
-    df = df.withColumn("order_date_parsed", F.to_date("order_ts"))
+    df = dates.with_order_timestamp(rows, "order_date", "order_ts", "date_pattern")
+    df = df.withColumns({
+        "unit_price_amount": money.parse_rupees(F.col("unit_price")),
+        "_cat": labels.clean_text(F.col("category")),
+        "_pay": labels.clean_text(F.col("payment_method")),
+        "_status": labels.clean_text(F.col("order_status")),
+        "_member": labels.clean_text(F.col("is_member")),
+        "state_label": labels.standard_state(F.col("customer_state")),
+        "order_date_parsed": F.to_date("order_ts"),
+    })
+    df = df.withColumns({
+        "category_label": labels.map_clean(F.col("_cat"), labels.CATEGORIES, labels.CATEGORY_ALIASES),
+        "payment_label": labels.map_clean(F.col("_pay"), labels.PAYMENT_METHODS, labels.PAYMENT_ALIASES),
+        "status_label": labels.map_clean(F.col("_status"), labels.ORDER_STATUSES, {}),
+        "member_flag": labels.flag_clean(F.col("_member")),
+    }).drop("_cat", "_pay", "_status", "_member")
     return df.withColumns({
         "bad_date": F.col("order_date_parsed").isNull(),
         "bad_price": F.coalesce(F.col("unit_price_amount") <= 0, F.lit(True)),

@@ -120,9 +120,27 @@ def table_path(source_dir: str, name: str) -> str:
     return f"{source_dir.rstrip('/')}/{name}.parquet"
 
 
+# Raw extracts whose rows are parsed row by row; worth spreading when a scan is narrow.
+WIDE_EXTRACTS = {"order_lines", "shipment_updates", "refund_requests"}
+
+
+def spread_narrow_scan(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster when the scan yields fewer tasks than cores.
+
+    A few large files with a single row group each are read by a few tasks,
+    and all parsing would then run there. With many files (the normal case at
+    scale) the scan already has enough partitions and nothing is added.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
+
+
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Read one raw table with its fixed schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(source_dir, name))
+    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(source_dir, name))
+    return spread_narrow_scan(df) if name in WIDE_EXTRACTS else df
 
 
 class Tables:

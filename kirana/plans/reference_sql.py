@@ -5,7 +5,8 @@ query. Bodies read the raw tables as views named after them and may use the
 common CTEs of ``clean_lines.sql`` (``current_rows``, ``typed``, ``checked``,
 ``clean``, ``sales``), which are prepended: a body is either a final
 ``SELECT`` or further CTEs starting with a comma. A body whose first line is
-``--standalone`` is a complete query on its own. The test-suite runs every job and
+``--standalone`` is a complete query on its own; one whose first line is
+``--recursive`` may define recursive CTEs. The test-suite runs every job and
 its reference query over the same tables and compares the results.
 """
 
@@ -24,6 +25,8 @@ def reference_sql(name: str) -> str:
     if stripped.startswith("--standalone"):
         return body
     prefix = (_SQL_DIR / _PREFIX_FILE).read_text()
+    if stripped.startswith("--recursive"):
+        prefix = prefix.replace("WITH current_rows AS", "WITH RECURSIVE current_rows AS", 1)
     return prefix + "\n" + body
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from kirana.functions.labels import clean_text
 from kirana.plans.common import clean_from_source
 from kirana.sources.tables import Tables
-from kirana.sources.writers import read_current, replace_table
+from kirana.sources.keyed import read_keyed, upsert
 
 # Refund statuses in lifecycle order; on equal timestamps the later one wins.
 REFUND_STATUS_ORDER = ["REQUESTED", "APPROVED", "REJECTED", "REFUNDED"]
@@ -44,20 +44,20 @@ def merge_refund_feed(spark: SparkSession, source_dir: str) -> DataFrame:
     return refund_states(Tables(spark, source_dir).refund_requests)
 
 
+CHANGE_KEY = ["refund_id", "status", "updated_at"]
+
+
 def upsert_refund_changes(changes: DataFrame, state_path: str) -> DataFrame:
-    """Merge new feed rows into the stored change log and publish the new log.
+    """Merge new feed rows into the stored change log; returns the refunds' current state.
 
-    The stored table keeps each distinct change once; the current state is
-    ``refund_states`` over it. Re-applying the same rows (a replay after a
-    restart) leaves the log, and so the state, unchanged.
+    The log keeps each change (refund, status, time) once, in a keyed table
+    whose upserts rewrite only the buckets they touch. The current state is
+    ``refund_states`` over the log, so re-applying the same rows (a replay
+    after a restart) changes nothing.
     """
     spark = changes.sparkSession
-    old = read_current(spark, state_path, changes.schema)
-    merged = changes if old is None else old.unionByName(changes)
-    merged = merged.dropDuplicates()
-    merged = merged.checkpoint()
-    replace_table(merged, state_path)
-    return refund_states(merged)
+    upsert(changes.dropDuplicates(CHANGE_KEY), state_path, CHANGE_KEY)
+    return refund_states(read_keyed(spark, state_path, changes.schema))
 
 
 def reason_report(states: DataFrame, clean: DataFrame) -> DataFrame:

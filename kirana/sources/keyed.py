@@ -1,0 +1,70 @@
+"""Keyed tables with upserts that rewrite only the hash buckets a batch touches.
+
+Rows are stored partitioned by ``_bucket = pmod(xxhash64(keys), buckets)``.
+An upsert reads only the touched buckets (partition pruning), drops the rows
+whose keys it replaces, adds the new rows and rewrites those buckets with
+dynamic partition overwrite; the new content is checkpointed first, so the
+write never reads the files it replaces. Every touched bucket also gets one
+marker row (``_live`` false), so a bucket whose rows were all removed is still
+rewritten; readers skip markers. Re-applying the same batch writes the same
+rows, which makes a replay after a restart harmless.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from kirana.operators.materialize import materialize
+from kirana.sources.writers import path_exists, write_partitioned
+
+BUCKETS = 64
+
+
+def _bucket(keys: list[str], buckets: int) -> Column:
+    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+
+
+def _stored_schema(schema: T.StructType) -> T.StructType:
+    return T.StructType([*schema.fields, T.StructField("_live", T.BooleanType()),
+                         T.StructField("_bucket", T.IntegerType())])
+
+
+def _null_safe(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
+    cond = left["_bucket"] == right["_bucket"]
+    for k in keys:
+        cond = cond & left[k].eqNullSafe(right[k])
+    return cond
+
+
+def upsert(rows: DataFrame, path: str, keys: list[str], replace_keys: DataFrame | None = None,
+           buckets: int = BUCKETS) -> None:
+    """Replace the rows of the keys in ``replace_keys`` (default: the keys of ``rows``) by ``rows``.
+
+    NULL key values match each other (a NULL carrier is a group of its own).
+    """
+    spark = rows.sparkSession
+    schema = rows.schema
+    new = rows.select(*schema.fieldNames(), F.lit(True).alias("_live"), _bucket(keys, buckets).alias("_bucket"))
+    drop = (replace_keys if replace_keys is not None else rows).select(*keys).distinct() \
+        .withColumn("_bucket", _bucket(keys, buckets))
+    touched = drop.select("_bucket").unionByName(new.select("_bucket")).distinct()
+    markers = touched.select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields],
+                             F.lit(False).alias("_live"), "_bucket")
+    merged = new.unionByName(markers)
+    if path_exists(spark, path):
+        old = spark.read.schema(_stored_schema(schema)).parquet(path).where(F.col("_live"))
+        # At most ``buckets`` rows: a bounded broadcast that prunes untouched partitions.
+        old = old.join(F.broadcast(touched), "_bucket", "left_semi")
+        kept = old.join(drop, _null_safe(old, drop, keys), "left_anti")
+        merged = kept.unionByName(merged)
+    write_partitioned(materialize(merged), path, ["_bucket"])
+
+
+def read_keyed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The live rows of a keyed table (empty with ``schema`` when it does not exist yet)."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(_stored_schema(schema)).parquet(path) \
+        .where(F.col("_live")).select(*schema.fieldNames())

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kirana.functions import dates
-from kirana.functions.labels import clean_text, title_words
+from kirana.functions.labels import title_words
+from kirana.operators.joins import left_join_nullable
 from kirana.plans.common import clean_from_source, sales_from_source
 from kirana.plans.ingest import clean_lines
 from kirana.sources.tables import Tables
@@ -105,7 +106,7 @@ def enrich_fact(clean: DataFrame, customers: DataFrame, products: DataFrame,
                             _trimmed("age_group").alias("age_group"))
     prod = products.select("product_id", "subcategory", F.upper(F.trim("brand")).alias("brand"))
     windows = sale_window_days(calendar)
-    out = (clean.join(cust, "customer_id", "left")
+    out = (left_join_nullable(clean, cust, "customer_id", ["txn_id"])
            .join(prod, "product_id", "left")
            .join(F.broadcast(windows), clean["order_date"] == windows["day"], "left"))
     return out.select(*FACT_COLUMNS)

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from kirana.functions import dates, labels, money
 from kirana.operators.dedupe import latest_per_key
+from kirana.operators.joins import left_join_nullable
 from kirana.operators.scalars import attach_row
 from kirana.sources.tables import Tables
 from kirana.sources.writers import replace_table, write_partitioned
@@ -127,14 +128,15 @@ def with_rule_failures(typed: DataFrame, products: DataFrame, customers: DataFra
     """Add ``failed`` (rules broken, in report order) and ``blocking`` to typed rows.
 
     Master keys are reduced to distinct ids before the join; Spark broadcasts
-    them when their measured size is small and shuffles otherwise.
+    them when their measured size is small and shuffles otherwise, with guest
+    rows (no customer) spread instead of piled into one task.
     """
     product_keys = products.select("product_id").where(F.col("product_id").isNotNull()) \
         .distinct().withColumn("_known_product", F.lit(True))
     customer_keys = customers.select("customer_id").where(F.col("customer_id").isNotNull()) \
         .distinct().withColumn("_known_customer", F.lit(True))
-    df = (typed.join(product_keys, "product_id", "left")
-               .join(customer_keys, "customer_id", "left"))
+    df = left_join_nullable(typed.join(product_keys, "product_id", "left"), customer_keys,
+                            "customer_id", ["txn_id"])
     expected = (money.line_revenue(F.col("unit_price_amount"), F.col("quantity"), F.col("discount_pct"))
                 + F.col("delivery_fee").try_cast("decimal(18,2)"))
     final = F.col("final_amount").try_cast("decimal(20,2)")

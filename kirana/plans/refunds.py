@@ -92,3 +92,32 @@ def turnaround(states: DataFrame) -> DataFrame:
 
 def refund_turnaround(spark: SparkSession, source_dir: str) -> DataFrame:
     return turnaround(refund_states(Tables(spark, source_dir).refund_requests))
+
+
+def product_returns(sales: DataFrame, states: DataFrame) -> DataFrame:
+    """Returned lines, refunds and refunded amount per product and order year.
+
+    Refunds are first summed per order line (a line may be refunded more than
+    once), so the join to the lines adds no rows.
+    """
+    refunded = F.col("status") == "REFUNDED"
+    per_line = states.groupBy("order_id", "line_no").agg(
+        F.count(F.lit(1)).alias("_refunds"),
+        F.sum(F.when(refunded, F.coalesce(F.col("refund_amount"), F.lit(0.0)))).alias("_amount"))
+    lines = sales.select("order_id", "line_no", "product_id", "order_year", "returned") \
+        .join(per_line, ["order_id", "line_no"], "left")
+    out = lines.groupBy("product_id", "order_year").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if("returned").alias("returned_lines"),
+        F.coalesce(F.sum("_refunds"), F.lit(0)).cast("bigint").alias("refunds"),
+        F.coalesce(F.sum("_amount"), F.lit(0.0)).alias("refunded_amount"))
+    return out.select("product_id", "order_year", "lines", "returned_lines",
+                      (F.col("returned_lines") / F.col("lines")).alias("return_rate"),
+                      "refunds", "refunded_amount")
+
+
+def product_return_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Return rate and refunds per product and year, to spot products with quality problems."""
+    from kirana.plans.ingest import sales_lines
+    tables = Tables(spark, source_dir)
+    return product_returns(sales_lines(clean_from_source(spark, source_dir)), refund_states(tables.refund_requests))

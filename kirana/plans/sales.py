@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from kirana.operators.joins import left_join_nullable
 from kirana.operators.scalars import attach_row
 from kirana.operators.totals import running_total, with_group_share
 from kirana.plans.common import sales_from_source
@@ -232,7 +233,8 @@ def delivery_by_tier(sales: DataFrame, customers: DataFrame) -> DataFrame:
     """Delivery speed per customer city tier and year."""
     tiers = customers.select(
         "customer_id", F.when(F.trim("city_tier") != "", F.trim("city_tier")).alias("city_tier"))
-    lines = sales.where(F.col("delivery_days").isNotNull()).join(tiers, "customer_id", "left")
+    lines = left_join_nullable(sales.where(F.col("delivery_days").isNotNull()), tiers, "customer_id",
+                               ["order_id", "line_no"])
     return lines.groupBy("city_tier", "order_year").agg(
         F.count(F.lit(1)).alias("lines"),
         F.avg("delivery_days").alias("avg_days"),

@@ -258,8 +258,10 @@ def mix_shift(sales: DataFrame) -> DataFrame:
         F.min_by("order_year", "line_no").alias("order_year"))
     counts = orders.groupBy("order_year", "payment_method").agg(F.count(F.lit(1)).alias("_orders"))
     years = counts.select("order_year").distinct()
-    methods = counts.select("payment_method").distinct()
-    grid = years.join(F.broadcast(methods), how="cross")
+    # One row holding the distinct methods (NULL kept inside a struct); a short list.
+    methods = counts.agg(F.collect_set(F.struct("payment_method")).alias("_methods"))
+    grid = attach_row(years, methods).select(
+        "order_year", F.explode("_methods").alias("_m")).select("order_year", "_m.payment_method")
     from kirana.plans.charts import null_safe_join
     filled = null_safe_join(grid, counts, ["order_year", "payment_method"]).withColumn(
         "orders", F.coalesce(F.col("_orders"), F.lit(0)).cast("bigint")).drop("_orders")

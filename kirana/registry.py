@@ -57,6 +57,7 @@ JOBS = {
     "merge_refund_feed": refunds.merge_refund_feed,
     "return_reasons_by_category": refunds.return_reasons_by_category,
     "refund_turnaround": refunds.refund_turnaround,
+    "product_return_rates": refunds.product_return_rates,
     "late_message_audit": shipments.late_message_audit,
     "stuck_shipments": shipments.stuck_shipments,
     "order_status_reconciliation": shipments.order_status_reconciliation,

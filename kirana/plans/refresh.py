@@ -24,7 +24,7 @@ from kirana.plans.sales import KPI_CATEGORIES, KPI_END, KPI_START, kpi_compare,
 from kirana.plans.trend import category_series, yearly_growth
 from kirana.session import work_dir
 from kirana.sources.tables import Tables
-from kirana.sources.writers import current_version, path_exists, read_text, replace_table, write_text
+from kirana.sources.writers import path_exists, read_text, replace_table, write_text
 
 RUN_DATE = dt.date(2025, 6, 30)
 

@@ -11,6 +11,7 @@ so readers see either the old or the new version, never a mix.
 from __future__ import annotations
 
 import json
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,15 +30,18 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file atomically: write a sibling, then rename over."""
+    """Write a small text file that does not exist yet: write a sibling, then rename it in.
+
+    Nothing is ever overwritten or deleted; files that change over time are
+    kept as a series of records (see ``append_record``).
+    """
     fs, hpath, jvm = _jvm_fs(spark, path)
     tmp = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.tmp")
-    out = fs.create(tmp, True)
+    out = fs.create(tmp, False)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
-    if fs.exists(hpath):
-        fs.delete(hpath, False)
-    fs.rename(tmp, hpath)
+    if not fs.rename(tmp, hpath):
+        raise FileExistsError(path)
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:
@@ -55,6 +59,24 @@ def read_text(spark: SparkSession, path: str) -> str | None:
     return "\n".join(lines)
 
 
+def append_record(spark: SparkSession, folder: str, payload: dict) -> None:
+    """Add a JSON record to ``folder``; the latest record is the current value."""
+    name = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}.json"
+    write_text(spark, f"{folder.rstrip('/')}/{name}", json.dumps(payload, default=str))
+
+
+def latest_record(spark: SparkSession, folder: str) -> dict | None:
+    """The most recent record written by ``append_record``, or None."""
+    fs, hpath, _ = _jvm_fs(spark, folder)
+    if not fs.exists(hpath):
+        return None
+    names = sorted(st.getPath().getName() for st in fs.listStatus(hpath)
+                   if st.getPath().getName().endswith(".json"))
+    if not names:
+        return None
+    return json.loads(read_text(spark, f"{folder.rstrip('/')}/{names[-1]}"))
+
+
 def write_partitioned(df: DataFrame, path: str, partition_cols: list[str],
                       fmt: str = "parquet") -> None:
     """Write ``df`` partitioned by ``partition_cols``, replacing only the partitions it holds.
@@ -73,8 +95,9 @@ def write_partitioned(df: DataFrame, path: str, partition_cols: list[str],
 def replace_table(df: DataFrame, path: str, partition_cols: list[str] | None = None) -> str:
     """Publish ``df`` as the new version of the table at ``path``; returns the version folder.
 
-    The data lands in ``path/v-<id>`` and only then does ``path/_CURRENT`` move
-    to it, so a job that dies midway leaves the previous version current.
+    The data lands in ``path/v-<id>`` and only then is a record naming it added
+    to ``path/_versions``, so a job that dies midway leaves the previous
+    version current. Old versions are left in place for readers still on them.
     """
     spark = df.sparkSession
     version = f"v-{uuid.uuid4().hex[:16]}"
@@ -83,16 +106,16 @@ def replace_table(df: DataFrame, path: str, partition_cols: list[str] | None = N
     if partition_cols:
         writer = writer.partitionBy(*partition_cols)
     writer.save(target)
-    write_text(spark, f"{path.rstrip('/')}/_CURRENT", json.dumps({"version": version}))
+    append_record(spark, f"{path.rstrip('/')}/_versions", {"version": version})
     return target
 
 
 def current_version(spark: SparkSession, path: str) -> str | None:
     """Folder of the current version published by ``replace_table``, or None."""
-    text = read_text(spark, f"{path.rstrip('/')}/_CURRENT")
-    if not text:
+    record = latest_record(spark, f"{path.rstrip('/')}/_versions")
+    if not record:
         return None
-    return f"{path.rstrip('/')}/{json.loads(text)['version']}"
+    return f"{path.rstrip('/')}/{record['version']}"
 
 
 def read_current(spark: SparkSession, path: str, schema=None) -> DataFrame | None:

@@ -264,7 +264,17 @@ _NUMERIC = {"int", "bigint", "double", "smallint", "tinyint", "float"}
 
 
 def profile_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Counts, NULLs, distinct values, ranges and spread of every raw column, repeats included.
+    """Counts, NULLs, distinct values, ranges and spread of every raw column, repeats included."""
+    return profile_columns(Tables(spark, source_dir).order_lines)
+
+
+def profile_columns(lines: DataFrame, approx: bool = False) -> DataFrame:
+    """Column profile of any table: one row per column.
+
+    Exact distinct counts over many columns make Spark expand every row once
+    per column before the (map-side combined) aggregate; with ``approx`` the
+    counts come from HyperLogLog sketches instead (about 1% error), which keep
+    a fixed-size buffer per column.
 
     Numeric columns are shifted by their minimum before the mean and the
     deviation are taken: ids near 7·10^16 lose all their spread in a plain
@@ -272,7 +282,6 @@ def profile_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     aggregate over the table computes everything else; its one result row is
     unpivoted into one row per column.
     """
-    lines = Tables(spark, source_dir).order_lines
     fields = [(f.name, f.dataType.simpleString() in _NUMERIC, f.dataType.simpleString() == "string")
               for f in lines.schema.fields]
     # Shift by the minimum in the column's own type: integer ids stay exact.
@@ -281,8 +290,8 @@ def profile_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for name, numeric, stringy in fields:
         c = F.col(name)
-        aggs += [F.count_if(c.isNull()).alias(f"{name}__nulls"),
-                 F.count_distinct(c).alias(f"{name}__distinct")]
+        distinct = F.approx_count_distinct(c, 0.01) if approx else F.count_distinct(c)
+        aggs += [F.count_if(c.isNull()).alias(f"{name}__nulls"), distinct.alias(f"{name}__distinct")]
         if numeric:
             d = (c - F.col(f"{name}__shift")).cast("double")
             aggs += [F.min(c).cast("double").alias(f"{name}__min"),

@@ -17,3 +17,17 @@ def latest_per_key(df: DataFrame, keys: list[str], order_desc: list[Column]) ->
     return (df.withColumn("_rank", F.row_number().over(w))
               .where(F.col("_rank") == 1)
               .drop("_rank"))
+
+
+def deduplicate(df: DataFrame, keys: list[str] | None = None,
+                order_by: list[Column] | None = None) -> DataFrame:
+    """Drop repeated rows, or keep one row per ``keys``.
+
+    Without keys, identical rows collapse to one. With keys, the first row by
+    ``order_by`` is kept, remaining ties broken by the other columns in
+    ascending order so the choice does not depend on partitioning.
+    """
+    if not keys:
+        return df.dropDuplicates()
+    rest = [F.col(c).asc_nulls_first() for c in df.columns if c not in keys]
+    return latest_per_key(df, keys, [*(order_by or []), *rest])

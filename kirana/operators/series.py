@@ -50,14 +50,16 @@ def periods_between(start: Column, end: Column, grain: str) -> Column:
 
 
 def resample(df: DataFrame, date: str, value: str, keys: list[str], grain: str,
-             value_type: str = "double") -> DataFrame:
+             value_type: str = "double", fill: str = "zero") -> DataFrame:
     """Gap-free series: ``(keys..., period, t, y, filled, complete)``.
 
     Sums ``value`` per key and period from each key's first period to the
     span's last period (span = the data's earliest to latest date); empty
     periods are 0 with ``filled`` true. ``t`` counts periods from the span's
     first period. ``complete`` is true when the whole period lies in the span.
-    Only the per-period sums and a one-row span reach the gap-filling step.
+    ``fill`` chooses what empty periods hold: ``zero``, ``null`` or ``forward``
+    (the last value before them). Only the per-period sums and a one-row span
+    reach the gap-filling step.
     """
     sums = (df.groupBy(*keys, period_start(F.col(date), grain).alias("period"))
             .agg(F.sum(value).alias("_sum")))
@@ -69,10 +71,19 @@ def resample(df: DataFrame, date: str, value: str, keys: list[str], grain: str,
                              _step(grain))).alias("period"))
     out = grid.join(sums, on=[*keys, "period"], how="left")
     first_period = period_start(F.col("_span_lo"), grain)
+    if fill == "zero":
+        filled = F.coalesce(F.col("_sum"), F.lit(0))
+    elif fill == "null":
+        filled = F.col("_sum")
+    elif fill == "forward":
+        filled = F.last("_sum", ignorenulls=True).over(
+            Window.partitionBy(*keys).orderBy("period").rowsBetween(Window.unboundedPreceding, 0))
+    else:
+        raise ValueError(f"unknown fill: {fill}")
     return out.select(
         *keys, "period",
         periods_between(first_period, F.col("period"), grain).cast("bigint").alias("t"),
-        F.coalesce(F.col("_sum"), F.lit(0)).cast(value_type).alias("y"),
+        filled.cast(value_type).alias("y"),
         F.col("_sum").isNull().alias("filled"),
         ((F.col("period") >= F.col("_span_lo"))
          & (period_end(F.col("period"), grain) <= F.col("_span_hi"))).alias("complete"))

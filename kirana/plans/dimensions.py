@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from kirana.functions import dates
 from kirana.functions.labels import title_words
+from kirana.operators.impute import treat_outliers
 from kirana.operators.joins import left_join_nullable
 from kirana.plans.common import clean_from_source, sales_from_source
 from kirana.plans.ingest import clean_lines
@@ -196,20 +197,10 @@ def price_outliers(clean: DataFrame, k: float = 1.5, min_lines: int = 4) -> Data
     per-product buffer holds the product's distinct prices with counts (so a
     product sold a million times at a few prices stays small).
     """
-    price = F.col("unit_price").cast("double")
-    fences = clean.groupBy("product_id").agg(
-        F.count(F.lit(1)).alias("_n"), F.percentile(price, [0.25, 0.75]).alias("_q"))
-    iqr = F.col("_q")[1] - F.col("_q")[0]
-    fences = fences.select(
-        "product_id",
-        F.when(F.col("_n") >= min_lines, F.col("_q")[0] - k * iqr).alias("lower"),
-        F.when(F.col("_n") >= min_lines, F.col("_q")[1] + k * iqr).alias("upper"))
-    joined = clean.select("txn_id", "product_id", price.alias("unit_price")).join(fences, "product_id", "left")
-    u = F.col("unit_price")
-    outlier = F.coalesce((u < F.col("lower")) | (u > F.col("upper")), F.lit(False))
-    capped = F.when(F.col("lower").isNull(), u).otherwise(F.least(F.greatest(u, F.col("lower")), F.col("upper")))
-    return joined.select("txn_id", "product_id", "unit_price", "lower", "upper",
-                         outlier.alias("outlier"), capped.alias("capped_price"))
+    lines = clean.select("txn_id", "product_id", F.col("unit_price").cast("double").alias("unit_price"),
+                         F.col("unit_price").cast("double").alias("capped_price"))
+    treated = treat_outliers(lines, "capped_price", ["product_id"], k, "cap", min_lines)
+    return treated.select("txn_id", "product_id", "unit_price", "lower", "upper", "outlier", "capped_price")
 
 
 def treat_price_outliers(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -42,20 +42,23 @@ def sales_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return summarize_sales(sales_from_source(spark, source_dir), ["category", "order_year"])
 
 
-def rollup_sales(sales: DataFrame) -> DataFrame:
-    """Revenue, orders and customers by year > state > category with all subtotals.
-
-    ``rollup_level`` counts the rolled-up columns, so a NULL state at level 0
-    or 1 is a real missing label, not a subtotal. Distinct counts are
-    recomputed at each level.
+def rollup_sales(sales: DataFrame, dims: tuple[str, ...] = ("order_year", "state", "category"),
+                 mode: str = "rollup") -> DataFrame:
+    """Revenue, orders and customers by ``dims`` with subtotals (hierarchical or all combinations).
+
+    ``mode`` is ``rollup`` (year > state > category, then a grand total) or
+    ``cube`` (every combination). ``rollup_level`` counts the rolled-up
+    columns, so a NULL label at a lower level is a real missing label, not a
+    subtotal. Distinct counts are recomputed at each level.
     """
-    return (sales.rollup("order_year", "state", "category").agg(
+    grouped = sales.rollup(*dims) if mode == "rollup" else sales.cube(*dims)
+    return (grouped.agg(
         F.sum("revenue").cast(MONEY).alias("revenue"),
         F.count_distinct("order_id").alias("orders"),
         F.count_distinct("customer_id").alias("customers"),
         F.grouping_id().alias("_gid"))
         .select(F.bit_count("_gid").cast("int").alias("rollup_level"),
-                "order_year", "state", "category", "revenue", "orders", "customers"))
+                *dims, "revenue", "orders", "customers"))
 
 
 def sales_rollup(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -129,14 +129,18 @@ def total_monthly_series(sales: DataFrame) -> DataFrame:
         .select("period", "t", "y")
 
 
-def classical_decompose(series: DataFrame, m: int = 12) -> DataFrame:
-    """Classical additive decomposition of one consecutive series into trend, season, residual.
-
-    The trend is the centred moving average (2×m for even m); seasonal indices
-    are mean detrended values per position in the season, shifted to average
-    0. Needs 2m points, else no rows. The series is one row per period, so
-    the unpartitioned windows here cover a bounded number of rows.
+def classical_decompose(series: DataFrame, m: int = 12, kind: str = "additive") -> DataFrame:
+    """Classical decomposition of one consecutive series into trend, season and residual.
+
+    The trend is the centred moving average (2×m for even m). Additive:
+    seasonal indices are mean ``y − trend`` per position in the season,
+    shifted to average 0, and ``residual = y − trend − season``.
+    Multiplicative: indices are mean ``y ÷ trend``, scaled to average 1, and
+    ``residual = y ÷ (trend·season)``. Needs 2m points, else no rows. The
+    series is one row per period, so the unpartitioned windows here cover a
+    bounded number of rows.
     """
+    additive = kind == "additive"
     w = Window.orderBy("period")
     half = m // 2
     if m % 2 == 0:
@@ -153,13 +157,16 @@ def classical_decompose(series: DataFrame, m: int = 12) -> DataFrame:
     base = attach_row(series, n).where(F.col("_n") >= 2 * m).drop("_n")
     base = base.withColumn("trend", F.when(enough, trend)) \
         .withColumn("_pos", F.pmod(F.col("t"), F.lit(m)))
-    raw = base.where(F.col("trend").isNotNull()).groupBy("_pos") \
-        .agg(F.avg(F.col("y") - F.col("trend")).alias("_raw"))
+    detrended = (F.col("y") - F.col("trend")) if additive else F.try_divide(F.col("y"), F.col("trend"))
+    raw = base.where(F.col("trend").isNotNull()).groupBy("_pos").agg(F.avg(detrended).alias("_raw"))
     centre = raw.agg(F.avg("_raw").alias("_centre"))
-    season = attach_row(raw, centre).select("_pos", (F.col("_raw") - F.col("_centre")).alias("season"))
+    index = (F.col("_raw") - F.col("_centre")) if additive else F.try_divide(F.col("_raw"), F.col("_centre"))
+    # One row per position in the season (m rows): a bounded broadcast.
+    season = attach_row(raw, centre).select("_pos", index.alias("season"))
     out = base.join(F.broadcast(season), "_pos", "left")
-    return out.select("period", "y", "trend", "season",
-                      (F.col("y") - F.col("trend") - F.col("season")).alias("residual"))
+    residual = (F.col("y") - F.col("trend") - F.col("season")) if additive \
+        else F.try_divide(F.col("y"), F.col("trend") * F.col("season"))
+    return out.select("period", "y", "trend", "season", residual.alias("residual"))
 
 
 def seasonal_decomposition(spark: SparkSession, source_dir: str) -> DataFrame:

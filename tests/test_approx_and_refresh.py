@@ -68,3 +68,14 @@ def test_nightly_refresh_counts_and_rerun(spark, scratch_dir):
     again = {r["output"]: r["rows_written"]
              for r in refresh.run_refresh(spark, source, f"{scratch_dir}/r", run_date).collect()}
     assert again == first
+
+
+def test_daily_customers_sketch_path_within_bound(spark):
+    # made-up lines: one day with 5,000 customers (sketch path), one with 7 (exact path)
+    big = [(dt.date(2024, 1, 1), i) for i in range(5000)] * 2
+    small = [(dt.date(2024, 1, 2), i) for i in range(7)]
+    df = spark.createDataFrame(big + small, "order_date date, customer_id long")
+    got = {r["order_date"]: (r["customers"], r["lines"]) for r in sales.daily_customers(df).collect()}
+    assert got[dt.date(2024, 1, 2)] == (7, 7)
+    customers, lines = got[dt.date(2024, 1, 1)]
+    assert lines == 10000 and abs(customers - 5000) <= 0.05 * 5000

@@ -17,7 +17,6 @@ from kirana.functions.labels import title_words
 from kirana.operators.impute import treat_outliers
 from kirana.operators.joins import left_join_nullable
 from kirana.plans.common import clean_from_source, sales_from_source
-from kirana.plans.ingest import clean_lines
 from kirana.sources.tables import Tables
 from kirana.sources.writers import replace_table
 
@@ -42,7 +41,7 @@ def customer_dimension(customers: DataFrame, clean: DataFrame) -> DataFrame:
 
 def load_customer_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
     tables = Tables(spark, source_dir)
-    return customer_dimension(tables.customers, clean_lines(tables.order_lines))
+    return customer_dimension(tables.customers, clean_from_source(spark, source_dir))
 
 
 def price_versions(changes: DataFrame) -> DataFrame:
@@ -115,7 +114,7 @@ def enrich_fact(clean: DataFrame, customers: DataFrame, products: DataFrame,
 
 def build_sales_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     tables = Tables(spark, source_dir)
-    return enrich_fact(clean_lines(tables.order_lines), tables.customers, tables.products,
+    return enrich_fact(clean_from_source(spark, source_dir), tables.customers, tables.products,
                        tables.festival_calendar)
 
 

@@ -107,3 +107,18 @@ def test_clusters_are_numbered_by_spend(spark):
         groups[r["customer_id"] // 100].add(r["cluster"])
     assert all(len(v) == 1 for v in groups.values())
     assert groups[1] == {1}
+
+
+def test_reports_read_a_written_fact_when_named(spark, scratch_dir):
+    from kirana.plans.common import FACT_PATH_SETTING
+    source = data_dir("sf0.001")
+    ingest.run_ingest(spark, source, f"{scratch_dir}/fact", f"{scratch_dir}/quarantine")
+    derived = _rows(sales.sales_summary(spark, source))
+    spark.conf.set(FACT_PATH_SETTING, f"{scratch_dir}/fact")
+    try:
+        from_fact = sales.sales_summary(spark, source)
+        plan = from_fact._jdf.queryExecution().executedPlan().toString()
+        assert f"{scratch_dir}/fact" in plan
+        assert _rows(from_fact) == derived
+    finally:
+        spark.conf.unset(FACT_PATH_SETTING)

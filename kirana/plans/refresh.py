@@ -44,7 +44,11 @@ def _outputs(spark: SparkSession, fact: DataFrame, tables: Tables) -> dict[str,
 
 
 def run_refresh(spark: SparkSession, source_dir: str, root: str, run_date: dt.date) -> DataFrame:
-    """Run (or resume) the refresh for ``run_date`` into ``root``; one row per written output."""
+    """Run (or resume) the refresh for ``run_date`` into ``root``; one row per rebuilt output.
+
+    The merged fact itself lives in ``root/store/fact``; the rows returned
+    are the tables rebuilt from it.
+    """
     tables = Tables(spark, source_dir)
     store = FactStore(spark, f"{root.rstrip('/')}/store")
     end = dt.datetime.combine(run_date + dt.timedelta(days=1), dt.time())
@@ -62,18 +66,12 @@ def run_refresh(spark: SparkSession, source_dir: str, root: str, run_date: dt.da
         state["last_run_date"] = run_date.isoformat()
         store.save_state(state)
     fact = store.fact()
-    results = [("incremental_order_load", None)]
-    for name, df in _outputs(spark, fact, tables).items():
-        results.append((name, df))
     rows = []
-    for name, df in results:
+    for name, df in _outputs(spark, fact, tables).items():
         marker = f"{root.rstrip('/')}/outputs/{name}/_DONE_{run_date.isoformat()}"
         if not path_exists(spark, marker):
-            if df is None:
-                count = store.fact().count()
-            else:
-                folder = replace_table(df, f"{root.rstrip('/')}/outputs/{name}")
-                count = spark.read.parquet(folder).count()
+            folder = replace_table(df, f"{root.rstrip('/')}/outputs/{name}")
+            count = spark.read.parquet(folder).count()
             write_text(spark, marker, json.dumps({"rows_written": count}))
         rows.append((name, json.loads(read_text(spark, marker))["rows_written"]))
     return spark.createDataFrame(rows, RESULT_SCHEMA)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -48,9 +49,12 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> s
     sc = spark.sparkContext
     base = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not base:
+        if fallback is None and sc.master.startswith("local"):
+            # A local session runs on one machine, so a local folder is shared by all tasks.
+            fallback = local_fallback_dir()
         if fallback is None:
             raise ValueError(
-                "spark.checkpoint.dir is not set; pass a shared folder as fallback")
+                "spark.checkpoint.dir is not set; set it to shared storage (HDFS, S3, ...)")
         base = fallback
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(base)
@@ -64,5 +68,11 @@ def work_dir(spark: SparkSession, name: str) -> str:
 
 
 def local_fallback_dir() -> str:
-    """A per-process folder for local runs only (never used when a cluster sets one)."""
-    return os.path.join(os.environ.get("TMPDIR", "/tmp"), f"kirana-checkpoints-{os.getpid()}")
+    """A fresh folder for local-mode sessions only (a cluster must name shared storage)."""
+    global _LOCAL_DIR
+    if _LOCAL_DIR is None:
+        _LOCAL_DIR = tempfile.mkdtemp(prefix="kirana-checkpoints-")
+    return _LOCAL_DIR
+
+
+_LOCAL_DIR: str | None = None

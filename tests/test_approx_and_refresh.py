@@ -62,7 +62,9 @@ def test_nightly_refresh_counts_and_rerun(spark, scratch_dir):
     end = F.lit(dt.datetime(2025, 7, 1))
     lines = Tables(spark, source).order_lines.where(F.col("ingested_at") < end)
     clean = ingest.clean_lines(lines)
-    assert first["incremental_order_load"] == clean.count()
+    assert set(first) == {"build_sales_fact", "sales_summary", "yearly_category_growth",
+                          "resample_monthly_category", "kpi_panel"}
+    assert first["build_sales_fact"] == clean.count()
     assert first["sales_summary"] == sales.summarize_sales(ingest.sales_lines(clean), ["category", "order_year"]).count()
     assert first["kpi_panel"] == 2
     again = {r["output"]: r["rows_written"]

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kirana.operators.quantiles import exact_quantiles
 from kirana.operators.scalars import attach_row
 
 
@@ -63,14 +64,17 @@ def treat_outliers(df: DataFrame, col: str, by: list[str] | None = None, k: floa
                    action: str = "flag", min_count: int = 1) -> DataFrame:
     """Fence ``col`` at ``Q1 − k·IQR`` and ``Q3 + k·IQR`` per group; flag, cap or drop outliers.
 
-    Quartiles interpolate linearly between order statistics. Values strictly
+    Quartiles interpolate linearly between order statistics and come from the
+    distributed exact-quantile operator (no group is reduced in one task). Values strictly
     outside the fences are outliers; NULLs pass through. Groups with fewer
     than ``min_count`` values get no fences. Adds ``lower``, ``upper`` and
     ``outlier``; ``cap`` also clips ``col``, ``drop`` removes outlier rows.
     """
     by = by or []
     v = F.col(col).cast("double")
-    q = df.groupBy(*by).agg(F.count(v).alias("_n"), F.percentile(v, [0.25, 0.75]).alias("_q"))
+    counts = df.groupBy(*by).agg(F.count(v).alias("_n"))
+    quartiles = exact_quantiles(df, col, [0.25, 0.75], by).withColumnRenamed("quantiles", "_q")
+    q = _null_safe_join(counts, quartiles, by) if by else attach_row(counts, quartiles)
     iqr = F.col("_q")[1] - F.col("_q")[0]
     fences = q.select(*by, F.when(F.col("_n") >= min_count, F.col("_q")[0] - k * iqr).alias("lower"),
                       F.when(F.col("_n") >= min_count, F.col("_q")[1] + k * iqr).alias("upper"))

@@ -29,3 +29,19 @@ def left_join_nullable(df: DataFrame, dim: DataFrame, key: str, salt_from: list[
     right = dim.withColumn("_jk", F.struct(F.lit(False).alias("n"), F.col(key).cast("long").alias("v"))) \
         .drop(key)
     return df.withColumn("_jk", left_key).join(right, "_jk", "left").drop("_jk")
+
+
+def join_on_keys(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Equi-join on ``keys`` where NULL matches NULL (NULL labels form a group of their own).
+
+    The right side's key columns are dropped, so the result has ``left``'s keys once.
+    """
+    if not keys:
+        return left.join(right, how="cross") if how == "cross" else left.join(right, how=how)
+    renamed = right.select(*[F.col(k).alias(f"_rk_{k}") for k in keys],
+                           *[c for c in right.columns if c not in keys])
+    cond = None
+    for k in keys:
+        c = left[k].eqNullSafe(renamed[f"_rk_{k}"])
+        cond = c if cond is None else cond & c
+    return left.join(renamed, cond, how).drop(*[f"_rk_{k}" for k in keys])

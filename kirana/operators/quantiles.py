@@ -13,12 +13,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kirana.operators.joins import join_on_keys
 from kirana.operators.totals import running_total
 
 
 def exact_quantiles(df: DataFrame, col: str, probs: list[float],
                     by: list[str] | None = None) -> DataFrame:
-    """``quantiles`` of ``col`` per ``by`` group (one row when ``by`` is empty); NULLs ignored."""
+    """``quantiles`` of ``col`` per ``by`` group (one row when ``by`` is empty); NULLs ignored.
+
+    NULL group keys form a group of their own. A group that holds a third of
+    all rows is still spread over many tasks: work is per (group, bucket).
+    """
     by = by or []
     values = df.where(F.col(col).isNotNull()) \
         .groupBy(*by, F.col(col).cast("double").alias("v")).agg(F.count(F.lit(1)).alias("c"))
@@ -33,13 +38,13 @@ def exact_quantiles(df: DataFrame, col: str, probs: list[float],
         F.floor("pos").cast("long"), F.ceil("pos").cast("long"))).alias("rank")).distinct()
     in_range = (F.col("rank") >= F.col("_start")) & (F.col("rank") < F.col("_end"))
     if by:
-        hits = ranked.join(targets, by).where(in_range)
+        hits = join_on_keys(ranked, targets, by).where(in_range)
     else:
         hits = ranked.join(F.broadcast(targets), in_range)
     per_rank = hits.select(*by, "i", "pos", "rank", "v")
     lo = per_rank.where(F.col("rank") == F.floor("pos")).select(*by, "i", "pos", F.col("v").alias("_lo"))
     hi = per_rank.where(F.col("rank") == F.ceil("pos")).select(*by, "i", F.col("v").alias("_hi"))
-    q = lo.join(hi, [*by, "i"]).select(
+    q = join_on_keys(lo, hi, [*by, "i"]).select(
         *by, "i",
         (F.col("_lo") + (F.col("pos") - F.floor("pos")) * (F.col("_hi") - F.col("_lo"))).alias("q"))
     collected = q.groupBy(*by).agg(F.array_sort(F.collect_list(F.struct("i", "q"))).alias("_qs"))

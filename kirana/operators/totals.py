@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kirana.operators.joins import join_on_keys
 from kirana.operators.scalars import attach_row
 
 
@@ -24,7 +25,7 @@ def with_group_share(df: DataFrame, value: str, by: list[str], out: str = "share
     """Add ``out = value / sum(value) over by`` (NULL when the total is 0)."""
     tot = total_col or "_group_total"
     totals = df.groupBy(*by).agg(F.sum(value).alias(tot))
-    joined = df.join(totals, on=by, how="left") if by else attach_row(df, totals)
+    joined = join_on_keys(df, totals, by, "left") if by else attach_row(df, totals)
     joined = joined.withColumn(
         out, F.try_divide(F.col(value).cast("double"), F.col(tot).cast("double")))
     return joined if total_col else joined.drop(tot)
@@ -51,7 +52,7 @@ def running_total(df: DataFrame, value: str, lead_col: str, ascending: bool,
         bucket = F.size(F.filter(F.col("_bounds"), lambda b: b > lead))
         order = [F.col(lead_col).desc()] + tie_cols
     # One row of bounds per group: broadcast only when there are no groups.
-    tagged = (df.join(bounds, by, "left") if by else attach_row(df, bounds)) \
+    tagged = (join_on_keys(df, bounds, by, "left") if by else attach_row(df, bounds)) \
         .withColumn("_bucket", bucket).drop("_bounds")
     sums = tagged.groupBy(*by, "_bucket").agg(F.sum(value).alias("_bucket_sum"))
     # At most ``buckets`` rows per group: the windows over bucket sums are small.
@@ -63,6 +64,6 @@ def running_total(df: DataFrame, value: str, lead_col: str, ascending: bool,
             F.lit(0).cast(sums.schema["_bucket_sum"].dataType)).alias("_offset"))
     inner = Window.partitionBy(*by, "_bucket").orderBy(*order) \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (tagged.join(offsets, [*by, "_bucket"])
+    return (join_on_keys(tagged, offsets, [*by, "_bucket"])
             .withColumn(out, F.col("_offset") + F.sum(value).over(inner))
             .drop("_bucket", "_offset"))

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kirana.operators.joins import join_on_keys
+from kirana.operators.quantiles import exact_quantiles
 from kirana.operators.scalars import attach_row
 from kirana.plans.common import sales_from_source
 
@@ -62,27 +64,27 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str
 def box_stats(df: DataFrame, col: str, by: list[str], k: float = 1.5) -> DataFrame:
     """Quartiles, whiskers and outlier count of ``col`` per group (NULL keys form a group).
 
-    Quartiles interpolate linearly between order statistics (exact
-    ``percentile``, whose per-group buffer holds distinct values with counts).
-    The fences go back to the rows as a small per-group table for one more
-    conditional aggregate.
+    Quartiles interpolate linearly between order statistics and come from the
+    distributed exact-quantile operator, so a group holding a third of all
+    rows is not reduced in a single task. The fences go back to the rows as a
+    small per-group table for one more conditional aggregate.
     """
     v = F.col(col).cast("double")
-    quart = df.groupBy(*by).agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.percentile(v, [0.25, 0.5, 0.75]).alias("_q"))
-    quart = quart.select(*by, "lines", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
-                         F.col("_q")[2].alias("q3"))
+    q = exact_quantiles(df, col, [0.25, 0.5, 0.75], by)
+    counts = df.groupBy(*by).agg(F.count(F.lit(1)).alias("lines"))
+    quart = join_on_keys(counts, q, by, "left").select(
+        *by, "lines", F.col("quantiles")[0].alias("q1"), F.col("quantiles")[1].alias("median"),
+        F.col("quantiles")[2].alias("q3"))
     fences = quart.select(*by, (F.col("q1") - k * (F.col("q3") - F.col("q1"))).alias("_lo"),
                           (F.col("q3") + k * (F.col("q3") - F.col("q1"))).alias("_hi"))
-    spread = null_safe_join(df, fences, by)
+    spread = join_on_keys(df, fences, by, "left") if by else attach_row(df, fences)
     inside = v.between(F.col("_lo"), F.col("_hi"))
     whiskers = spread.groupBy(*by).agg(
         F.min(F.when(inside, v)).alias("whisker_lo"),
         F.max(F.when(inside, v)).alias("whisker_hi"),
         F.count_if((v < F.col("_lo")) | (v > F.col("_hi"))).alias("outliers"))
-    return null_safe_join(quart, whiskers, by).select(
-        *by, "lines", "q1", "median", "q3", "whisker_lo", "whisker_hi", "outliers")
+    joined = join_on_keys(quart, whiskers, by, "left") if by else attach_row(quart, whiskers)
+    return joined.select(*by, "lines", "q1", "median", "q3", "whisker_lo", "whisker_hi", "outliers")
 
 
 def line_value_box_stats(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -120,30 +120,30 @@ def table_path(source_dir: str, name: str) -> str:
     return f"{source_dir.rstrip('/')}/{name}.parquet"
 
 
-# Raw extracts parsed row by row, with the key their versions are deduplicated on.
-WIDE_EXTRACTS = {"order_lines": "txn_id", "shipment_updates": "event_id", "refund_requests": "refund_id"}
+# Raw extracts parsed row by row; worth spreading when a scan is narrow.
+WIDE_EXTRACTS = {"order_lines", "shipment_updates", "refund_requests"}
 
 
-def spread_narrow_scan(df: DataFrame, key: str) -> DataFrame:
-    """Spread rows over the cluster by ``key`` when the scan yields fewer tasks than cores.
+def spread_narrow_scan(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster when the scan yields fewer tasks than cores.
 
     A few large files with a single row group each are read by a few tasks,
-    and all parsing would then run there. Hash-partitioning by the dedupe key
-    (with the session's shuffle partition count) also satisfies the later
-    per-key window, so that shuffle is not repeated. With many files (the
-    normal case at scale) the scan already has enough partitions and nothing
-    is added.
+    and all parsing would then run there. Rows are dealt out round-robin, not
+    by key: an extract loaded many times may hold one transaction's copies in
+    bulk, and a keyed spread would hand them all to one task (the later
+    dedupe keeps only each partition's latest copy before its own shuffle).
+    With many files (the normal case at scale) nothing is added.
     """
-    spark = df.sparkSession
-    if df.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism:
-        return df.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), key)
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
     return df
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Read one raw table with its fixed schema."""
     df = spark.read.schema(SCHEMAS[name]).parquet(table_path(source_dir, name))
-    return spread_narrow_scan(df, WIDE_EXTRACTS[name]) if name in WIDE_EXTRACTS else df
+    return spread_narrow_scan(df) if name in WIDE_EXTRACTS else df
 
 
 class Tables:

@@ -71,7 +71,7 @@ def test_box_stats_fences(spark):
     c = got["c"]
     assert (c["q1"], c["median"], c["q3"]) == (12.0, 14.0, 16.0)
     assert (c["whisker_lo"], c["whisker_hi"], c["outliers"], c["lines"]) == (10.0, 16.0, 1, 5)
-    assert got[None]["lines"] == 1
+    assert got[None]["lines"] == 1 and (got[None]["q1"], got[None]["q3"], got[None]["outliers"]) == (5.0, 5.0, 0)
 
 
 def test_histogram_includes_empty_bins_and_constant_input(spark):

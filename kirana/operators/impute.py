@@ -14,14 +14,24 @@ from kirana.operators.quantiles import exact_quantiles
 from kirana.operators.scalars import attach_row
 
 
-def _stat(col: str, strategy: str) -> Column:
+def _group_stat(df: DataFrame, col: str, strategy: str, by: list[str]) -> DataFrame:
+    """One row per ``by`` group (one row overall when empty) with the statistic in ``_stat``.
+
+    Every form is split across tasks even for a group holding a third of all
+    rows: the mean is a plain partial aggregate, the median comes from the
+    distributed exact-quantile operator, and the mode first counts each value
+    (combined map-side) and then takes ``min((−count, value))``, the most
+    frequent value with the smallest winning ties.
+    """
     c = F.col(col)
     if strategy == "mean":
-        return F.avg(c)
+        return df.groupBy(*by).agg(F.avg(c).alias("_stat"))
     if strategy == "median":
-        return F.median(c.cast("double"))
+        return exact_quantiles(df, col, [0.5], by).select(*by, F.col("quantiles")[0].alias("_stat"))
     if strategy == "mode":
-        return F.mode(c, deterministic=True)
+        counts = df.where(c.isNotNull()).groupBy(*by, c.alias("_v")).agg(F.count(F.lit(1)).alias("_n"))
+        return counts.groupBy(*by).agg(F.min(F.struct((-F.col("_n")).alias("n"), F.col("_v").alias("v")))
+                                       .alias("_best")).select(*by, F.col("_best.v").alias("_stat"))
     raise ValueError(f"unknown strategy: {strategy}")
 
 
@@ -47,10 +57,10 @@ def impute_missing(df: DataFrame, col: str, strategy: str = "mean", by: list[str
         fill = F.lit(value)
         out = df
     else:
-        overall = df.agg(_stat(col, strategy).alias("_overall"))
+        overall = _group_stat(df, col, strategy, []).withColumnRenamed("_stat", "_overall")
         out = attach_row(df, overall)
         if by:
-            groups = df.groupBy(*by).agg(_stat(col, strategy).alias("_group"))
+            groups = _group_stat(df, col, strategy, by).withColumnRenamed("_stat", "_group")
             out = _null_safe_join(out, groups, by)
             fill = F.coalesce(F.col("_group"), F.col("_overall"))
         else:

@@ -32,7 +32,7 @@ def with_group_share(df: DataFrame, value: str, by: list[str], out: str = "share
 
 
 def running_total(df: DataFrame, value: str, lead_col: str, ascending: bool,
-                  tie_cols: list[Column], out: str = "running", buckets: int = 64,
+                  tie_cols: list[Column], out: str = "running", buckets: int | None = None,
                   by: list[str] | None = None) -> DataFrame:
     """Add ``out``: the sum of ``value`` over all rows up to and including this one.
 
@@ -40,8 +40,16 @@ def running_total(df: DataFrame, value: str, lead_col: str, ascending: bool,
     ``tie_cols``, separately within each ``by`` group. Rows with equal
     ``lead_col`` always share a bucket, so the order inside a bucket is the
     group's order.
+
+    Without groups the bucket count follows the session's shuffle partitions
+    (twice as many, at least 64), so each bucket's sort stays task-sized as the
+    cluster grows. With groups it is a fixed 32: every row carries its group's
+    bucket bounds, and the groups themselves already spread the work.
     """
     by = by or []
+    if buckets is None:
+        partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        buckets = 32 if by else max(64, 2 * partitions)
     probs = [i / buckets for i in range(1, buckets)]
     lead = F.col(lead_col).cast("double")
     bounds = df.groupBy(*by).agg(F.percentile_approx(lead, probs, 10000).alias("_bounds"))

@@ -43,8 +43,14 @@ def upsert(rows: DataFrame, path: str, keys: list[str], replace_keys: DataFrame
     """Replace the rows of the keys in ``replace_keys`` (default: the keys of ``rows``) by ``rows``.
 
     NULL key values match each other (a NULL carrier is a group of its own).
+    The input is checkpointed first: it is read several times (new rows, keys
+    to drop, touched buckets), and every read must see the same rows even if
+    the input is not deterministic (a limit, a sample, a replayed source).
     """
     spark = rows.sparkSession
+    rows = materialize(rows)
+    if replace_keys is not None:
+        replace_keys = materialize(replace_keys)
     schema = rows.schema
     new = rows.select(*schema.fieldNames(), F.lit(True).alias("_live"), _bucket(keys, buckets).alias("_bucket"))
     drop = (replace_keys if replace_keys is not None else rows).select(*keys).distinct() \

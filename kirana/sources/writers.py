@@ -81,10 +81,12 @@ def write_partitioned(df: DataFrame, path: str, partition_cols: list[str],
                       fmt: str = "parquet") -> None:
     """Write ``df`` partitioned by ``partition_cols``, replacing only the partitions it holds.
 
-    Rows are clustered by the partition columns first so each task writes few
-    files per partition instead of one file per (task, partition) pair.
+    The ``rebalance`` hint clusters rows by the partition columns, so each task
+    writes few files per partition, and lets adaptive execution split a large
+    partition value over several tasks (a plain repartition by year would send
+    a whole year to one task) and merge small ones.
     """
-    (df.repartition(*partition_cols)
+    (df.hint("rebalance", *partition_cols)
        .write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(*partition_cols)

@@ -67,3 +67,13 @@ def test_multiplicative_decomposition(spark):
     seasons = {r["period"].month: r["season"] for r in out}
     assert sum(seasons.values()) / 12 == pytest.approx(1.0)
     assert seasons[5] > seasons[1]
+
+
+def test_validate_rows_rules_and_foreign_keys(spark):
+    from kirana.operators.validate import validate_rows
+    rows = spark.createDataFrame([(1, 5, 10), (2, None, 11), (3, -1, None), (4, 2, 99)],
+                                 "id int, qty int, parent_id int")
+    parents = spark.createDataFrame([(10,), (11,)], "parent_id int")
+    out = validate_rows(rows, {"bad_qty": F.col("qty") > 0}, {"parent_id": parents}, ["id"])
+    got = {r["id"]: r["failed"] for r in out.collect()}
+    assert got == {1: [], 2: ["bad_qty"], 3: ["bad_qty"], 4: ["unknown_parent_id"]}

@@ -134,10 +134,13 @@ def spread_narrow_scan(df: DataFrame) -> DataFrame:
     dedupe keeps only each partition's latest copy before its own shuffle).
     With many files (the normal case at scale) nothing is added.
     """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism)
-    return df
+    try:
+        parallelism = df.sparkSession.sparkContext.defaultParallelism
+        narrow = df.rdd.getNumPartitions() < parallelism
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the scan's own partitioning.
+        return df
+    return df.repartition(parallelism) if narrow else df
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:

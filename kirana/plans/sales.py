@@ -307,3 +307,29 @@ def heavy_hitters(sales: DataFrame, entity: str = "product_id", threshold: float
 
 def heavy_hitter_products(spark: SparkSession, source_dir: str) -> DataFrame:
     return heavy_hitters(sales_from_source(spark, source_dir), "product_id", 0.01)
+
+
+def basket_trend(sales: DataFrame) -> DataFrame:
+    """Monthly basket size: orders, lines and units per order, order value, multi-category share.
+
+    Lines are first reduced to one row per order (combined map-side), then
+    aggregated per month of the order's first line date.
+    """
+    from kirana.operators.series import period_start
+    orders = sales.groupBy("order_id").agg(
+        F.min("order_date").alias("_date"),
+        F.count(F.lit(1)).alias("_lines"),
+        F.sum("quantity").alias("_units"),
+        F.sum("revenue").alias("_rev"),
+        F.count_distinct("category").alias("_cats"))
+    return orders.groupBy(period_start(F.col("_date"), "month").alias("period")).agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.avg("_lines").alias("lines_per_order"),
+        F.avg("_units").alias("units_per_order"),
+        F.avg(F.col("_rev").cast("double")).alias("avg_order_value"),
+        (F.count_if(F.col("_cats") > 1) / F.count(F.lit(1))).alias("multi_category_share"))
+
+
+def basket_size_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How basket size and order value move month by month."""
+    return basket_trend(sales_from_source(spark, source_dir))

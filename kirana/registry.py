@@ -28,6 +28,7 @@ JOBS = {
     "approx_daily_customers": sales.approx_daily_customers,
     "approx_line_value_quantiles": sales.approx_line_value_quantiles,
     "heavy_hitter_products": sales.heavy_hitter_products,
+    "basket_size_trend": sales.basket_size_trend,
     "order_value_histogram": charts.order_value_histogram,
     "line_value_box_stats": charts.line_value_box_stats,
     "year_month_heatmap": charts.year_month_heatmap,

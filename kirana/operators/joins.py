@@ -37,7 +37,7 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: list[str], how: str =
     The right side's key columns are dropped, so the result has ``left``'s keys once.
     """
     if not keys:
-        return left.join(right, how="cross") if how == "cross" else left.join(right, how=how)
+        raise ValueError("join_on_keys needs at least one key")
     renamed = right.select(*[F.col(k).alias(f"_rk_{k}") for k in keys],
                            *[c for c in right.columns if c not in keys])
     cond = None

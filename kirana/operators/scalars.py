@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
 def attach_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
-    """Join the single row of ``one_row`` onto every row of ``df``.
+    """Add every column of ``one_row`` to every row of ``df``.
 
-    ``one_row`` must be an aggregate without grouping keys (exactly one row),
-    so broadcasting it is bounded whatever the data size.
+    ``one_row`` must be an aggregate without grouping keys (exactly one row).
+    Each of its columns becomes a scalar subquery, so no join is planned: Spark
+    evaluates the aggregate once (its column subqueries are merged into one),
+    and the detail rows keep their partitioning and whole-stage codegen.
     """
-    return df.join(F.broadcast(one_row), how="cross")
+    return df.select("*", *[one_row.select(c).scalar().alias(c) for c in one_row.columns])

@@ -72,7 +72,7 @@ def box_stats(df: DataFrame, col: str, by: list[str], k: float = 1.5) -> DataFra
     v = F.col(col).cast("double")
     q = exact_quantiles(df, col, [0.25, 0.5, 0.75], by)
     counts = df.groupBy(*by).agg(F.count(F.lit(1)).alias("lines"))
-    quart = join_on_keys(counts, q, by, "left").select(
+    quart = (join_on_keys(counts, q, by, "left") if by else attach_row(counts, q)).select(
         *by, "lines", F.col("quantiles")[0].alias("q1"), F.col("quantiles")[1].alias("median"),
         F.col("quantiles")[2].alias("q3"))
     fences = quart.select(*by, (F.col("q1") - k * (F.col("q3") - F.col("q1"))).alias("_lo"),

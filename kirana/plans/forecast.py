@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kirana.operators.materialize import materialize
+from kirana.operators.scalars import attach_row
 from kirana.plans.common import sales_from_source
 from kirana.plans.trend import category_series
 
@@ -213,15 +214,19 @@ def backtest_folds(series: DataFrame, folds: int = 3, step: int = 6, horizon: in
     """Expanding-window folds: train up to each cutoff, test the next ``horizon`` months.
 
     The last fold's test window ends at the latest complete month; earlier
-    folds step back ``step`` months each. Folds come from one small aggregate
-    (the latest complete month) exploded to ``folds`` rows.
+    folds step back ``step`` months each. Fold ``f`` keeps the months up to
+    ``step·(folds − f)`` months before the latest complete month, so each row
+    works out its own folds from its distance to that month and is repeated
+    once per fold; no join is needed.
     """
     complete = series.where(F.col("complete"))
     last = complete.agg(F.max("period").alias("_L"))
-    cutoffs = last.select(F.explode(F.sequence(F.lit(1), F.lit(folds))).alias("fold"), "_L") \
-        .select(F.col("fold").cast("int").alias("fold"),
-                F.add_months("_L", -(horizon + F.lit(step) * (folds - F.col("fold")))).alias("cutoff"))
-    rows = complete.join(F.broadcast(cutoffs), complete["period"] <= F.add_months(cutoffs["cutoff"], horizon))
+    gap = F.months_between(F.col("_L"), F.col("period")).cast("int")
+    first_fold = F.greatest(F.lit(1), F.lit(folds) - F.floor(gap / F.lit(step)).cast("int"))
+    rows = attach_row(complete, last) \
+        .withColumn("fold", F.explode(F.sequence(first_fold, F.lit(folds)))) \
+        .withColumn("cutoff", F.add_months("_L", -(horizon + F.lit(step) * (folds - F.col("fold"))))) \
+        .drop("_L")
     rows = rows.withColumn("role", F.when(F.col("period") <= F.col("cutoff"), "train").otherwise("test"))
     has_train = rows.where(F.col("role") == "train").select("fold", "category").distinct()
     return rows.join(has_train, ["fold", "category"]).select(

@@ -10,6 +10,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from kirana.operators.quantiles import exact_quantiles
+from kirana.operators.scalars import attach_row
 from kirana.operators.series import growth, resample
 from kirana.operators.totals import running_total
 from kirana.plans.charts import box_stats, equal_width_histogram
@@ -93,3 +94,18 @@ def test_revenue_bridge_parts_sum_to_change(spark):
     for r in got.values():
         parts = r["volume_effect"] + r["price_effect"] + r["new_effect"] + r["lost_effect"]
         assert abs(parts - r["revenue_change"]) < 1e-9
+
+
+def test_attach_row_adds_global_aggregate_without_a_join(spark):
+    rows = [(1, 2.0), (2, None), (3, 7.0), (3, 7.0)]
+    df = spark.createDataFrame(rows, "k long, v double")
+    stats = df.agg(F.sum("v").alias("_sum"), F.max("k").alias("_max"), F.count("v").alias("_n"))
+    got = attach_row(df, stats)
+    assert got.columns == ["k", "v", "_sum", "_max", "_n"]
+    assert sorted(tuple(r) for r in got.collect()) == sorted((k, v, 16.0, 3, 3) for k, v in rows)
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and "CartesianProduct" not in plan
+    # no detail rows: no output rows; an aggregate over no rows attaches NULLs
+    assert attach_row(df.where("k > 9"), stats).count() == 0
+    empty_stats = df.where("k > 9").agg(F.max("v").alias("_m"))
+    assert [r["_m"] for r in attach_row(df, empty_stats).collect()] == [None] * 4

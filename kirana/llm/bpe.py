@@ -13,6 +13,7 @@ from __future__ import annotations
 import hashlib
 import os
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,13 +24,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
-from kirana.llm.common import read_table
+from kirana.llm.common import read_table, staged
+from kirana.llm.lexicon import Lexicon, compile_lexicon
 from kirana.llm.merges import Merger
 from kirana.session import work_dir
 
 WORD_TOKENIZER = "word_bpe_49k.json"
-#: Entries of the lexicon, and of each worker's memory of parts met.
-LEXICON_WORDS, REMEMBERED = 50_000, 700_000
+#: Least share of the corpus that a part of the lexicon has: at most half a million parts do.
+LEXICON_SHARE = 2e-6
+#: Parts that each worker remembers.
+REMEMBERED = 700_000
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -92,17 +96,22 @@ class PartEncoder:
                     yield b"".join(known)
 
 
-def frequent_parts(docs: DataFrame, most: int = LEXICON_WORDS) -> list[str]:
-    """The parts between spaces that are most frequent in all texts of ``docs``."""
-    counts = docs.select(F.explode(F.split("text", " ")).alias("part")).groupBy("part").count()
-    rows = counts.where("part <> '' and length(part) <= 40").orderBy(F.desc("count"), "part").limit(most).collect()
+@lru_cache(maxsize=1)
+def encoder_for(definition: str, lexicon_file: str | None = None) -> PartEncoder:
+    """This worker's encoder; what it has merged serves its later tasks too."""
+    return PartEncoder(definition, lexicon_file and Lexicon(np.load(lexicon_file, mmap_mode="r")))
+
+
+def frequent_parts(docs: DataFrame, least_share: float = LEXICON_SHARE) -> list[str]:
+    """The parts between spaces that make up at least ``least_share`` of all parts of ``docs``; so there are few."""
+    counts = staged(docs.select(F.explode(F.split("text", " ")).alias("part")).groupBy("part").count(), "part-counts")
+    total = counts.agg(F.sum("count")).first()[0] or 0
+    rows = counts.where((F.col("count") >= least_share * total) & F.length("part").between(1, 40)).select("part").collect()
     return [r.part for r in rows if not r.part[0].isspace() and not r.part[-1].isspace()]
 
 
 def share_lexicon(spark: SparkSession, definition: str, parts: list[str]) -> str:
     """Compile the lexicon of ``parts``, hand the file to all executors, and return its name there."""
-    from kirana.llm.lexicon import compile_lexicon
-
     encoder = PartEncoder(definition)
     flat = compile_lexicon({p.encode(): ids for p, ids in zip(parts, encoder.merged([" " + p for p in parts]))})
     path = work_dir(spark, "lexicon") + ".npy"
@@ -123,8 +132,6 @@ def encode_texts(docs: DataFrame, definition: str, digest: bool = False) -> Data
     integers, and of the decoded text in UTF-8. NULL texts count as empty;
     special tokens written out in a text are those tokens, as in the tokenizer.
     """
-    from kirana.llm.lexicon import Lexicon
-
     spark = docs.sparkSession
     name = share_lexicon(spark, definition, frequent_parts(docs))
     sent = spark.sparkContext.broadcast(definition)
@@ -133,7 +140,7 @@ def encode_texts(docs: DataFrame, definition: str, digest: bool = False) -> Data
         [T.StructField("ids", T.ArrayType(T.IntegerType())), T.StructField("decoded", T.StringType())])])
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = PartEncoder(sent.value, Lexicon(np.load(SparkFiles.get(name), mmap_mode="r")))
+        encoder = encoder_for(sent.value, SparkFiles.get(name))
         decode = decoder_of(encoder.tokenizer)
         for batch in batches:
             for k in range(0, batch.num_rows, 500):

@@ -30,7 +30,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from kirana.llm.bpe import PartEncoder, read_definition
+from kirana.llm.bpe import encoder_for, read_definition
 from kirana.llm.common import read_table
 from kirana.session import work_dir
 
@@ -72,7 +72,7 @@ def write_records(docs: DataFrame, definition: str, folder: str, end_id: int | N
     sent = docs.sparkSession.sparkContext.broadcast(definition)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = PartEncoder(sent.value)
+        encoder = encoder_for(sent.value)
         kind = np.dtype("<u2" if encoder.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         end = np.array([] if end_id is None else [end_id], kind)
         shard = TaskContext.get().partitionId()

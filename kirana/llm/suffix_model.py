@@ -39,7 +39,8 @@ LEAST_DIVERGENCE = 20.0
 #: Weight of the suffix's distribution, in occurrences.
 SMOOTHING = 4.0
 DISCOUNT = 0.5
-FREQUENT_WORDS = 100_000
+#: Least share of the training tokens of a word whose count all tasks get: at most half a million words have it.
+FREQUENT_SHARE = 2e-6
 REMEMBERED = 500_000
 #: The word that stands for a text's end; no word of a text is empty.
 END = b""
@@ -187,7 +188,7 @@ def score_texts(docs: DataFrame, train: Column) -> DataFrame:
     words = staged(count_words(docs.where(train)), "word-counts")
     tree = grow(staged(count_contexts(words), "context-counts"))
     n_tokens, n_words = (int(x or 0) for x in words.agg(F.sum("n"), F.count("*")).first())
-    frequent = {bytes(r.word): r.n for r in words.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).collect()}
+    frequent = {bytes(r.word): r.n for r in words.where(F.col("n") >= FREQUENT_SHARE * n_tokens).collect()}
     given_up = DISCOUNT * n_words / n_tokens if n_words else 1.0
     unseen = float(np.log10(given_up * max(1 - known_share(words, tree), 1e-12)))
     sent = docs.sparkSession.sparkContext.broadcast((tree, frequent, len(frequent) == n_words))

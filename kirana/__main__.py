@@ -41,10 +41,9 @@ def main(argv: list[str] | None = None) -> None:
             print(name)
         return
 
-    from kirana.session import build_session, ensure_checkpoint_dir, local_fallback_dir
+    from kirana.session import build_session, ensure_checkpoint_dir
     spark = build_session(args.master)
-    fallback = local_fallback_dir() if (args.master or "").startswith("local") else None
-    ensure_checkpoint_dir(spark, fallback)
+    ensure_checkpoint_dir(spark)
     if args.command == "run":
         df = JOBS[args.job](spark, args.source)
         if args.out:

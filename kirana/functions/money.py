@@ -29,6 +29,7 @@ def line_revenue(unit_price: Column, quantity: Column, discount_pct: Column) ->
     All arithmetic is decimal, so the sum of line revenues does not depend on
     how rows are partitioned. A NULL discount counts as no discount.
     """
-    factor = (F.lit(100) - F.coalesce(discount_pct, F.lit(0.0)).cast("decimal(7,4)")).cast("decimal(7,4)")
+    # A discount beyond three digits gives NULL; validation sets such lines aside.
+    factor = F.lit(100) - F.coalesce(discount_pct, F.lit(0.0)).try_cast("decimal(7,4)")
     hundredths = (unit_price * quantity.cast("decimal(10,0)") * factor).try_cast("decimal(32,6)")
     return F.round(hundredths * F.lit(0.01).cast("decimal(2,2)"), 2).try_cast(AMOUNT_TYPE)

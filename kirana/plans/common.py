@@ -23,7 +23,7 @@ def written_fact(spark: SparkSession) -> DataFrame | None:
     if not path:
         return None
     from kirana.plans.incremental import FACT_SCHEMA
-    return spark.read.schema(FACT_SCHEMA).parquet(path).select(*FACT_COLUMNS)
+    return spark.read.schema(FACT_SCHEMA).parquet(path).where("txn_id is not null").select(*FACT_COLUMNS)
 
 
 def clean_from_source(spark: SparkSession, source_dir: str) -> DataFrame:

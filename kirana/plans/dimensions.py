@@ -16,6 +16,7 @@ from kirana.functions import dates
 from kirana.functions.labels import title_words
 from kirana.operators.impute import treat_outliers
 from kirana.operators.joins import left_join_nullable
+from kirana.operators.scalars import attach_row
 from kirana.plans.common import clean_from_source, sales_from_source
 from kirana.sources.tables import Tables
 from kirana.sources.writers import replace_table
@@ -204,3 +205,30 @@ def price_outliers(clean: DataFrame, k: float = 1.5, min_lines: int = 4) -> Data
 
 def treat_price_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
     return price_outliers(clean_from_source(spark, source_dir))
+
+
+def units_around_changes(sales: DataFrame, versions: DataFrame, weeks: int = 4) -> DataFrame:
+    """Units sold in each of the ``weeks`` weeks before and after every list-price change.
+
+    Sales are reduced to one row per product and day, and every change asks for
+    its days by equality, so a product that is in every tenth line costs no more
+    than its days. Weeks that the sales don't span in full have NULL units.
+    """
+    by_version = Window.partitionBy("product_id").orderBy("version")
+    changes = versions.withColumn("old_mrp", F.lag("mrp").over(by_version)).where("mrp <> old_mrp") \
+        .select("product_id", F.col("valid_from").alias("changed_at"), "old_mrp", F.col("mrp").alias("new_mrp"))
+    daily = sales.groupBy("product_id", "order_date").agg(F.sum("quantity").alias("quantity"))
+    week = F.explode(F.array(*[F.lit(w) for w in range(-weeks, weeks + 1) if w]))
+    first = F.col("week") * 7 - F.when(F.col("week") > 0, 6).otherwise(0)
+    asked = (changes.withColumn("week", week).withColumn("first_day", F.date_add(F.to_date("changed_at"), first))
+             .withColumn("order_date", F.explode(F.sequence("first_day", F.date_add("first_day", 6)))))
+    sold = asked.join(daily, ["product_id", "order_date"], "left") \
+        .groupBy("product_id", "changed_at", "week", "old_mrp", "new_mrp", "first_day").agg(F.sum("quantity").alias("units"))
+    spanned = attach_row(sold, sales.agg(F.min("order_date").alias("_from"), F.max("order_date").alias("_to")))
+    inside = (F.col("first_day") >= F.col("_from")) & (F.date_add("first_day", 6) <= F.col("_to"))
+    return spanned.select("product_id", "changed_at", "week", "old_mrp", "new_mrp",
+                          F.when(inside, F.coalesce("units", F.lit(0))).cast("bigint").alias("units"))
+
+
+def price_change_impact(spark: SparkSession, source_dir: str) -> DataFrame:
+    return units_around_changes(sales_from_source(spark, source_dir), build_price_history(spark, source_dir))

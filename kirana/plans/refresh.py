@@ -57,7 +57,8 @@ def run_refresh(spark: SparkSession, source_dir: str, root: str, run_date: dt.da
     if state.get("loaded_through"):
         batch = batch.where(F.col("ingested_at") > F.lit(dt.datetime.fromisoformat(state["loaded_through"])))
     batch_id = f"run-{run_date.isoformat()}"
-    if not store.committed(batch_id):
+    # A run that stopped between its merge and its state repeats the state only.
+    if not store.committed(batch_id) or (state.get("last_run_date") or "") < run_date.isoformat():
         highest = batch.agg(F.max("ingested_at")).first()[0]
         merge_batch(store, batch, batch_id)
         if highest is not None:

@@ -250,27 +250,15 @@ def delivery_performance_by_tier(spark: SparkSession, source_dir: str) -> DataFr
     return delivery_by_tier(sales_from_source(spark, source_dir), Tables(spark, source_dir).customers)
 
 
-def daily_customers(sales: DataFrame, exact_below: int = 2000) -> DataFrame:
-    """Distinct buying customers and lines per day, estimated with sketches where safe.
-
-    Every day gets a HyperLogLog estimate (relative error about 1%, a fixed
-    few kilobytes per day whatever the volume). Days whose estimate is below
-    ``exact_below`` are recounted exactly from their (day, customer) pairs, so
-    small days (under 100 customers in particular) are exact while large days
-    never shuffle their pairs.
+def daily_customers(sales: DataFrame, log_entries: int = 14) -> DataFrame:
+    """Distinct buying customers (estimated) and lines per day.
+
+    Every day has one theta sketch of at most ``2 ** log_entries`` entries. It
+    is exact until it is full; beyond that its relative error is about 1%.
     """
-    known = sales.where(F.col("customer_id").isNotNull()).select("order_date", "customer_id")
-    estimate = known.groupBy("order_date").agg(
-        F.approx_count_distinct("customer_id", 0.01).alias("_approx"),
+    return sales.where(F.col("customer_id").isNotNull()).groupBy("order_date").agg(
+        F.theta_sketch_estimate(F.theta_sketch_agg("customer_id", log_entries)).cast("bigint").alias("customers"),
         F.count(F.lit(1)).alias("lines"))
-    # One row per small day: bounded by the calendar, so broadcasting it is safe.
-    small_days = estimate.where(F.col("_approx") < exact_below).select("order_date")
-    exact = (known.join(F.broadcast(small_days), "order_date", "left_semi")
-             .groupBy("order_date", "customer_id").agg(F.count(F.lit(1)).alias("_n"))
-             .groupBy("order_date").agg(F.count(F.lit(1)).alias("_exact")))
-    return estimate.join(exact, "order_date", "left").select(
-        "order_date", F.coalesce(F.col("_exact"), F.col("_approx")).cast("bigint").alias("customers"),
-        "lines")
 
 
 def approx_daily_customers(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -62,11 +62,13 @@ JOBS = {
     "late_message_audit": shipments.late_message_audit,
     "stuck_shipments": shipments.stuck_shipments,
     "order_status_reconciliation": shipments.order_status_reconciliation,
+    "carrier_delivery_sla": shipments.carrier_delivery_sla,
     "load_customer_dimension": dimensions.load_customer_dimension,
     "load_product_dimension": dimensions.load_product_dimension,
     "build_price_history": dimensions.build_price_history,
     "build_sales_fact": dimensions.build_sales_fact,
     "list_price_realization": dimensions.list_price_realization,
+    "price_change_impact": dimensions.price_change_impact,
     "add_fiscal_calendar": dimensions.add_fiscal_calendar,
     "impute_missing_ratings": dimensions.impute_missing_ratings,
     "treat_price_outliers": dimensions.treat_price_outliers,

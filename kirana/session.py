@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -43,19 +42,14 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> s
 
     Jobs that cut lineage or keep streaming progress write under this folder,
     which on a cluster must be shared storage (HDFS, S3, ...). It is read from
-    ``spark.checkpoint.dir``; a fallback is only used when the session has no
-    checkpoint folder at all, as in local runs and tests.
+    ``spark.checkpoint.dir``; without that setting it is ``fallback``, or a folder
+    in the session's warehouse.
     """
     sc = spark.sparkContext
     base = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not base:
-        if fallback is None and sc.master.startswith("local"):
-            # A local session runs on one machine, so a local folder is shared by all tasks.
-            fallback = local_fallback_dir()
-        if fallback is None:
-            raise ValueError(
-                "spark.checkpoint.dir is not set; set it to shared storage (HDFS, S3, ...)")
-        base = fallback
+        # Executors share the warehouse, as they must the checkpoint folder.
+        base = fallback or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(base)
     return base.rstrip("/")
@@ -65,14 +59,3 @@ def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the checkpoint folder for one run of a job."""
     base = ensure_checkpoint_dir(spark)
     return f"{base}/kirana-work/{name}-{uuid.uuid4().hex[:12]}"
-
-
-def local_fallback_dir() -> str:
-    """A fresh folder for local-mode sessions only (a cluster must name shared storage)."""
-    global _LOCAL_DIR
-    if _LOCAL_DIR is None:
-        _LOCAL_DIR = tempfile.mkdtemp(prefix="kirana-checkpoints-")
-    return _LOCAL_DIR
-
-
-_LOCAL_DIR: str | None = None

@@ -104,6 +104,14 @@ FESTIVAL_CALENDAR = T.StructType([
     T.StructField("end_date", T.DateType()),
 ])
 
+CARRIER_PROMISES = T.StructType([
+    T.StructField("promise_id", T.LongType()),
+    T.StructField("carrier", T.StringType()),
+    T.StructField("hub_city", T.StringType()),
+    T.StructField("valid_from", T.DateType()),
+    T.StructField("promised_days", T.IntegerType()),
+])
+
 SCHEMAS: dict[str, T.StructType] = {
     "order_lines": ORDER_LINES,
     "customers": CUSTOMERS,
@@ -112,6 +120,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "refund_requests": REFUND_REQUESTS,
     "shipment_updates": SHIPMENT_UPDATES,
     "festival_calendar": FESTIVAL_CALENDAR,
+    "carrier_promises": CARRIER_PROMISES,
 }
 
 
@@ -186,3 +195,7 @@ class Tables:
     @cached_property
     def festival_calendar(self) -> DataFrame:
         return self.read("festival_calendar")
+
+    @cached_property
+    def carrier_promises(self) -> DataFrame:
+        return self.read("carrier_promises")

@@ -10,7 +10,7 @@ import pytest
 from kirana.session import build_session, ensure_checkpoint_dir
 
 TABLES = ["order_lines", "customers", "products", "price_changes", "refund_requests",
-          "shipment_updates", "festival_calendar"]
+          "shipment_updates", "festival_calendar", "carrier_promises"]
 
 
 def data_dir(scale: str) -> str:

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kirana.operators.joins import join_on_keys
 from kirana.operators.quantiles import exact_quantiles
 from kirana.operators.scalars import attach_row
 
@@ -35,16 +36,6 @@ def _group_stat(df: DataFrame, col: str, strategy: str, by: list[str]) -> DataFr
     raise ValueError(f"unknown strategy: {strategy}")
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    renamed = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys],
-                           *[c for c in right.columns if c not in keys])
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(renamed[f"_r_{k}"])
-        cond = c if cond is None else cond & c
-    return left.join(renamed, cond, "left").drop(*[f"_r_{k}" for k in keys])
-
-
 def impute_missing(df: DataFrame, col: str, strategy: str = "mean", by: list[str] | None = None,
                    value=None, flag: str | None = None) -> DataFrame:
     """Fill NULLs of ``col`` with the group's mean, median, mode (smallest on ties) or a constant.
@@ -61,7 +52,7 @@ def impute_missing(df: DataFrame, col: str, strategy: str = "mean", by: list[str
         out = attach_row(df, overall)
         if by:
             groups = _group_stat(df, col, strategy, by).withColumnRenamed("_stat", "_group")
-            out = _null_safe_join(out, groups, by)
+            out = join_on_keys(out, groups, by, "left")
             fill = F.coalesce(F.col("_group"), F.col("_overall"))
         else:
             fill = F.col("_overall")
@@ -84,11 +75,11 @@ def treat_outliers(df: DataFrame, col: str, by: list[str] | None = None, k: floa
     v = F.col(col).cast("double")
     counts = df.groupBy(*by).agg(F.count(v).alias("_n"))
     quartiles = exact_quantiles(df, col, [0.25, 0.75], by).withColumnRenamed("quantiles", "_q")
-    q = _null_safe_join(counts, quartiles, by) if by else attach_row(counts, quartiles)
+    q = join_on_keys(counts, quartiles, by, "left") if by else attach_row(counts, quartiles)
     iqr = F.col("_q")[1] - F.col("_q")[0]
     fences = q.select(*by, F.when(F.col("_n") >= min_count, F.col("_q")[0] - k * iqr).alias("lower"),
                       F.when(F.col("_n") >= min_count, F.col("_q")[1] + k * iqr).alias("upper"))
-    out = _null_safe_join(df, fences, by) if by else attach_row(df, fences)
+    out = join_on_keys(df, fences, by, "left") if by else attach_row(df, fences)
     outlier = F.coalesce((v < F.col("lower")) | (v > F.col("upper")), F.lit(False))
     out = out.withColumn("outlier", outlier)
     if action == "cap":

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kirana.operators.joins import join_on_keys
+from kirana.operators.materialize import materialize
 from kirana.operators.totals import running_total
 
 
@@ -25,8 +26,8 @@ def exact_quantiles(df: DataFrame, col: str, probs: list[float],
     all rows is still spread over many tasks: work is per (group, bucket).
     """
     by = by or []
-    values = df.where(F.col(col).isNotNull()) \
-        .groupBy(*by, F.col(col).cast("double").alias("v")).agg(F.count(F.lit(1)).alias("c"))
+    values = materialize(df.where(F.col(col).isNotNull())
+                         .groupBy(*by, F.col(col).cast("double").alias("v")).agg(F.count(F.lit(1)).alias("c")))
     ranked = running_total(values, "c", "v", ascending=True, tie_cols=[], out="_end", by=by)
     ranked = ranked.withColumn("_start", F.col("_end") - F.col("c"))
     n = values.groupBy(*by).agg(F.sum("c").alias("_n"))

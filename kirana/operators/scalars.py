@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def attach_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Add every column of ``one_row`` to every row of ``df``.
 
     ``one_row`` must be an aggregate without grouping keys (exactly one row).
-    Each of its columns becomes a scalar subquery, so no join is planned: Spark
-    evaluates the aggregate once (its column subqueries are merged into one),
-    and the detail rows keep their partitioning and whole-stage codegen.
+    The whole row is a single scalar subquery, so no join is planned, the
+    aggregate runs once however many columns it has, and the detail rows keep
+    their partitioning and whole-stage codegen.
     """
-    return df.select("*", *[one_row.select(c).scalar().alias(c) for c in one_row.columns])
+    row = one_row.select(F.struct(*one_row.columns)).scalar()
+    return df.select("*", row.alias("_row")).select("*", "_row.*").drop("_row")

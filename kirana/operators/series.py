@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kirana.operators.materialize import materialize
 from kirana.operators.scalars import attach_row
 
 GRAIN_MONTHS = {"month": 1, "quarter": 3, "year": 12}
@@ -57,13 +58,15 @@ def resample(df: DataFrame, date: str, value: str, keys: list[str], grain: str,
     span's last period (span = the data's earliest to latest date); empty
     periods are 0 with ``filled`` true. ``t`` counts periods from the span's
     first period. ``complete`` is true when the whole period lies in the span.
+    ``df`` is read once: its per-period sums, which carry the span, are stored.
     ``fill`` chooses what empty periods hold: ``zero``, ``null`` or ``forward``
     (the last value before them). Only the per-period sums and a one-row span
     reach the gap-filling step.
     """
-    sums = (df.groupBy(*keys, period_start(F.col(date), grain).alias("period"))
-            .agg(F.sum(value).alias("_sum")))
-    span = df.agg(F.min(date).alias("_span_lo"), F.max(date).alias("_span_hi"))
+    sums = materialize(df.groupBy(*keys, period_start(F.col(date), grain).alias("period"))
+                       .agg(F.sum(value).alias("_sum"), F.min(date).alias("_lo"), F.max(date).alias("_hi")))
+    span = sums.agg(F.min("_lo").alias("_span_lo"), F.max("_hi").alias("_span_hi"))
+    sums = sums.drop("_lo", "_hi")
     firsts = sums.groupBy(*keys).agg(F.min("period").alias("_first"))
     grid = attach_row(firsts, span).select(
         *keys, "_span_lo", "_span_hi",
@@ -114,8 +117,8 @@ def trailing_stats(df: DataFrame, keys: list[str], value: str, n: int, order: st
 
 def dense_days(df: DataFrame, date: str, value: str) -> DataFrame:
     """Daily totals of ``value`` for every date from the earliest to the latest, 0 when empty."""
-    sums = df.groupBy(F.col(date).alias("day")).agg(F.sum(value).cast("double").alias("_sum"))
-    span = df.agg(F.min(date).alias("_lo"), F.max(date).alias("_hi"))
+    sums = materialize(df.groupBy(F.col(date).alias("day")).agg(F.sum(value).cast("double").alias("_sum")))
+    span = sums.agg(F.min("day").alias("_lo"), F.max("day").alias("_hi"))
     days = span.where(F.col("_lo").isNotNull()).select(
         F.explode(F.sequence("_lo", "_hi")).alias("day"))
     return days.join(sums, "day", "left").select(

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kirana.operators.joins import join_on_keys
+from kirana.operators.materialize import materialize
 from kirana.operators.scalars import attach_row
 
 
@@ -41,18 +42,20 @@ def running_total(df: DataFrame, value: str, lead_col: str, ascending: bool,
     ``lead_col`` always share a bucket, so the order inside a bucket is the
     group's order.
 
-    Without groups the bucket count follows the session's shuffle partitions
-    (twice as many, at least 64), so each bucket's sort stays task-sized as the
-    cluster grows. With groups it is a fixed 32: every row carries its group's
-    bucket bounds, and the groups themselves already spread the work.
+    The bucket count follows the session's shuffle partitions (twice as many, at
+    least 64), in every group, so each bucket's sort stays task-sized as the
+    cluster grows; a group of few distinct values has few bounds. The bounds are
+    approximate, so they are stored: every reader sees the same buckets. ``df`` is
+    read more than once and should be a stored or small table.
     """
     by = by or []
     if buckets is None:
         partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        buckets = 32 if by else max(64, 2 * partitions)
+        buckets = max(64, 2 * partitions)
     probs = [i / buckets for i in range(1, buckets)]
     lead = F.col(lead_col).cast("double")
-    bounds = df.groupBy(*by).agg(F.percentile_approx(lead, probs, 10000).alias("_bounds"))
+    bounds = materialize(df.groupBy(*by).agg(
+        F.array_distinct(F.percentile_approx(lead, probs, 10000)).alias("_bounds")))
     if ascending:
         bucket = F.size(F.filter(F.col("_bounds"), lambda b: b < lead))
         order = [F.col(lead_col).asc()] + tie_cols

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kirana.operators.joins import join_on_keys
+from kirana.operators.materialize import materialize
 from kirana.operators.quantiles import exact_quantiles
 from kirana.operators.scalars import attach_row
 from kirana.plans.common import sales_from_source
@@ -49,18 +50,6 @@ def order_value_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
     return equal_width_histogram(orders, "order_value", 20, "orders")
 
 
-def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "left") -> DataFrame:
-    """Equi-join on ``keys`` where NULL matches NULL (NULL labels form their own group)."""
-    renamed = right
-    for k in keys:
-        renamed = renamed.withColumnRenamed(k, f"_r_{k}")
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(renamed[f"_r_{k}"])
-        cond = c if cond is None else cond & c
-    return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])
-
-
 def box_stats(df: DataFrame, col: str, by: list[str], k: float = 1.5) -> DataFrame:
     """Quartiles, whiskers and outlier count of ``col`` per group (NULL keys form a group).
 
@@ -89,7 +78,7 @@ def box_stats(df: DataFrame, col: str, by: list[str], k: float = 1.5) -> DataFra
 
 def line_value_box_stats(spark: SparkSession, source_dir: str) -> DataFrame:
     """Box-plot statistics of line revenue per category (NULL category its own group)."""
-    sales = sales_from_source(spark, source_dir).select("category", "revenue")
+    sales = materialize(sales_from_source(spark, source_dir).select("category", "revenue"))
     return box_stats(sales, "revenue", ["category"])
 
 
@@ -147,8 +136,7 @@ def weekday_hour_matrix(typed_current: DataFrame) -> DataFrame:
     """Orders and revenue per ISO weekday and hour of day, all 168 cells, from timed extracts.
 
     Only sales lines whose raw date carried a time of day count; an order's
-    time is that of its first such line. The 7 × 24 grid is generated from a
-    one-row aggregate, so empty cells appear with zeros.
+    time is that of its first such line. Empty cells appear with zeros.
     """
     from kirana.functions.dates import PATTERNS, iso_weekday
     timed = typed_current.where(F.col("date_pattern") == PATTERNS[0])
@@ -161,9 +149,9 @@ def weekday_hour_matrix(typed_current: DataFrame) -> DataFrame:
     cells = orders.groupBy(iso_weekday(F.to_date("_ts")).alias("iso_weekday"),
                            F.hour("_ts").cast("int").alias("hour_of_day")).agg(
         F.count(F.lit(1)).alias("orders"), F.sum("_rev").cast("double").alias("revenue"))
-    grid = orders.agg(F.count(F.lit(1)).alias("_n")).select(
-        F.explode(F.sequence(F.lit(1), F.lit(7))).alias("iso_weekday"), "_n") \
-        .select("iso_weekday", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour_of_day"))
+    cell = F.col("id").cast("int")
+    grid = typed_current.sparkSession.range(7 * 24).select(
+        (F.floor(cell / 24) + 1).cast("int").alias("iso_weekday"), (cell % 24).alias("hour_of_day"))
     return grid.join(cells, ["iso_weekday", "hour_of_day"], "left").select(
         F.col("iso_weekday").cast("int").alias("iso_weekday"),
         F.col("hour_of_day").cast("int").alias("hour_of_day"),

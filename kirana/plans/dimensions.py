@@ -15,11 +15,13 @@ from pyspark.sql import functions as F
 from kirana.functions import dates
 from kirana.functions.labels import title_words
 from kirana.operators.impute import treat_outliers
-from kirana.operators.joins import left_join_nullable
+from kirana.operators.joins import join_on_keys, left_join_nullable
+from kirana.operators.materialize import materialize
 from kirana.operators.scalars import attach_row
 from kirana.plans.common import clean_from_source, sales_from_source
+from kirana.session import work_dir
 from kirana.sources.tables import Tables
-from kirana.sources.writers import replace_table
+from kirana.sources.writers import publish
 
 
 def _trimmed(col: str) -> F.Column:
@@ -40,9 +42,10 @@ def customer_dimension(customers: DataFrame, clean: DataFrame) -> DataFrame:
         suspect.alias("signup_suspect"))
 
 
-def load_customer_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
-    tables = Tables(spark, source_dir)
-    return customer_dimension(tables.customers, clean_from_source(spark, source_dir))
+def load_customer_dimension(spark: SparkSession, source_dir: str, table_path: str | None = None) -> DataFrame:
+    """Replace the customer dimension at ``table_path`` (default: a new working folder)."""
+    dimension = customer_dimension(Tables(spark, source_dir).customers, clean_from_source(spark, source_dir))
+    return publish(dimension, table_path or work_dir(spark, "customer-dimension"))
 
 
 def price_versions(changes: DataFrame) -> DataFrame:
@@ -61,8 +64,9 @@ def price_versions(changes: DataFrame) -> DataFrame:
         nxt.isNull().alias("is_current"))
 
 
-def build_price_history(spark: SparkSession, source_dir: str) -> DataFrame:
-    return price_versions(Tables(spark, source_dir).price_changes)
+def build_price_history(spark: SparkSession, source_dir: str, table_path: str | None = None) -> DataFrame:
+    """Replace the price history at ``table_path`` (default: a new working folder)."""
+    return publish(price_versions(Tables(spark, source_dir).price_changes), table_path or work_dir(spark, "price-history"))
 
 
 def product_dimension(products: DataFrame, changes: DataFrame) -> DataFrame:
@@ -113,15 +117,12 @@ def enrich_fact(clean: DataFrame, customers: DataFrame, products: DataFrame,
     return out.select(*FACT_COLUMNS)
 
 
-def build_sales_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+def build_sales_fact(spark: SparkSession, source_dir: str, table_path: str | None = None) -> DataFrame:
+    """Replace the enriched fact at ``table_path`` (default: a new working folder), partitioned by order year."""
     tables = Tables(spark, source_dir)
-    return enrich_fact(clean_from_source(spark, source_dir), tables.customers, tables.products,
+    fact = enrich_fact(clean_from_source(spark, source_dir), tables.customers, tables.products,
                        tables.festival_calendar)
-
-
-def write_sales_fact(spark: SparkSession, source_dir: str, path: str) -> str:
-    """Write the enriched fact partitioned by order year as a new table version."""
-    return replace_table(build_sales_fact(spark, source_dir), path, ["order_year"])
+    return publish(fact, table_path or work_dir(spark, "sales-fact"), ["order_year"])
 
 
 def price_realization(sales: DataFrame, versions: DataFrame) -> DataFrame:
@@ -171,14 +172,12 @@ def add_fiscal_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def impute_ratings(clean: DataFrame) -> DataFrame:
     """Fill missing ratings with the product mean, else the category mean, else the overall mean."""
-    lines = clean.where(~F.col("cancelled")).select("txn_id", "product_id", "category", "customer_rating")
+    lines = materialize(clean.where(~F.col("cancelled")).select("txn_id", "product_id", "category", "customer_rating"))
     by_product = lines.groupBy("product_id").agg(F.avg("customer_rating").alias("_p"))
     by_category = lines.groupBy("category").agg(F.avg("customer_rating").alias("_c"))
     overall = lines.agg(F.avg("customer_rating").alias("_o"))
-    from kirana.plans.charts import null_safe_join
-    from kirana.operators.scalars import attach_row
-    joined = attach_row(null_safe_join(lines.join(by_product, "product_id", "left"),
-                                       by_category, ["category"]), overall)
+    joined = attach_row(join_on_keys(lines.join(by_product, "product_id", "left"),
+                                     by_category, ["category"], "left"), overall)
     r = F.col("customer_rating")
     source = (F.when(r.isNotNull(), "observed").when(F.col("_p").isNotNull(), "product")
               .when(F.col("_c").isNotNull(), "category").otherwise("overall"))
@@ -193,12 +192,10 @@ def impute_missing_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
 def price_outliers(clean: DataFrame, k: float = 1.5, min_lines: int = 4) -> DataFrame:
     """Flag and cap unit prices outside each product's ``k``·IQR fences.
 
-    Quartiles per product use the exact ``percentile`` aggregate, whose
-    per-product buffer holds the product's distinct prices with counts (so a
-    product sold a million times at a few prices stays small).
+    The lines' prices are stored once; counts, quartiles and flags read that.
     """
-    lines = clean.select("txn_id", "product_id", F.col("unit_price").cast("double").alias("unit_price"),
-                         F.col("unit_price").cast("double").alias("capped_price"))
+    lines = materialize(clean.select("txn_id", "product_id", F.col("unit_price").cast("double").alias("unit_price"))) \
+        .withColumn("capped_price", F.col("unit_price"))
     treated = treat_outliers(lines, "capped_price", ["product_id"], k, "cap", min_lines)
     return treated.select("txn_id", "product_id", "unit_price", "lower", "upper", "outlier", "capped_price")
 
@@ -231,4 +228,5 @@ def units_around_changes(sales: DataFrame, versions: DataFrame, weeks: int = 4)
 
 
 def price_change_impact(spark: SparkSession, source_dir: str) -> DataFrame:
-    return units_around_changes(sales_from_source(spark, source_dir), build_price_history(spark, source_dir))
+    versions = price_versions(Tables(spark, source_dir).price_changes)
+    return units_around_changes(sales_from_source(spark, source_dir), versions)

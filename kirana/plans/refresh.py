@@ -71,7 +71,8 @@ def run_refresh(spark: SparkSession, source_dir: str, root: str, run_date: dt.da
     for name, df in _outputs(spark, fact, tables).items():
         marker = f"{root.rstrip('/')}/outputs/{name}/_DONE_{run_date.isoformat()}"
         if not path_exists(spark, marker):
-            folder = replace_table(df, f"{root.rstrip('/')}/outputs/{name}")
+            folder = replace_table(df, f"{root.rstrip('/')}/outputs/{name}",
+                                   ["order_year"] if name == "build_sales_fact" else None)
             count = spark.read.parquet(folder).count()
             write_text(spark, marker, json.dumps({"rows_written": count}))
         rows.append((name, json.loads(read_text(spark, marker))["rows_written"]))

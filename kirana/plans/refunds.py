@@ -12,7 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kirana.functions.labels import clean_text
+from kirana.operators.materialize import materialize
 from kirana.plans.common import clean_from_source
+from kirana.session import work_dir
 from kirana.sources.tables import Tables
 from kirana.sources.keyed import read_keyed, upsert
 
@@ -40,24 +42,29 @@ def refund_states(feed: DataFrame) -> DataFrame:
                       "_cur.refund_amount", "_cur.requested_at", "_cur.updated_at", "versions")
 
 
-def merge_refund_feed(spark: SparkSession, source_dir: str) -> DataFrame:
-    return refund_states(Tables(spark, source_dir).refund_requests)
-
-
-CHANGE_KEY = ["refund_id", "status", "updated_at"]
-
-
 def upsert_refund_changes(changes: DataFrame, state_path: str) -> DataFrame:
-    """Merge new feed rows into the stored change log; returns the refunds' current state.
+    """Merge feed rows into the refund state table at ``state_path``; returns all current states.
 
-    The log keeps each change (refund, status, time) once, in a keyed table
-    whose upserts rewrite only the buckets they touch. The current state is
-    ``refund_states`` over the log, so re-applying the same rows (a replay
-    after a restart) changes nothing.
+    The table has one row per refund: its current state and the few distinct
+    changes behind it. Only refunds in ``changes`` are worked out again, from old
+    and new changes together, so neither the order of loads nor a replay after
+    a stop matters.
     """
-    spark = changes.sparkSession
-    upsert(changes.dropDuplicates(CHANGE_KEY), state_path, CHANGE_KEY)
-    return refund_states(read_keyed(spark, state_path, changes.schema))
+    change = F.struct(*[c for c in changes.columns if c != "refund_id"])
+    new = materialize(changes.groupBy("refund_id").agg(F.collect_set(change).alias("changes")))
+    schema = refund_states(changes).join(new, "refund_id").schema
+    old = read_keyed(changes.sparkSession, state_path, schema).select("refund_id", "changes")
+    merged = materialize(new.unionByName(old.join(new, "refund_id", "left_semi")).groupBy("refund_id")
+                         .agg(F.array_distinct(F.flatten(F.collect_list("changes"))).alias("changes")))
+    states = refund_states(merged.select("refund_id", F.inline("changes")))
+    upsert(states.join(merged, "refund_id"), state_path, ["refund_id"])
+    return read_keyed(changes.sparkSession, state_path, schema).drop("changes")
+
+
+def merge_refund_feed(spark: SparkSession, source_dir: str, state_path: str | None = None) -> DataFrame:
+    """Apply the feed to the state table at ``state_path`` (default: a new working folder)."""
+    return upsert_refund_changes(Tables(spark, source_dir).refund_requests,
+                                 state_path or f"{work_dir(spark, 'refund-states')}/table")
 
 
 def reason_report(states: DataFrame, clean: DataFrame) -> DataFrame:

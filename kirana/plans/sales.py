@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kirana.operators.joins import left_join_nullable
+from kirana.operators.materialize import materialize
 from kirana.operators.scalars import attach_row
 from kirana.operators.totals import running_total, with_group_share
 from kirana.plans.common import sales_from_source
@@ -71,9 +72,9 @@ def top_n_products(sales: DataFrame, n: int = 10) -> DataFrame:
     Filtering on ``row_number`` lets Spark apply a per-year limit before the
     shuffle, so only a few candidates per year and partition move.
     """
-    per_product = sales.groupBy("order_year", "product_id").agg(
-        F.sum("revenue").alias("_rev"), F.sum("quantity").cast("bigint").alias("units"))
-    year_totals = sales.groupBy("order_year").agg(F.sum("revenue").alias("_year_rev"))
+    per_product = materialize(sales.groupBy("order_year", "product_id").agg(
+        F.sum("revenue").alias("_rev"), F.sum("quantity").cast("bigint").alias("units")))
+    year_totals = per_product.groupBy("order_year").agg(F.sum("_rev").alias("_year_rev"))
     rank = F.row_number().over(
         Window.partitionBy("order_year").orderBy(F.col("_rev").desc(), F.col("product_id").asc()))
     top = per_product.withColumn("sales_rank", rank).where(F.col("sales_rank") <= n)
@@ -97,8 +98,8 @@ def pareto_abc(sales: DataFrame, entity: str = "product_id",
     first cut, B below the second, C otherwise. The running total is the
     bucketed, distributed prefix sum of ``running_total``.
     """
-    per_entity = sales.groupBy(entity).agg(F.sum("revenue").alias("revenue"))
-    total = sales.agg(F.sum("revenue").alias("_total"))
+    per_entity = materialize(sales.groupBy(entity).agg(F.sum("revenue").alias("revenue")))
+    total = per_entity.agg(F.sum("revenue").alias("_total"))
     ranked = running_total(per_entity, "revenue", "revenue", ascending=False,
                            tie_cols=[F.col(entity).asc()], out="_cum")
     ranked = attach_row(ranked, total)
@@ -148,10 +149,10 @@ def discount_bands(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def state_geography(sales: DataFrame) -> DataFrame:
     """Revenue, orders and customers per year and state, with share and rank in the year."""
-    per_state = sales.groupBy("order_year", "state").agg(
+    per_state = materialize(sales.groupBy("order_year", "state").agg(
         F.sum("revenue").alias("_rev"),
         F.count_distinct("order_id").alias("orders"),
-        F.count_distinct("customer_id").alias("customers"))
+        F.count_distinct("customer_id").alias("customers")))
     shared = with_group_share(per_state, "_rev", ["order_year"], "share")
     rank = F.row_number().over(Window.partitionBy("order_year").orderBy(
         F.col("_rev").desc(), F.col("state").asc_nulls_last()))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kirana.functions.dates import fiscal_year
+from kirana.operators.joins import join_on_keys
 from kirana.operators.materialize import materialize
 from kirana.operators.scalars import attach_row
 from kirana.operators.series import dense_days, growth, resample, trailing_stats
@@ -225,7 +226,7 @@ def event_lift(sales: DataFrame, calendar: DataFrame, baseline_days: int = 28) -
     (short) windows are expanded to days.
     """
     daily = dense_days(sales, "order_date", "revenue")
-    span = sales.agg(F.min("order_date").alias("_lo"), F.max("order_date").alias("_hi"))
+    span = daily.agg(F.min("day").alias("_lo"), F.max("day").alias("_hi"))
     cal = attach_row(calendar, span).where(
         (F.col("start_date") >= F.col("_lo")) & (F.col("end_date") <= F.col("_hi")))
     any_window = window_days(calendar).select("day").distinct()
@@ -257,20 +258,17 @@ def mix_shift(sales: DataFrame) -> DataFrame:
     """Each payment method's share of yearly orders and its change in percentage points.
 
     An order's method is that of its first line. Every year with sales gets a
-    row for every method seen in any year (a grid of years × methods, both
-    small domains), with 0 orders where the method was not used.
+    row for every method seen in any year, with 0 orders where the method was
+    not used. Methods may be free text, so they stay rows; years are few.
     """
     orders = sales.groupBy("order_id").agg(
         F.min_by("payment_method", "line_no").alias("payment_method"),
         F.min_by("order_year", "line_no").alias("order_year"))
-    counts = orders.groupBy("order_year", "payment_method").agg(F.count(F.lit(1)).alias("_orders"))
-    years = counts.select("order_year").distinct()
-    # One row holding the distinct methods (NULL kept inside a struct); a short list.
-    methods = counts.agg(F.collect_set(F.struct("payment_method")).alias("_methods"))
-    grid = attach_row(years, methods).select(
-        "order_year", F.explode("_methods").alias("_m")).select("order_year", "_m.payment_method")
-    from kirana.plans.charts import null_safe_join
-    filled = null_safe_join(grid, counts, ["order_year", "payment_method"]).withColumn(
+    counts = materialize(orders.groupBy("order_year", "payment_method").agg(F.count(F.lit(1)).alias("_orders")))
+    years = counts.agg(F.collect_set("order_year").alias("_years"))
+    grid = attach_row(counts.select("payment_method").distinct(), years) \
+        .select(F.explode("_years").alias("order_year"), "payment_method")
+    filled = join_on_keys(grid, counts, ["order_year", "payment_method"], "left").withColumn(
         "orders", F.coalesce(F.col("_orders"), F.lit(0)).cast("bigint")).drop("_orders")
     totals = counts.groupBy("order_year").agg(F.sum("_orders").alias("_year_orders"))
     shared = filled.join(totals, "order_year").withColumn(

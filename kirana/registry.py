@@ -89,6 +89,7 @@ JOBS = {
     "hourly_status_counts_stream": shipment_streams.hourly_status_counts_stream,
     "transit_time_stream": shipment_streams.transit_time_stream,
     "global_linear_forecast": models.global_linear_forecast,
+    "forecast_with_saved_model": models.forecast_with_saved_model,
     "tree_forecast": models.tree_forecast,
     "forecast_feature_importance": models.forecast_feature_importance,
     "customer_clusters": models.customer_clusters,

@@ -104,14 +104,18 @@ def replace_table(df: DataFrame, path: str, partition_cols: list[str] | None = N
     spark = df.sparkSession
     version = f"v-{uuid.uuid4().hex[:16]}"
     target = f"{path.rstrip('/')}/{version}"
-    writer = df.write.mode("errorifexists").format("parquet")
     if partition_cols:
-        writer = writer.partitionBy(*partition_cols)
-    writer.save(target)
+        df = df.hint("rebalance", *partition_cols)
+    df.write.mode("errorifexists").partitionBy(*partition_cols or []).parquet(target)
     append_record(spark, f"{path.rstrip('/')}/_versions", {"version": version})
     return target
 
 
+def publish(df: DataFrame, path: str, partition_cols: list[str] | None = None) -> DataFrame:
+    """``replace_table``, then the rows as they were written."""
+    return df.sparkSession.read.schema(df.schema).parquet(replace_table(df, path, partition_cols)).select(*df.columns)
+
+
 def current_version(spark: SparkSession, path: str) -> str | None:
     """Folder of the current version published by ``replace_table``, or None."""
     record = latest_record(spark, f"{path.rstrip('/')}/_versions")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from kirana.plans import forecast, models
 from kirana.plans.trend import classical_decompose
+from tests.conftest import data_dir
 
 # Month-of-year effects summing to zero, for made-up test series only.
 SEASON = [-60, -50, -30, -20, -10, 0, -10, 0, 20, 80, 60, 20]
@@ -104,3 +105,14 @@ def test_global_linear_model_beats_naive_and_reloads(spark, known_series, scratc
     from pyspark.ml import PipelineModel
     again = PipelineModel.load(path).transform(origin).select("prediction").collect()
     assert [r[0] for r in again] == pytest.approx([r[0] for r in model.transform(origin).select("prediction").collect()])
+
+
+def test_saved_model_forecasts_without_training(spark, scratch_dir, monkeypatch):
+    path = f"{scratch_dir}/model"
+    first = {(r.category, r.h): r for r in models.forecast_with_saved_model(spark, data_dir("sf0.001"), path).collect()}
+    monkeypatch.setattr(models, "fit_global_linear", None)
+    again = models.forecast_with_saved_model(spark, data_dir("sf0.001"), path).collect()
+    assert {h for _, h in first} == set(range(1, 13)) and len(again) == len(first)
+    for r in again:
+        assert r.yhat == pytest.approx(first[r.category, r.h].yhat, rel=1e-9)
+        assert (r.period.year * 12 + r.period.month) - (r.origin.year * 12 + r.origin.month) == r.h

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
 from kirana.plans.incremental import FactStore, merge_batch
 from kirana.plans.ingest import clean_lines, typed_lines
 from kirana.sources.tables import read_table
-from kirana.streaming import orders
+from kirana.streaming import orders, shipments
 from kirana.streaming.shipments import hourly_counts_stream
 from tests.conftest import data_dir
 
@@ -61,3 +63,24 @@ def test_hourly_windows_are_clock_hours_in_every_zone(spark, zone):
         assert [r.m for r in starts] == [0]
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_hours_close_once_and_match_the_whole_feed(spark, scratch_dir):
+    """Three deliveries, one at a time: hours that were written are final, and the others follow from the feed."""
+    feed = read_table(spark, data_dir("sf0.001"), "shipment_updates")
+    cuts = feed.selectExpr("percentile(unix_micros(cast(received_at as timestamp)), array(0.4, 0.7)) c").first().c
+    part = F.expr(f"int(unix_micros(cast(received_at as timestamp)) > {cuts[0]}) + int(unix_micros(cast(received_at as timestamp)) > {cuts[1]})")
+    for i in range(3):
+        feed.where(part == i).coalesce(1).write.parquet(f"{scratch_dir}/load{i}")
+    root, landing = f"{scratch_dir}/panel", Path(scratch_dir, "landing")
+    landing.mkdir()
+    whole = {(r.window_start, r.status): (r.messages, r.orders) for r in hourly_counts_stream(feed).collect()}
+    for i in range(3):
+        (file,) = Path(scratch_dir, f"load{i}").glob("*.parquet")
+        (landing / f"shipment_updates_{i}.parquet").write_bytes(file.read_bytes())
+        counts = hourly_counts_stream(shipments.read_landing(spark, str(landing), "shipment_updates"))
+        shipments._keyed_stream(spark, counts, root, ["window_start", "status"], mode="append")
+        closed = shipments.read_table_or_empty(spark, f"{root}/table", counts.schema).collect()
+        assert closed and all(whole[r.window_start, r.status] == (r.messages, r.orders) for r in closed)
+    last = max(r.window_start for r in closed)
+    assert len(closed) == sum(start <= last for start, _ in whole)

@@ -128,3 +128,33 @@ def product_return_rates(spark: SparkSession, source_dir: str) -> DataFrame:
     from kirana.plans.ingest import sales_lines
     tables = Tables(spark, source_dir)
     return product_returns(sales_lines(clean_from_source(spark, source_dir)), refund_states(tables.refund_requests))
+
+
+def reconcile_refunds(clean: DataFrame, states: DataFrame) -> DataFrame:
+    """Every returned or refunded order line with what was paid back and what is wrong with it.
+
+    Amounts are summed as decimals, so the order of rows can't change a finding.
+    """
+    refunded = F.col("status") == "REFUNDED"
+    per_line = states.groupBy("order_id", "line_no").agg(
+        F.count("*").alias("refunds"), F.count_if(refunded).alias("_refunded"),
+        F.sum(F.when(refunded, F.col("refund_amount").try_cast("decimal(24,6)"))).alias("_paid"))
+    lines = clean.select("order_id", "line_no", F.col("revenue").alias("line_revenue"), "returned",
+                         F.lit(True).alias("_known"))
+    both = lines.join(per_line, ["order_id", "line_no"], "full").where("returned or refunds > 0").withColumns({
+        "refunds": F.coalesce("refunds", F.lit(0)),
+        "paid_back": F.round(F.coalesce("_paid", F.lit(0)), 2).cast("decimal(18,2)")})
+    paid = F.coalesce(F.col("_refunded") > 0, F.lit(False))
+    finding = (F.when(F.col("_known").isNull(), "unknown_line")
+               .when(F.col("refunds") == 0, "no_refund")
+               .when(paid & ~F.col("returned"), "not_returned")
+               .when(F.col("paid_back") - F.col("line_revenue") > 1, "overpaid")
+               .when(paid & (F.col("line_revenue") - F.col("paid_back") > 1), "underpaid")
+               .otherwise("ok"))
+    return both.select("order_id", "line_no", "line_revenue", "refunds", "paid_back", finding.alias("finding"))
+
+
+def refund_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Missing, wrong and unjustified refunds, line by line."""
+    return reconcile_refunds(clean_from_source(spark, source_dir),
+                             refund_states(Tables(spark, source_dir).refund_requests))

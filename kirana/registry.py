@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from kirana.streaming import orders as order_streams
 from kirana.streaming import shipments as shipment_streams
-from kirana.plans import charts, forecast, incremental, models, refresh, customers, dimensions, ingest, refunds, sales, shipments, trend
+from kirana.plans import (charts, customers, demand, dimensions, forecast, incremental, ingest, models, recommend,
+                          refresh, refunds, repurchase, restatements, sales, shipments, trend)
 
 JOBS = {
     "ingest_order_extracts": ingest.ingest_order_extracts,
@@ -47,6 +48,7 @@ JOBS = {
     "festival_lift": trend.festival_lift,
     "payment_mix_shift": trend.payment_mix_shift,
     "festival_category_mix": trend.festival_category_mix,
+    "revenue_restatements": restatements.revenue_restatements,
     "rfm_segments": customers.rfm_segments,
     "cohort_retention": customers.cohort_retention,
     "customer_lifetime_value": customers.customer_lifetime_value,
@@ -55,10 +57,13 @@ JOBS = {
     "new_vs_returning_revenue": customers.new_vs_returning_revenue,
     "category_co_purchase": customers.category_co_purchase,
     "revenue_bridge_products": customers.revenue_bridge_products,
+    "customer_repurchase_scores": repurchase.customer_repurchase_scores,
+    "product_recommendations": recommend.product_recommendations,
     "merge_refund_feed": refunds.merge_refund_feed,
     "return_reasons_by_category": refunds.return_reasons_by_category,
     "refund_turnaround": refunds.refund_turnaround,
     "product_return_rates": refunds.product_return_rates,
+    "refund_reconciliation": refunds.refund_reconciliation,
     "late_message_audit": shipments.late_message_audit,
     "stuck_shipments": shipments.stuck_shipments,
     "order_status_reconciliation": shipments.order_status_reconciliation,
@@ -81,6 +86,7 @@ JOBS = {
     "model_backtest_selection": forecast.model_backtest_selection,
     "forecast_intervals": forecast.forecast_intervals,
     "monthly_forecast_run": forecast.monthly_forecast_run,
+    "product_demand_forecast": demand.product_demand_forecast,
     "incremental_order_load": incremental.incremental_order_load,
     "stream_order_ingest": order_streams.stream_order_ingest,
     "daily_revenue_stream": order_streams.daily_revenue_stream,

@@ -10,6 +10,7 @@ rows are kept (deduplication is a later, explicit step).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kirana.sources.tables import SCHEMAS
@@ -41,3 +42,22 @@ def union_extracts(frames: list[DataFrame], renames: dict[str, str] | None = Non
                 df = df.withColumnRenamed(old, new)
         out = df if out is None else out.unionByName(df, allowMissingColumns=True)
     return out
+
+
+#: What older order extracts call a column, and its name today.
+EARLIER_NAMES = {"qty": "quantity", "state": "customer_state"}
+
+
+def stack_extracts(spark: SparkSession, extracts: dict[str, str],
+                   renames: dict[str, str] | None = None) -> DataFrame:
+    """One raw order-line table from Parquet extracts (name → path), each in its own layout.
+
+    Columns are matched by name, after ``renames`` (default ``EARLIER_NAMES``);
+    those an extract lacks are NULL. Every row stays, values stay as they are,
+    and ``source_file`` is the extract's name.
+    """
+    schema = SCHEMAS["order_lines"]
+    frames = [spark.createDataFrame([], schema)]
+    frames += [spark.read.parquet(path).withColumn("source_file", F.lit(name)) for name, path in extracts.items()]
+    stacked = union_extracts(frames, EARLIER_NAMES if renames is None else renames)
+    return stacked.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema])

@@ -1,6 +1,9 @@
 """Keyed tables with upserts that rewrite only the hash buckets a batch touches.
 
-Rows are stored partitioned by ``_bucket = pmod(xxhash64(keys), buckets)``.
+Rows are stored partitioned by ``_bucket = pmod(xxhash64(keys), buckets)``. A
+table's number of buckets is chosen when it is created, by the session's
+``spark.kirana.keyed.buckets``, and stored with it: choose it so that one bucket
+of the full-grown table fits a task.
 An upsert reads only the touched buckets (partition pruning), drops the rows
 whose keys it replaces, adds the new rows and rewrites those buckets with
 dynamic partition overwrite; the new content is checkpointed first, so the
@@ -17,9 +20,18 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kirana.operators.materialize import materialize
-from kirana.sources.writers import path_exists, write_partitioned
+from kirana.sources.writers import append_record, latest_record, path_exists, write_partitioned
 
-BUCKETS = 64
+BUCKETS_SETTING, DEFAULT_BUCKETS = "spark.kirana.keyed.buckets", 64
+
+
+def bucket_count(spark: SparkSession, path: str) -> int:
+    """The number of buckets of the table at ``path``; settles it for a table that doesn't exist yet."""
+    properties = f"{path.rstrip('/')}/_properties"
+    if (stored := latest_record(spark, properties)) is None:
+        stored = {"buckets": int(spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))}
+        append_record(spark, properties, stored)
+    return stored["buckets"]
 
 
 def _bucket(keys: list[str], buckets: int) -> Column:
@@ -38,8 +50,7 @@ def _null_safe(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
     return cond
 
 
-def upsert(rows: DataFrame, path: str, keys: list[str], replace_keys: DataFrame | None = None,
-           buckets: int = BUCKETS) -> None:
+def upsert(rows: DataFrame, path: str, keys: list[str], replace_keys: DataFrame | None = None) -> None:
     """Replace the rows of the keys in ``replace_keys`` (default: the keys of ``rows``) by ``rows``.
 
     NULL key values match each other (a NULL carrier is a group of its own).
@@ -52,6 +63,7 @@ def upsert(rows: DataFrame, path: str, keys: list[str], replace_keys: DataFrame
     if replace_keys is not None:
         replace_keys = materialize(replace_keys)
     schema = rows.schema
+    buckets = bucket_count(spark, path)
     new = rows.select(*schema.fieldNames(), F.lit(True).alias("_live"), _bucket(keys, buckets).alias("_bucket"))
     drop = (replace_keys if replace_keys is not None else rows).select(*keys).distinct() \
         .withColumn("_bucket", _bucket(keys, buckets))

@@ -1,0 +1,19 @@
+"""Keyed tables keep the number of buckets they were created with."""
+
+from __future__ import annotations
+
+from kirana.sources.keyed import BUCKETS_SETTING, read_keyed, upsert
+
+
+def test_bucket_count_belongs_to_the_table(spark, scratch_dir):
+    path = f"{scratch_dir}/totals"
+    rows = spark.range(50).selectExpr("id", "id * 2 as v")
+    spark.conf.set(BUCKETS_SETTING, "5")
+    try:
+        upsert(rows, path, ["id"])
+    finally:
+        spark.conf.unset(BUCKETS_SETTING)
+    upsert(rows.where("id < 30").selectExpr("id", "id * 3 as v"), path, ["id"])
+    stored = {r.id: r.v for r in read_keyed(spark, path, rows.schema).collect()}
+    assert stored == {i: i * 3 if i < 30 else i * 2 for i in range(50)}
+    assert spark.read.parquet(path).select("_bucket").distinct().count() == 5

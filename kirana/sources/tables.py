@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark.errors import PySparkAttributeError, PySparkNotImplementedError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -146,7 +147,7 @@ def spread_narrow_scan(df: DataFrame) -> DataFrame:
     try:
         parallelism = df.sparkSession.sparkContext.defaultParallelism
         narrow = df.rdd.getNumPartitions() < parallelism
-    except Exception:
+    except (PySparkAttributeError, PySparkNotImplementedError):
         # Sessions without RDD access (Spark Connect) keep the scan's own partitioning.
         return df
     return df.repartition(parallelism) if narrow else df

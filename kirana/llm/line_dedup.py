@@ -10,6 +10,9 @@ common prefix has at least that length, and neighbouring intervals join to the
 maximal repeated runs. Which copy is first is settled by an aggregate, so a
 line that a third of all documents share is never gathered anywhere.
 
+A line of more than a few words is a run by itself: its later copies go whatever
+surrounds them. Only short stock phrases need a repeated neighbour.
+
 Everything is a DataFrame operation.
 """
 
@@ -20,13 +23,19 @@ from pyspark.sql import functions as F
 
 from kirana.llm.common import bind, read_table, staged
 
-#: A shorter run of equal lines is left alone: single stock phrases are common in clean prose.
+#: Least run of short lines: single stock phrases are common in clean prose.
 MIN_LINES = 2
+#: A line with so many words, or so many characters where words aren't spaced, is no stock phrase.
+LONG_WORDS, LONG_CHARS = 5, 40
 
 #: Line feeds that end a line: those before a line with a word. Blank lines belong to the line above.
 _LINE_END = r"\n(?=[^\n]*[^ \t-\r])"
 
 
+def _is_long(line: Column) -> Column:
+    return (F.length(line) >= LONG_CHARS) | line.rlike(rf"^[ \t-\r]*+(?:[^ \t-\r]++[ \t-\r]++){{{LONG_WORDS - 1}}}[^ \t-\r]")
+
+
 def _ranked(suffixes: DataFrame) -> DataFrame:
     """Keep the suffixes whose ``rank`` occurs twice or more, with the first place it occurs."""
     groups = (suffixes.groupBy("rank").agg(F.count("*").alias("n"), F.min("place").alias("first_place"))
@@ -34,19 +43,23 @@ def _ranked(suffixes: DataFrame) -> DataFrame:
     return suffixes.drop("first_place").join(groups, "rank")
 
 
-def repeated_runs(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
+def repeated_runs(docs: DataFrame, min_lines: int | None = None) -> DataFrame:
     """``(doc_id, lines)``: the indexes of a document's lines that are in a later copy of a run.
 
-    A run is at least ``min_lines`` consecutive lines. Blank lines belong to the
-    line above them, and white space at a line's end does not count. The first
-    copy is the one in the smallest doc_id, there the earliest. Rows without a
-    doc_id are left out.
+    A run is one long line or at least ``MIN_LINES`` consecutive lines of any
+    length; with ``min_lines``, it is at least that many lines, long or not. Blank
+    lines belong to the line above them, and white space at a line's end does not
+    count. The first copy is the one in the smallest doc_id, there the earliest.
+    Rows without a doc_id are left out.
     """
+    long_alone, min_lines = min_lines is None, min_lines or MIN_LINES
+    line = F.regexp_replace("body", r"[ \t-\r]+$", "")
     lines = (docs.where("doc_id is not null").select("doc_id", F.posexplode(F.split("text", _LINE_END)).alias("i", "body"))
              .where(F.col("body").rlike(r"[^ \t-\r]"))
-             .select("doc_id", "i", F.xxhash64(F.regexp_replace("body", r"[ \t-\r]+$", "")).alias("rank"),
-                     F.struct("doc_id", "i").alias("place")))
+             .select("doc_id", "i", F.xxhash64(line).alias("rank"), F.struct("doc_id", "i").alias("place"),
+                     (_is_long(line) if long_alone else F.lit(False)).alias("alone")))
     found = staged(_ranked(lines), "repeated-lines")
+    alone = found.where("alone and first_place < place").select("doc_id", "i")
     depth = 1
     while depth < min_lines:
         step = min(depth, min_lines - depth)
@@ -57,7 +70,7 @@ def repeated_runs(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
         depth += step
     starts = found.where("first_place < place").select("doc_id", "i")
     covered = starts.select("doc_id", F.explode(F.sequence("i", F.col("i") + min_lines - 1)).alias("i"))
-    return covered.groupBy("doc_id").agg(F.collect_set("i").alias("lines"))
+    return covered.union(alone).groupBy("doc_id").agg(F.collect_set("i").alias("lines"))
 
 
 def _without(text: Column, lines: Column) -> Column:
@@ -68,8 +81,8 @@ def _without(text: Column, lines: Column) -> Column:
     return bind(F.split(text, _LINE_END), kept)
 
 
-def drop_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
-    """``docs`` with later copies of repeated runs cut from ``text``, plus ``n_removed_lines``.
+def drop_repeated_lines(docs: DataFrame, min_lines: int | None = None) -> DataFrame:
+    """``docs`` with later copies of repeated runs (see ``repeated_runs``) cut from ``text``, plus ``n_removed_lines``.
 
     All rows and columns stay; a text that consists of copies becomes empty.
     NULL and empty texts are unchanged, as are rows without a doc_id. Of

@@ -82,6 +82,14 @@ def test_later_copies_of_line_runs_go(spark):
         assert got.columns == ["doc_id", "text", "simhash", "first", "n_removed_lines"]
 
 
+def test_a_long_line_goes_without_repeated_neighbours(spark):
+    # Made-up lines; the last has no spaces between its words.
+    long, short, unspaced = "five words make a line", "All rights reserved.", "字" * 40
+    rows = [f"a\n{long}\nb\n{short}", f"c\n{long} \n\nd\n{short}\ne", long, short, unspaced, f"f\n{unspaced}", f"{short}\n{long}", f"{short}\n{long}"]
+    got = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(frame(spark, rows)).collect()}
+    assert got == dict(enumerate([rows[0], f"c\nd\n{short}\ne", "", short, unspaced, "f", short, ""]))
+
+
 def test_passages_of_earlier_documents_go(spark):
     rows = texts()
     seen, expected = set(), {}

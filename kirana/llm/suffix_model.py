@@ -14,8 +14,11 @@ absolute discounting. Like the baseline, the model takes all words that training
 never saw for one token, "unseen"; its probability is what the tree leaves for
 spellings that no known word has.
 
-All counts come from all training documents. The most frequent words' counts go
-to every task; the others, of which there is no bound, are joined.
+That is a word's own probability. In a text, each word is predicted from the longest
+kept context of words before it, which backs off to the word's own (``word_contexts``).
+
+All counts come from all training documents. The most frequent words' counts and
+runs' weights go to every task; the others, of which there is no bound, are joined.
 """
 
 from __future__ import annotations
@@ -31,7 +34,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kirana.llm.common import read_table, staged, utf8
+from kirana.llm import word_contexts
+from kirana.llm.common import WordHasher, read_table, staged, utf8
 
 DEPTH, LEAST_SHARE = 5, 1e-4
 #: Evidence (in nats over all occurrences) that a context differs from its suffix.
@@ -166,16 +170,36 @@ def grow(contexts: DataFrame) -> Tree:
     return Tree(follow, np.log10(np.stack([smooth[c] for c in kept])).astype(np.float32), state.get(32, 0))
 
 
-def known_share(words: DataFrame, tree: Tree) -> float:
-    """The tree's probability of all words in ``words(word)`` together."""
+def spell_words(words: DataFrame, tree: Tree) -> DataFrame:
+    """``(key, n, share)`` of all ``words(word, n)``: the word's key in runs, and the tree's probability of it."""
     sent = words.sparkSession.sparkContext.broadcast(tree)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = WordHasher(fold_case=True)
         for batch in batches:
-            share = (10.0 ** sent.value.score(batch.column(0).to_pylist())).sum()
-            yield pa.RecordBatch.from_arrays([pa.array([share], pa.float64())], ["share"])
-
-    return words.select("word").mapInArrow(run, "share double").agg(F.sum("share")).first()[0] or 0.0
+            spellings = batch.column(0).to_pylist()
+            yield pa.RecordBatch.from_arrays([pa.array(word_contexts.word_keys(hasher, spellings).view(np.int64)), batch.column(1),
+                                              pa.array(10.0 ** sent.value.score(spellings), pa.float64())], ["key", "n", "share"])
+
+    return words.select("word", "n").mapInArrow(run, "key long, n long, share double")
+
+
+def weigh_runs(hasher: WordHasher, texts: list[bytes], bits: np.ndarray, keys: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+    """Each text's sum of the given runs' weights, and the keys of its other runs that may have one."""
+    total, others, owners = np.zeros(len(texts)), [], []
+    for depth, (context, suffix, text) in enumerate(word_contexts.runs(hasher, texts), 1):
+        # A single word weighs as a context of the next; a longer run also as what follows one.
+        for found, owner in [(context, text)] * (depth == 1) + [(word_contexts.joined(context, suffix), text)]:
+            maybe = word_contexts.may_have(bits, found)
+            found, owner = found[maybe], owner[maybe]
+            at = np.minimum(np.searchsorted(keys, found), max(len(keys) - 1, 0))
+            given = keys[at] == found if len(keys) else np.zeros(len(found), bool)
+            total += np.bincount(owner[given], weights[at[given]], len(texts))
+            others.append(found[~given])
+            owners.append(owner[~given])
+    owner = np.concatenate(owners)
+    offsets = np.append(0, np.cumsum(np.bincount(owner, minlength=len(texts))))
+    return total, pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate(others)[np.argsort(owner, kind="stable")].view(np.int64)))
 
 
 def score_texts(docs: DataFrame, train: Column) -> DataFrame:
@@ -190,22 +214,32 @@ def score_texts(docs: DataFrame, train: Column) -> DataFrame:
     n_tokens, n_words = (int(x or 0) for x in words.agg(F.sum("n"), F.count("*")).first())
     frequent = {bytes(r.word): r.n for r in words.where(F.col("n") >= FREQUENT_SHARE * n_tokens).collect()}
     given_up = DISCOUNT * n_words / n_tokens if n_words else 1.0
-    unseen = float(np.log10(given_up * max(1 - known_share(words, tree), 1e-12)))
-    sent = docs.sparkSession.sparkContext.broadcast((tree, frequent, len(frequent) == n_words))
+    own = staged(spell_words(words, tree), "word-shares")
+    unseen = float(np.log10(given_up * max(1 - (own.agg(F.sum("share")).first()[0] or 0.0), 1e-12)))
+    own = own.select("key", "n", F.log((F.col("n") - DISCOUNT) / max(n_tokens, 1) + given_up * F.col("share")).alias("p"))
+    weights = staged(word_contexts.run_weights(docs.where(train), own), "run-weights")
+    common = weights.where(F.col("n") >= FREQUENT_SHARE * n_tokens).select("key", "weight").toArrow()
+    common_keys = common["key"].to_numpy().view(np.uint64)
+    order = np.argsort(common_keys)
+    run_table = word_contexts.key_filter(weights), common_keys[order], common["weight"].to_numpy()[order]
+    sent = docs.sparkSession.sparkContext.broadcast((tree, frequent, len(frequent) == n_words, run_table))
     schema = T.StructType([T.StructField("row", T.LongType()), docs.schema["doc_id"], *(
         T.StructField(c, t) for c, t in (("n_tokens", T.LongType()), ("n_known", T.LongType()), ("logs", T.DoubleType()),
                                          ("score", T.DoubleType()), ("rare", T.ArrayType(T.BinaryType())),
-                                         ("spelled", T.ArrayType(T.DoubleType()))))])
+                                         ("spelled", T.ArrayType(T.DoubleType())), ("runs", T.ArrayType(T.LongType()))))])
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree, frequent, complete = sent.value
+        tree, frequent, complete, run_table = sent.value
+        hasher = WordHasher(fold_case=True)
         slots: dict[bytes, int] = {}
         scores, logs, known = np.zeros(0), np.zeros(0), np.zeros(0, np.int8)
         row = TaskContext.get().partitionId() << 40
         for batch in batches:
             for k in range(0, batch.num_rows, 500):
                 part = batch.slice(k, 500)
-                texts = [t.lower().split() + [END] for t in utf8(part.column(1))]
+                raw = utf8(part.column(1))
+                texts = [t.lower().split() + [END] for t in raw]
+                in_runs, rare_runs = weigh_runs(hasher, raw, *run_table)
                 new = set().union(*texts)
                 if len(slots) + len(new) > REMEMBERED:
                     slots, scores, logs, known = {}, scores[:0], logs[:0], known[:0]
@@ -219,17 +253,17 @@ def score_texts(docs: DataFrame, train: Column) -> DataFrame:
                 logs = np.concatenate([logs, np.log10(counts + 1)])
                 known = np.concatenate([known, np.where(counts > 0, 1, 0 if complete else -1).astype(np.int8)])
                 columns = [[], [], [], [], [], []]
-                for text in texts:
+                for text, in_text in zip(texts, in_runs.tolist()):
                     at = np.fromiter(map(slots.__getitem__, text), np.int64, len(text))
                     state = known[at]
                     rare = np.flatnonzero(state < 0)
-                    for c, x in zip(columns, (len(text), int((state == 1).sum()), logs[at].sum(), scores[at[state >= 0]].sum(),
+                    for c, x in zip(columns, (len(text), int((state == 1).sum()), logs[at].sum(), scores[at[state >= 0]].sum() + in_text,
                                               [text[i] for i in rare.tolist()], scores[at[rare]])):
                         c.append(x)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(range(row, row + len(texts)), pa.int64()), part.column(0),
                      *(pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.binary()),
-                                                                 pa.list_(pa.float64()))))],
+                                                                 pa.list_(pa.float64())))), rare_runs],
                     schema.names)
                 row += len(texts)
 
@@ -240,12 +274,14 @@ def score_texts(docs: DataFrame, train: Column) -> DataFrame:
             .agg(F.count("n").alias("more"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 1)).alias("more_logs"),
                  F.sum(F.coalesce(F.log10((F.col("n") - DISCOUNT) / max(n_tokens, 1) + F.col("spelled")), F.lit(unseen)))
                  .alias("more_score")))
+    rare_runs = (scored.select("row", F.explode("runs").alias("key")).join(weights.select("key", "weight"), "key")
+                 .groupBy("row").agg(F.sum("weight").alias("run_score")))
     zero = lambda c: F.coalesce(F.col(c), F.lit(0))
-    return (scored.drop("rare", "spelled").join(rare, "row", "left")
+    return (scored.drop("rare", "spelled", "runs").join(rare, "row", "left").join(rare_runs, "row", "left")
             .select("doc_id", (~train).alias("held_out"), "n_tokens", (F.col("n_known") + zero("more")).alias("n_known"),
                     F.lit(n_tokens).cast("long").alias("train_tokens"),
                     (F.col("logs") + zero("more_logs") - F.col("n_tokens") * F.log10(F.lit(float(n_tokens + n_words + 1)))).alias("base_score"),
-                    (F.col("score") + zero("more_score")).alias("score")))
+                    (F.col("score") + zero("more_score") + zero("run_score")).alias("score")))
 
 
 def lm_scores(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ itself. So a fuller table costs time but changes no result.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -86,10 +87,11 @@ class PhraseScanner:
 
 def _scanned(docs: DataFrame, reached: np.ndarray, scan: int, shards: int, most_words: int) -> DataFrame:
     """Phrase counts of one shard, still split by task."""
-    sent = docs.sparkSession.sparkContext.broadcast(reached)
+    # Most slots are empty, so little is sent.
+    sent = docs.sparkSession.sparkContext.broadcast(zlib.compress(reached, 1))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scanner = PhraseScanner(sent.value, scan, shards, most_words)
+        scanner = PhraseScanner(np.frombuffer(zlib.decompress(sent.value), np.uint8), scan, shards, most_words)
         for batch in batches:
             for lang in pc.unique(batch.column(0)).to_pylist():
                 texts = utf8(batch.column(1).filter(pc.equal(batch.column(0), lang)))

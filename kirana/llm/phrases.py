@@ -19,6 +19,7 @@ import zlib
 from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -33,7 +34,15 @@ NEVER = np.uint8(255)
 #: Bits per row of the packed table that tasks return.
 BLOCK = 1 << 16
 BREAKS = b".,;:!?\n\v\f\r"
-COUNTS = "lang string, words int, since int, phrase string, n long"
+COUNTS = "lang string, since int, phrase string, n long"
+
+
+def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The index of each different value's first occurrence, and every value's number among them."""
+    codes, found = pd.factorize(values)
+    first = np.zeros(len(found), np.int64)
+    first[codes[::-1]] = np.arange(len(codes))[::-1]
+    return first, codes
 
 
 class PhraseScanner:
@@ -54,17 +63,17 @@ class PhraseScanner:
         runs = self.hasher.runs(hashes, length)
         return mixed(runs ^ (salt[0] if len(salt) else np.uint64(0))) >> np.uint64(64 - SLOT_BITS)
 
-    def counts(self, texts: list[bytes], lang: str) -> Iterator[tuple[int, np.ndarray, pa.Array, np.ndarray]]:
-        """``(words, since, phrases, counts)`` for each length; ``since`` is the scan that first counted the phrase."""
+    def counts(self, texts: list[bytes], lang: str) -> Iterator[tuple[np.ndarray, pa.Array, np.ndarray]]:
+        """``(since, phrases, counts)`` for each length; ``since`` is the scan that first counted the phrase."""
         starts, ends, _, joined = self.hasher.spans(texts)
         hashes, _ = self.hasher(texts)
         if not len(hashes):
             return
-        _, first, word = np.unique(hashes, return_index=True, return_inverse=True)
+        first, word = distinct(hashes)
         joined = joined.lower()
         vocabulary = pa.array([joined[a:b] for a, b in zip(starts[first].tolist(), ends[first].tolist())], pa.binary()).cast("string")
         if self.scan < self.shards:
-            yield 1, np.zeros(len(first), np.int32), vocabulary, np.bincount(word)
+            yield np.zeros(len(first), np.int32), vocabulary, np.bincount(word)
         broken = np.cumsum(self.is_break[np.frombuffer(joined, np.uint8)])
         tied = broken[ends[:-1] - 1] == broken[starts[1:]]
         whole = np.ones(len(word), bool)
@@ -76,13 +85,15 @@ class PhraseScanner:
             at = np.flatnonzero(whole & (latest != NEVER) & (latest + np.int32(self.shards) >= self.scan))
             if not len(at):
                 continue
-            key = word[at].astype(np.int64)
+            key = word[at]
             for k in range(1, length):
-                key = np.unique(key, return_inverse=True)[1] * np.int64(len(first)) + word[at + k]
-            _, one, n = np.unique(key, return_index=True, return_counts=True)
-            at = at[one]
+                if len(first) ** (k + 1) >= 1 << 63:
+                    key = distinct(key)[1]
+                key = key * len(first) + word[at + k]
+            one, codes = distinct(key)
+            at, n = at[one], np.bincount(codes)
             phrases = pc.binary_join_element_wise(*[vocabulary.take(pa.array(word[at + k])) for k in range(length)], " ")
-            yield length, latest[at].astype(np.int32) + 1, phrases, n
+            yield latest[at].astype(np.int32) + 1, phrases, n
 
 
 def _scanned(docs: DataFrame, reached: np.ndarray, scan: int, shards: int, most_words: int) -> DataFrame:
@@ -96,10 +107,9 @@ def _scanned(docs: DataFrame, reached: np.ndarray, scan: int, shards: int, most_
             for lang in pc.unique(batch.column(0)).to_pylist():
                 texts = utf8(batch.column(1).filter(pc.equal(batch.column(0), lang)))
                 for _, part in slices(texts, 1 << 22):
-                    for length, since, phrases, n in scanner.counts(part, lang):
-                        yield pa.RecordBatch.from_arrays(
-                            [pa.repeat(lang, len(n)), pa.repeat(pa.scalar(length, pa.int32()), len(n)), pa.array(since),
-                             phrases, pa.array(n, pa.int64())], ["lang", "words", "since", "phrase", "n"])
+                    for since, phrases, n in scanner.counts(part, lang):
+                        yield pa.RecordBatch.from_arrays([pa.repeat(lang, len(n)), pa.array(since), phrases, pa.array(n, pa.int64())],
+                                                         ["lang", "since", "phrase", "n"])
 
     shard = docs.where(F.pmod(F.xxhash64("lang", "text"), F.lit(shards)) == scan % shards)
     return shard.select("lang", "text").mapInArrow(run, COUNTS)
@@ -145,12 +155,14 @@ def frequent_phrases(docs: DataFrame, least_count: int = LEAST_COUNT, most_words
         rows = _scanned(docs, reached, scan, shards, most_words)
         if pending is not None:
             rows = rows.unionByName(pending)
-        counted = staged(rows.groupBy("lang", "words", "since", "phrase").agg(F.sum("n").alias("n")), f"phrases-{scan}")
-        frequent = counted.where(F.col("n") >= least_count)
-        full_cycle = F.col("since") == scan - shards + 1
+        full_cycle, is_frequent, one_word = F.col("since") == scan - shards + 1, F.col("n") >= least_count, ~F.contains("phrase", F.lit(" "))
+        counted = rows.groupBy("lang", "since", "phrase").agg(F.sum("n").alias("n"))
+        # Rare words stay for their language's total; longer phrases that turned out rare go.
+        counted = staged(counted.where(~full_cycle | is_frequent | one_word), f"phrases-{scan}")
+        frequent = counted.where(is_frequent).withColumn("words", F.size(F.split("phrase", " ")))
         complete.append(frequent.where(full_cycle))
         if scan == shards - 1:
-            totals = counted.where("words = 1").groupBy("lang").agg(F.sum("n").alias("n"))
+            totals = counted.where(one_word).groupBy("lang").agg(F.sum("n").alias("n"))
         pending = counted.where(~full_cycle)
         fresh = _slots_of(frequent.where(F.col("words") < most_words)) & (reached == NEVER)
         reached[fresh] = scan
@@ -161,7 +173,7 @@ def frequent_phrases(docs: DataFrame, least_count: int = LEAST_COUNT, most_words
     found = complete[0]
     for more in complete[1:]:
         found = found.unionByName(more)
-    return staged(found.drop("since"), "frequent-phrases"), totals
+    return staged(found.select("lang", "words", "phrase", "n"), "frequent-phrases"), totals
 
 
 def rank_collocations(phrases: DataFrame, totals: DataFrame, top: int = TOP) -> DataFrame:

@@ -3,7 +3,7 @@
 ``percentile`` keeps every distinct value of a group in one aggregation
 buffer; for one global group that is one task holding the whole column. Here
 the column is first reduced to distinct values with counts, the counts get a
-distributed running total (bucketed prefix sum), and each requested rank is
+distributed running total, and each requested rank is
 found by a range match against a handful of target ranks. Quantiles use
 linear interpolation between order statistics at position ``p·(n − 1)``.
 """
@@ -23,7 +23,7 @@ def exact_quantiles(df: DataFrame, col: str, probs: list[float],
     """``quantiles`` of ``col`` per ``by`` group (one row when ``by`` is empty); NULLs ignored.
 
     NULL group keys form a group of their own. A group that holds a third of
-    all rows is still spread over many tasks: work is per (group, bucket).
+    all rows is still spread over many tasks: work is per range of values.
     """
     by = by or []
     values = materialize(df.where(F.col(col).isNotNull())

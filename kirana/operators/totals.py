@@ -5,10 +5,9 @@ from a grouped aggregate (one row per group) joined back on the group keys,
 not from an unbounded window, so no single task has to hold a whole group.
 
 ``running_total`` is a distributed prefix sum in a global order. A window
-with no partition would run in one task; instead rows are cut into ordered
-buckets by approximate quantiles of the leading sort value, each bucket is
-summed, the (few) bucket totals give every bucket its offset, and the running
-sum inside each bucket is a window partitioned by bucket.
+with no partition would run in one task; instead rows are partitioned by range
+of that order, each partition is summed, and the (few) sums of earlier
+partitions are added to a running sum inside each one.
 """
 
 from __future__ import annotations
@@ -33,48 +32,27 @@ def with_group_share(df: DataFrame, value: str, by: list[str], out: str = "share
 
 
 def running_total(df: DataFrame, value: str, lead_col: str, ascending: bool,
-                  tie_cols: list[Column], out: str = "running", buckets: int | None = None,
+                  tie_cols: list[Column], out: str = "running", partitions: int | None = None,
                   by: list[str] | None = None) -> DataFrame:
     """Add ``out``: the sum of ``value`` over all rows up to and including this one.
 
     Rows are ordered by ``lead_col`` (ascending or descending), then by
-    ``tie_cols``, separately within each ``by`` group. Rows with equal
-    ``lead_col`` always share a bucket, so the order inside a bucket is the
-    group's order.
-
-    The bucket count follows the session's shuffle partitions (twice as many, at
-    least 64), in every group, so each bucket's sort stays task-sized as the
-    cluster grows; a group of few distinct values has few bounds. The bounds are
-    approximate, so they are stored: every reader sees the same buckets. ``df`` is
-    read more than once and should be a stored or small table.
+    ``tie_cols``, separately within each ``by`` group. Ranges are cut by rows, not
+    by groups: a group with most of the rows spreads over many partitions, and
+    small groups share one. Which partition a row is in is stored with it, so every
+    reader sees the same ranges. ``df`` is read twice, once to find the ranges, and
+    should be a stored or small table.
     """
     by = by or []
-    if buckets is None:
-        partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        buckets = max(64, 2 * partitions)
-    probs = [i / buckets for i in range(1, buckets)]
-    lead = F.col(lead_col).cast("double")
-    bounds = materialize(df.groupBy(*by).agg(
-        F.array_distinct(F.percentile_approx(lead, probs, 10000)).alias("_bounds")))
-    if ascending:
-        bucket = F.size(F.filter(F.col("_bounds"), lambda b: b < lead))
-        order = [F.col(lead_col).asc()] + tie_cols
-    else:
-        bucket = F.size(F.filter(F.col("_bounds"), lambda b: b > lead))
-        order = [F.col(lead_col).desc()] + tie_cols
-    # One row of bounds per group: broadcast only when there are no groups.
-    tagged = (join_on_keys(df, bounds, by, "left") if by else attach_row(df, bounds)) \
-        .withColumn("_bucket", bucket).drop("_bounds")
-    sums = tagged.groupBy(*by, "_bucket").agg(F.sum(value).alias("_bucket_sum"))
-    # At most ``buckets`` rows per group: the windows over bucket sums are small.
-    offsets = sums.select(
-        *by, "_bucket",
-        F.coalesce(F.sum("_bucket_sum").over(
-            Window.partitionBy(*by).orderBy("_bucket")
-            .rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0).cast(sums.schema["_bucket_sum"].dataType)).alias("_offset"))
-    inner = Window.partitionBy(*by, "_bucket").orderBy(*order) \
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (join_on_keys(tagged, offsets, [*by, "_bucket"])
+    order = [F.col(lead_col).asc() if ascending else F.col(lead_col).desc(), *tie_cols]
+    counts = [partitions] if partitions else []
+    placed = materialize(df.repartitionByRange(*counts, *by, *order).withColumn("_part", F.spark_partition_id()))
+    sums = placed.groupBy(*by, "_part").agg(F.sum(value).alias("_sum"))
+    # One row for each group and partition it reaches into.
+    earlier = Window.partitionBy(*by).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sums.select(*by, "_part", F.coalesce(
+        F.sum("_sum").over(earlier), F.lit(0).cast(sums.schema["_sum"].dataType)).alias("_offset"))
+    inner = Window.partitionBy(*by, "_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (join_on_keys(placed, offsets, [*by, "_part"])
             .withColumn(out, F.col("_offset") + F.sum(value).over(inner))
-            .drop("_bucket", "_offset"))
+            .drop("_part", "_offset"))

@@ -162,5 +162,5 @@ def weekday_hour_matrix(typed_current: DataFrame) -> DataFrame:
 def order_hour_heatmap(spark: SparkSession, source_dir: str) -> DataFrame:
     from kirana.plans.ingest import current_lines, typed_lines
     from kirana.sources.tables import Tables
-    typed = current_lines(typed_lines(Tables(spark, source_dir).order_lines))
+    typed = typed_lines(current_lines(Tables(spark, source_dir).order_lines))
     return weekday_hour_matrix(typed)

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kirana.plans.ingest import FACT_COLUMNS, clean_lines, sales_lines
+from kirana.plans.ingest import clean_lines, read_fact, sales_lines
 from kirana.sources.tables import Tables
 
 FACT_PATH_SETTING = "spark.kirana.fact.path"
@@ -22,8 +22,7 @@ def written_fact(spark: SparkSession) -> DataFrame | None:
     path = spark.conf.get(FACT_PATH_SETTING, None)
     if not path:
         return None
-    from kirana.plans.incremental import FACT_SCHEMA
-    return spark.read.schema(FACT_SCHEMA).parquet(path).where("txn_id is not null").select(*FACT_COLUMNS)
+    return read_fact(spark, path)
 
 
 def clean_from_source(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -22,6 +22,8 @@ from kirana.operators.materialize import materialize
 from kirana.operators.scalars import attach_row
 from kirana.plans.common import sales_from_source
 from kirana.plans.trend import category_series
+from kirana.session import work_dir
+from kirana.sources.writers import read_current, replace_table
 
 CUTOFF = dt.date(2024, 12, 1)
 HORIZON = 12
@@ -292,14 +294,14 @@ def publish_plan(series: DataFrame, cutoff: dt.date = CUTOFF) -> tuple[DataFrame
     return bounded.join(best, ["category", "model"]), scores
 
 
-def monthly_forecast_run(spark: SparkSession, source_dir: str) -> DataFrame:
-    published, _ = publish_plan(monthly_series(spark, source_dir))
-    return published
+def monthly_forecast_run(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each category's forecast as published under ``out_dir`` (default: a new working folder)."""
+    run_monthly_forecast(spark, source_dir, out_dir := out_dir or work_dir(spark, "monthly-forecast"))
+    return read_current(spark, f"{out_dir}/forecast")
 
 
 def run_monthly_forecast(spark: SparkSession, source_dir: str, out_dir: str) -> dict[str, str]:
     """Write the published forecast and the backtest scores beside it, each as a new version."""
-    from kirana.sources.writers import replace_table
     series = monthly_series(spark, source_dir)
     published, scores = publish_plan(series)
     return {"forecast": replace_table(published, f"{out_dir}/forecast"),

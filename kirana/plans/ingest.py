@@ -21,12 +21,15 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from kirana.functions import dates, labels, money
 from kirana.operators.dedupe import latest_per_key
+from kirana.operators.filters import where_once
 from kirana.operators.joins import left_join_nullable
 from kirana.operators.scalars import attach_row
-from kirana.sources.tables import Tables
+from kirana.session import work_dir
+from kirana.sources.tables import ORDER_LINES, Tables
 from kirana.sources.writers import replace_table, write_partitioned
 
 # Data-quality rules in report order; the first four block a line from the fact.
@@ -34,12 +37,21 @@ RULES = ["bad_date", "bad_price", "bad_quantity", "bad_discount", "amount_mismat
          "unknown_product", "unknown_customer", "bad_delivery_days", "bad_rating"]
 BLOCKING_RULES = RULES[:4]
 
-FACT_COLUMNS = [
-    "txn_id", "order_id", "line_no", "order_date", "order_year", "customer_id", "product_id",
-    "category", "quantity", "unit_price", "discount_pct", "revenue", "payment_method", "state",
-    "is_member", "festival", "order_status", "cancelled", "returned", "delivery_days",
-    "customer_rating", "source_file", "ingested_at",
-]
+FACT_SCHEMA = T.StructType([
+    T.StructField("txn_id", T.StringType()), T.StructField("order_id", T.LongType()),
+    T.StructField("line_no", T.IntegerType()), T.StructField("order_date", T.DateType()),
+    T.StructField("order_year", T.IntegerType()), T.StructField("customer_id", T.LongType()),
+    T.StructField("product_id", T.LongType()), T.StructField("category", T.StringType()),
+    T.StructField("quantity", T.IntegerType()), T.StructField("unit_price", T.DecimalType(18, 2)),
+    T.StructField("discount_pct", T.DoubleType()), T.StructField("revenue", T.DecimalType(18, 2)),
+    T.StructField("payment_method", T.StringType()), T.StructField("state", T.StringType()),
+    T.StructField("is_member", T.BooleanType()), T.StructField("festival", T.StringType()),
+    T.StructField("order_status", T.StringType()), T.StructField("cancelled", T.BooleanType()),
+    T.StructField("returned", T.BooleanType()), T.StructField("delivery_days", T.IntegerType()),
+    T.StructField("customer_rating", T.DoubleType()), T.StructField("source_file", T.StringType()),
+    T.StructField("ingested_at", T.TimestampNTZType()),
+])
+FACT_COLUMNS = FACT_SCHEMA.fieldNames()
 
 
 def current_lines(order_lines: DataFrame) -> DataFrame:
@@ -86,7 +98,7 @@ def is_blocked(df: DataFrame) -> Column:
 def fact_from_typed(typed: DataFrame) -> DataFrame:
     """Project valid typed rows onto the fact's columns and types."""
     status = F.col("status_label")
-    return typed.where(~is_blocked(typed)).select(
+    return where_once(typed, ~is_blocked(typed)).select(
         "txn_id", "order_id", "line_no",
         F.col("order_date_parsed").alias("order_date"),
         F.year("order_date_parsed").cast("int").alias("order_year"),
@@ -112,11 +124,10 @@ def fact_from_typed(typed: DataFrame) -> DataFrame:
 def clean_lines(order_lines: DataFrame) -> DataFrame:
     """The sales fact from raw extracts: one row per valid current transaction.
 
-    Parsing runs before the per-transaction dedupe so that later filters on
-    parsed columns stay above the dedupe window and reuse the parsed values
-    instead of re-inlining the parser into every predicate.
+    Rows are parsed after the dedupe's shuffle: superseded loads are never parsed,
+    and the work is spread however few files an extract came in.
     """
-    return fact_from_typed(current_lines(typed_lines(order_lines)))
+    return fact_from_typed(typed_lines(current_lines(order_lines)))
 
 
 def sales_lines(clean: DataFrame) -> DataFrame:
@@ -124,19 +135,21 @@ def sales_lines(clean: DataFrame) -> DataFrame:
     return clean.where(~F.col("cancelled"))
 
 
-def with_rule_failures(typed: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
+def with_rule_failures(typed: DataFrame, products: DataFrame | None, customers: DataFrame | None) -> DataFrame:
     """Add ``failed`` (rules broken, in report order) and ``blocking`` to typed rows.
 
     Master keys are reduced to distinct ids before the join; Spark broadcasts
     them when their measured size is small and shuffles otherwise, with guest
-    rows (no customer) spread instead of piled into one task.
+    rows (no customer) spread instead of piled into one task. Without a master
+    table its rule is not checked.
     """
-    product_keys = products.select("product_id").where(F.col("product_id").isNotNull()) \
-        .distinct().withColumn("_known_product", F.lit(True))
-    customer_keys = customers.select("customer_id").where(F.col("customer_id").isNotNull()) \
-        .distinct().withColumn("_known_customer", F.lit(True))
-    df = left_join_nullable(typed.join(product_keys, "product_id", "left"), customer_keys,
-                            "customer_id", ["txn_id"])
+    df = typed.withColumns({"_known_product": F.lit(True), "_known_customer": F.lit(True)})
+    if products is not None:
+        keys = products.where("product_id is not null").select("product_id").distinct().withColumn("_known_product", F.lit(True))
+        df = df.drop("_known_product").join(keys, "product_id", "left")
+    if customers is not None:
+        keys = customers.where("customer_id is not null").select("customer_id").distinct().withColumn("_known_customer", F.lit(True))
+        df = left_join_nullable(df.drop("_known_customer"), keys, "customer_id", ["txn_id"])
     expected = (money.line_revenue(F.col("unit_price_amount"), F.col("quantity"), F.col("discount_pct"))
                 + F.col("delivery_fee").try_cast("decimal(18,2)"))
     final = F.col("final_amount").try_cast("decimal(20,2)")
@@ -158,9 +171,25 @@ def with_rule_failures(typed: DataFrame, products: DataFrame, customers: DataFra
 # ---------------------------------------------------------------- jobs
 
 
-def ingest_order_extracts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The typed, deduplicated, validated sales fact over all extracts."""
-    return clean_lines(Tables(spark, source_dir).order_lines).select(*FACT_COLUMNS)
+def ingest_order_extracts(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The typed, deduplicated, validated sales fact over all extracts, as written.
+
+    out_dir: where the fact and its quarantine are kept (default: a new working folder).
+    """
+    out_dir = out_dir or work_dir(spark, "ingest")
+    run_ingest(spark, source_dir, f"{out_dir}/fact", f"{out_dir}/quarantine")
+    return read_fact(spark, f"{out_dir}/fact")
+
+
+def read_fact(spark: SparkSession, path: str) -> DataFrame:
+    """The written sales fact at ``path``; filters on ``order_year`` skip the other years' files."""
+    return spark.read.schema(FACT_SCHEMA).parquet(path).where("txn_id is not null").select(*FACT_COLUMNS)
+
+
+def quarantined(typed: DataFrame, products: DataFrame | None, customers: DataFrame | None) -> DataFrame:
+    """The raw columns of rows that a blocking rule keeps out of the fact, with all rules they fail."""
+    checked = with_rule_failures(where_once(typed, is_blocked(typed)), products, customers)
+    return checked.select(*ORDER_LINES.fieldNames(), "failed")
 
 
 def run_ingest(spark: SparkSession, source_dir: str, fact_path: str, quarantine_path: str) -> None:
@@ -170,12 +199,9 @@ def run_ingest(spark: SparkSession, source_dir: str, fact_path: str, quarantine_
     overwrite); a failed run leaves earlier output as it was.
     """
     tables = Tables(spark, source_dir)
-    typed = current_lines(typed_lines(tables.order_lines))
+    typed = typed_lines(current_lines(tables.order_lines))
     write_partitioned(fact_from_typed(typed).select(*FACT_COLUMNS), fact_path, ["order_year"])
-    raw = tables.order_lines.columns
-    quarantine = with_rule_failures(typed, tables.products, tables.customers) \
-        .where(F.col("blocking")).select(*raw, "failed")
-    replace_table(quarantine, quarantine_path)
+    replace_table(quarantined(typed, tables.products, tables.customers), quarantine_path)
 
 
 def deduplicate_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -183,10 +209,14 @@ def deduplicate_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     return current_lines(Tables(spark, source_dir).order_lines)
 
 
-def validate_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rules failed by each current row; ``blocking`` rows are the quarantined ones."""
+def validate_order_lines(spark: SparkSession, source_dir: str, quarantine_path: str | None = None) -> DataFrame:
+    """Rules failed by each current row; ``blocking`` rows are also written to a quarantine table.
+
+    quarantine_path: that table (default: in a new working folder).
+    """
     tables = Tables(spark, source_dir)
-    typed = current_lines(typed_lines(tables.order_lines))
+    typed = typed_lines(current_lines(tables.order_lines))
+    replace_table(quarantined(typed, tables.products, tables.customers), quarantine_path or work_dir(spark, "quarantine"))
     return with_rule_failures(typed, tables.products, tables.customers) \
         .select("txn_id", "failed", "blocking")
 
@@ -198,7 +228,7 @@ def rule_failure_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     produced by exploding that small result, so zero counts appear too.
     """
     tables = Tables(spark, source_dir)
-    typed = current_lines(typed_lines(tables.order_lines))
+    typed = typed_lines(current_lines(tables.order_lines))
     checked = with_rule_failures(typed, tables.products, tables.customers)
     per_file = checked.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("lines"),

@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from kirana.plans.dimensions import enrich_fact
 from kirana.plans.incremental import FactStore, merge_batch
 from kirana.plans.ingest import sales_lines
-from kirana.plans.sales import KPI_CATEGORIES, KPI_END, KPI_START, kpi_compare, summarize_sales
+from kirana.plans.sales import KPI_CATEGORIES, KPI_END, KPI_START, kpi_lines, kpi_measures, summarize_sales
 from kirana.plans.trend import category_series, yearly_growth
 from kirana.session import work_dir
 from kirana.sources.tables import Tables
@@ -39,7 +39,7 @@ def _outputs(spark: SparkSession, fact: DataFrame, tables: Tables) -> dict[str,
         "sales_summary": summarize_sales(sales, ["category", "order_year"]),
         "yearly_category_growth": yearly_growth(sales),
         "resample_monthly_category": category_series(sales, "month"),
-        "kpi_panel": kpi_compare(sales, KPI_START, KPI_END, KPI_CATEGORIES),
+        "kpi_panel": kpi_measures(kpi_lines(sales, KPI_START, KPI_END, KPI_CATEGORIES)),
     }
 
 

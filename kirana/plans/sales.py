@@ -96,7 +96,7 @@ def pareto_abc(sales: DataFrame, entity: str = "product_id",
     Entities are ordered by descending revenue, ties to the smaller key. The
     class depends on the cumulative share *before* the entity: A below the
     first cut, B below the second, C otherwise. The running total is the
-    bucketed, distributed prefix sum of ``running_total``.
+    distributed prefix sum of ``running_total``.
     """
     per_entity = materialize(sales.groupBy(entity).agg(F.sum("revenue").alias("revenue")))
     total = per_entity.agg(F.sum("revenue").alias("_total"))
@@ -182,26 +182,26 @@ def membership_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
     return membership_summary(sales_from_source(spark, source_dir))
 
 
-def kpi_compare(sales: DataFrame, start: dt.date, end: dt.date,
-                categories: list[str] | None = None) -> DataFrame:
-    """Headline measures for ``[start, end]`` and the same dates a year earlier.
-
-    Lines are tagged with their period and aggregated per period; a pivot on
-    the two period names turns that into one row with both, so both periods
-    appear (with zero counts) even when one has no sales.
-    """
-    periods = ["current", "prior"]
-    prior_start = F.add_months(F.lit(start), -12)
-    prior_end = F.add_months(F.lit(end), -12)
-    rows = sales
+def kpi_lines(sales: DataFrame, start: dt.date, end: dt.date, categories: list[str] | None = None) -> DataFrame:
+    """The lines of ``[start, end]`` and of the same dates a year earlier, tagged ``current`` and ``prior``."""
     if categories is not None:
-        rows = rows.where(F.col("category").isin(*categories))
+        sales = sales.where(F.col("category").isin(*categories))
     in_current = F.col("order_date").between(F.lit(start), F.lit(end))
-    in_prior = F.col("order_date").between(prior_start, prior_end)
-    rows = rows.where(in_current | in_prior).select(
+    in_prior = F.col("order_date").between(F.add_months(F.lit(start), -12), F.add_months(F.lit(end), -12))
+    return sales.where(in_current | in_prior).select(
         F.when(in_current, "current").otherwise("prior").alias("_period"),
         "revenue", "quantity", "order_id", "customer_id", "returned")
-    per = rows.groupBy().pivot("_period", periods).agg(
+
+
+def kpi_measures(lines: DataFrame) -> DataFrame:
+    """Headline measures of both periods of ``kpi_lines``.
+
+    Lines are aggregated per period; a pivot on the two period names turns that
+    into one row with both, so both periods appear (with zero counts) even when
+    one has no sales.
+    """
+    periods = ["current", "prior"]
+    per = lines.groupBy().pivot("_period", periods).agg(
         F.sum("revenue").alias("rev"),
         F.sum("quantity").alias("units"),
         F.count_distinct("order_id").alias("orders"),
@@ -230,7 +230,7 @@ KPI_CATEGORIES = ["Electronics", "Fashion"]
 
 
 def kpi_panel(spark: SparkSession, source_dir: str) -> DataFrame:
-    return kpi_compare(sales_from_source(spark, source_dir), KPI_START, KPI_END, KPI_CATEGORIES)
+    return kpi_measures(kpi_lines(sales_from_source(spark, source_dir), KPI_START, KPI_END, KPI_CATEGORIES))
 
 
 def delivery_by_tier(sales: DataFrame, customers: DataFrame) -> DataFrame:

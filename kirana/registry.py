@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from kirana.streaming import orders as order_streams
 from kirana.streaming import shipments as shipment_streams
-from kirana.plans import (charts, customers, demand, dimensions, forecast, incremental, ingest, models, recommend,
-                          refresh, refunds, repurchase, restatements, sales, shipments, trend)
+from kirana.plans import (activity, baskets, breaks, catalogue, charts, customers, demand, dimensions, forecast, incremental, ingest,
+                          intervals, models, recommend, reconcile, refresh, refunds, repurchase, restatements, sales, shipments, trend)
 
 JOBS = {
     "ingest_order_extracts": ingest.ingest_order_extracts,
@@ -99,5 +99,12 @@ JOBS = {
     "tree_forecast": models.tree_forecast,
     "forecast_feature_importance": models.forecast_feature_importance,
     "customer_clusters": models.customer_clusters,
+    "reconciled_forecast": reconcile.reconciled_forecast,
+    "trend_breaks": breaks.trend_breaks,
+    "product_basket_rules": baskets.product_basket_rules,
+    "rolling_active_customers": activity.rolling_active_customers,
+    "time_to_next_order": activity.time_to_next_order,
+    "kpi_change_intervals": intervals.kpi_change_intervals,
+    "duplicate_catalogue_entries": catalogue.duplicate_catalogue_entries,
     "nightly_sales_refresh": refresh.nightly_sales_refresh,
 }

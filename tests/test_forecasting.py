@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from kirana.plans import forecast, models
@@ -102,9 +103,27 @@ def test_global_linear_model_beats_naive_and_reloads(spark, known_series, scratc
     assert err < naive
     path = f"{scratch_dir}/model"
     model.write().overwrite().save(path)
-    from pyspark.ml import PipelineModel
-    again = PipelineModel.load(path).transform(origin).select("prediction").collect()
-    assert [r[0] for r in again] == pytest.approx([r[0] for r in model.transform(origin).select("prediction").collect()])
+    predicted = lambda fitted: {(r.category, r.h): r.prediction for r in fitted.transform(origin).collect()}
+    assert predicted(PipelineModel.load(path)) == pytest.approx(predicted(model))
+
+
+def test_trees_beat_naive(known_series):
+    feats = models.scaled_features(known_series, forecast.CUTOFF).persist()
+    fitted = models.fit_trees(models.training_set(feats, forecast.CUTOFF), "gbt")
+    rows = fitted.transform(models.origin_rows(feats, forecast.CUTOFF)).collect()
+    error = sum(abs(r.y0 + r.prediction * r.scale - _truth(r.category, r.target)) for r in rows)
+    assert error < 0.7 * sum(abs(r.y0 - _truth(r.category, r.target)) for r in rows)
+
+
+def test_importance_ranks_the_planted_signal_first(spark):
+    """The label follows one feature; the others are noise."""
+    rows = spark.range(600).select(
+        F.lit("c").alias("category"), F.date_add(F.lit("2015-01-01").cast("date"), F.col("id").cast("int")).alias("origin"),
+        F.lit(1).alias("h"), F.lit(1.0).alias("h_d"), F.lit(1.0).alias("month_d"),
+        *[F.rand(i).alias(c) for i, c in enumerate(models.SCALED)]).withColumn("label_s", 3 * F.col("mean3_s") + 1)
+    rows = models.materialize(rows)
+    ranked = models.permutation_importance(models.fit_global_linear(rows, reg=0.001), rows, models.SCALED).orderBy("rank").collect()
+    assert ranked[0].feature == "mean3_s" and ranked[0].importance > 20 * abs(ranked[1].importance)
 
 
 def test_saved_model_forecasts_without_training(spark, scratch_dir, monkeypatch):

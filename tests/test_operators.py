@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+from collections import Counter
 from decimal import Decimal
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from kirana.operators.quantiles import exact_quantiles
@@ -18,18 +20,19 @@ from kirana.plans.customers import product_bridge
 from kirana.plans.sales import pareto_abc
 
 
-def test_running_total_matches_sorted_cumsum(spark):
+@pytest.mark.parametrize("ascending", [True, False])
+def test_running_total_matches_sorted_cumsum(spark, ascending):
+    """Ties in the leading value, small groups, a NULL group, and one group with most of the rows."""
     rnd = random.Random(3)
-    # values with many ties, so equal values must share a bucket
-    rows = [(i, float(rnd.choice([1, 2, 2, 3, 5, 8, 8, 8, 13]) * rnd.randint(1, 4))) for i in range(500)]
-    df = spark.createDataFrame(rows, "k long, v double")
-    got = running_total(df, "v", "v", ascending=False, tie_cols=[F.col("k").asc()], out="cum", buckets=7)
-    got = {r["k"]: r["cum"] for r in got.collect()}
-    ordered = sorted(rows, key=lambda r: (-r[1], r[0]))
-    total = 0.0
-    for k, v in ordered:
-        total += v
-        assert abs(got[k] - total) < 1e-9
+    rows = [(i, rnd.choice(["hot"] * 8 + ["a", None]), rnd.choice([1, 2, 2, 3, 5, 8, 8, 8, 13]) * rnd.randint(1, 4)) for i in range(600)]
+    df = spark.createDataFrame(rows, "k long, g string, v long")
+    got = running_total(df, "v", "v", ascending, tie_cols=[F.col("k").asc()], out="cum", partitions=7, by=["g"]).collect()
+    totals = Counter()
+    want = {}
+    for k, g, v in sorted(rows, key=lambda r: (r[2] if ascending else -r[2], r[0])):
+        totals[g] += v
+        want[k] = totals[g]
+    assert {r.k: r.cum for r in got} == want
 
 
 def test_exact_quantiles_match_linear_interpolation(spark):

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from kirana.plans import ingest, models, refunds, sales
+from kirana.plans import forecast, incremental, ingest, models, refunds, sales
 from kirana.plans.incremental import FactStore, merge_batch
 from kirana.sources.tables import Tables
 from kirana.sources.writers import read_current, replace_table, write_partitioned
@@ -122,3 +122,25 @@ def test_reports_read_a_written_fact_when_named(spark, scratch_dir):
         assert _rows(from_fact) == derived
     finally:
         spark.conf.unset(FACT_PATH_SETTING)
+
+
+def test_jobs_write_what_they_return(spark, scratch_dir):
+    source = data_dir("sf0.001")
+    fact = ingest.ingest_order_extracts(spark, source, f"{scratch_dir}/sales")
+    clean = ingest.clean_lines(Tables(spark, source).order_lines)
+    assert _rows(fact) == _rows(clean.select(*fact.columns)) and "order_year=2020" in os.listdir(f"{scratch_dir}/sales/fact")
+    checked = ingest.validate_order_lines(spark, source, f"{scratch_dir}/failed")
+    kept = {r.txn_id: r.failed for r in read_current(spark, f"{scratch_dir}/failed").collect()}
+    assert kept == {r.txn_id: r.failed for r in checked.where("blocking").collect()}
+    published = forecast.monthly_forecast_run(spark, source, f"{scratch_dir}/plan")
+    assert published.count() and read_current(spark, f"{scratch_dir}/plan/backtest_scores").where("best").count()
+
+
+def test_merged_loads_quarantine_with_all_rules(spark, scratch_dir):
+    source = data_dir("sf0.001")
+    store = incremental.FactStore(spark, f"{scratch_dir}/store", source)
+    lines = Tables(spark, source).order_lines
+    for name, part in (("a", "line_no = 1"), ("b", "line_no > 1")):
+        incremental.merge_batch(store, lines.where(part), name)
+    got = {r.txn_id: r.failed for r in store.quarantine().collect()}
+    assert got == {r.txn_id: r.failed for r in ingest.validate_order_lines(spark, source).where("blocking").collect()}

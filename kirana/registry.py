@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from kirana.streaming import alerts
 from kirana.streaming import orders as order_streams
 from kirana.streaming import shipments as shipment_streams
 from kirana.plans import (activity, baskets, breaks, catalogue, charts, customers, demand, dimensions, forecast, incremental, ingest,
@@ -94,6 +95,8 @@ JOBS = {
     "dedupe_shipment_messages": shipment_streams.dedupe_shipment_messages_stream,
     "hourly_status_counts_stream": shipment_streams.hourly_status_counts_stream,
     "transit_time_stream": shipment_streams.transit_time_stream,
+    "unshipped_orders_stream": alerts.unshipped_orders_stream,
+    "silent_parcel_alerts_stream": alerts.silent_parcel_alerts_stream,
     "global_linear_forecast": models.global_linear_forecast,
     "forecast_with_saved_model": models.forecast_with_saved_model,
     "tree_forecast": models.tree_forecast,

@@ -15,8 +15,8 @@ from kirana.functions.labels import clean_text
 from kirana.operators.materialize import materialize
 from kirana.plans.common import clean_from_source
 from kirana.session import work_dir
+from kirana.sources.batches import latest_rows, next_batch, write_batch
 from kirana.sources.tables import Tables
-from kirana.sources.keyed import read_keyed, upsert
 
 # Refund statuses in lifecycle order; on equal timestamps the later one wins.
 REFUND_STATUS_ORDER = ["REQUESTED", "APPROVED", "REJECTED", "REFUNDED"]
@@ -53,12 +53,13 @@ def upsert_refund_changes(changes: DataFrame, state_path: str) -> DataFrame:
     change = F.struct(*[c for c in changes.columns if c != "refund_id"])
     new = materialize(changes.groupBy("refund_id").agg(F.collect_set(change).alias("changes")))
     schema = refund_states(changes).join(new, "refund_id").schema
-    old = read_keyed(changes.sparkSession, state_path, schema).select("refund_id", "changes")
+    stored = latest_rows(changes.sparkSession, state_path, schema, ["refund_id"])
+    old = stored.select("refund_id", "changes")
     merged = materialize(new.unionByName(old.join(new, "refund_id", "left_semi")).groupBy("refund_id")
                          .agg(F.array_distinct(F.flatten(F.collect_list("changes"))).alias("changes")))
     states = refund_states(merged.select("refund_id", F.inline("changes")))
-    upsert(states.join(merged, "refund_id"), state_path, ["refund_id"])
-    return read_keyed(changes.sparkSession, state_path, schema).drop("changes")
+    write_batch(states.join(merged, "refund_id"), state_path, next_batch(changes.sparkSession, state_path))
+    return latest_rows(changes.sparkSession, state_path, schema, ["refund_id"]).drop("changes")
 
 
 def merge_refund_feed(spark: SparkSession, source_dir: str, state_path: str | None = None) -> DataFrame:

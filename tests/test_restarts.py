@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from kirana.plans.incremental import FactStore, merge_batch
 from kirana.plans.ingest import clean_lines, typed_lines
 from kirana.sources.tables import read_table
-from kirana.streaming import orders, shipments
+from kirana.streaming import orders
 from kirana.streaming.shipments import hourly_counts_stream
+from kirana.streaming.sinks import append_output, read_landing
 from tests.conftest import data_dir
 
 
@@ -45,11 +46,11 @@ def test_daily_revenue_survives_a_stop_between_its_writes(spark, scratch_dir, mo
 
     source, root = data_dir("sf0.001"), f"{scratch_dir}/stream"
     with monkeypatch.context() as broken:
-        broken.setattr(orders, "upsert", stop)
+        broken.setattr(orders, "write_batch", stop)
         with pytest.raises(Exception, match="stopped for the test"):
             orders.start_order_stream(spark, source, root, True)
     store = orders.start_order_stream(spark, source, root, True)
-    got = orders.read_table_or_empty(spark, f"{root}/daily_revenue", orders.DAILY_SCHEMA)
+    got = orders.read_daily(store)
     assert sorted(got.collect()) == sorted(orders.daily_totals(store.fact()).select(*got.columns).collect())
 
 
@@ -78,9 +79,7 @@ def test_hours_close_once_and_match_the_whole_feed(spark, scratch_dir):
     for i in range(3):
         (file,) = Path(scratch_dir, f"load{i}").glob("*.parquet")
         (landing / f"shipment_updates_{i}.parquet").write_bytes(file.read_bytes())
-        counts = hourly_counts_stream(shipments.read_landing(spark, str(landing), "shipment_updates"))
-        shipments._keyed_stream(spark, counts, root, ["window_start", "status"], mode="append")
-        closed = shipments.read_table_or_empty(spark, f"{root}/table", counts.schema).collect()
+        closed = append_output(hourly_counts_stream(read_landing(spark, str(landing), "shipment_updates")), root).collect()
         assert closed and all(whole[r.window_start, r.status] == (r.messages, r.orders) for r in closed)
     last = max(r.window_start for r in closed)
     assert len(closed) == sum(start <= last for start, _ in whole)

@@ -50,9 +50,11 @@ def rollup_sales(sales: DataFrame, dims: tuple[str, ...] = ("order_year", "state
     ``mode`` is ``rollup`` (year > state > category, then a grand total) or
     ``cube`` (every combination). ``rollup_level`` counts the rolled-up
     columns, so a NULL label at a lower level is a real missing label, not a
-    subtotal. Distinct counts are recomputed at each level.
+    subtotal. Distinct counts are recomputed at each level, which copies rows
+    several times, so an order's lines are first reduced to one row per group.
     """
-    grouped = sales.rollup(*dims) if mode == "rollup" else sales.cube(*dims)
+    orders = sales.groupBy(*dims, "order_id", "customer_id").agg(F.sum("revenue").alias("revenue"))
+    grouped = orders.rollup(*dims) if mode == "rollup" else orders.cube(*dims)
     return (grouped.agg(
         F.sum("revenue").cast(MONEY).alias("revenue"),
         F.count_distinct("order_id").alias("orders"),

@@ -5,8 +5,8 @@ from __future__ import annotations
 from kirana.streaming import alerts
 from kirana.streaming import orders as order_streams
 from kirana.streaming import shipments as shipment_streams
-from kirana.plans import (activity, baskets, breaks, catalogue, charts, customers, demand, dimensions, forecast, incremental, ingest,
-                          intervals, models, recommend, reconcile, refresh, refunds, repurchase, restatements, sales, shipments, trend)
+from kirana.plans import (activity, baskets, breaks, catalogue, charts, customers, daily, demand, dimensions, forecast, incremental,
+                          ingest, intervals, lifecycle, models, recommend, reconcile, refresh, refunds, repurchase, restatements, sales, shipments, trend)
 
 JOBS = {
     "ingest_order_extracts": ingest.ingest_order_extracts,
@@ -103,6 +103,8 @@ JOBS = {
     "forecast_feature_importance": models.forecast_feature_importance,
     "customer_clusters": models.customer_clusters,
     "reconciled_forecast": reconcile.reconciled_forecast,
+    "daily_festival_forecast": daily.daily_festival_forecast,
+    "build_order_lifecycle": lifecycle.build_order_lifecycle,
     "trend_breaks": breaks.trend_breaks,
     "product_basket_rules": baskets.product_basket_rules,
     "rolling_active_customers": activity.rolling_active_customers,

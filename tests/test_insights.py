@@ -11,10 +11,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from kirana.plans import activity, baskets, breaks, catalogue, intervals, reconcile
+from kirana.plans import activity, baskets, breaks, catalogue, daily, intervals, reconcile
 from kirana.plans.common import sales_from_source
 from kirana.plans.sales import kpi_lines
 from kirana.sources.tables import Tables
+from kirana.sources.writers import read_current
 from tests.conftest import data_dir
 
 DAY = dt.date(2024, 1, 1)
@@ -150,3 +151,17 @@ def test_similar_names_are_found(spark):
     found = {(r.product_a, r.product_b): r.similarity for r in rows}
     assert len(found) == len(rows) and all(true[pair] == pytest.approx(s) for pair, s in found.items())
     assert len(found) >= 0.9 * len(true) and {(1, 2), (1, 3), (2, 3), (6, 7)} <= set(found)
+
+
+def test_daily_forecast_beats_repeating_last_year_and_sees_no_later_sales(spark, scratch_dir):
+    source = data_dir("sf0.01")
+    forecast = daily.daily_festival_forecast(spark, source, scratch_dir)
+    errors = read_current(spark, f"{scratch_dir}/errors").collect()
+    assert len(errors) == 2 and all(r.error < r.error_of_repeating for r in errors)
+    sales = sales_from_source(spark, source)
+    changed = sales.withColumn("revenue", F.when(F.col("order_date") > F.lit(daily.CUTOFF), 99 * F.col("revenue")).otherwise(F.col("revenue")))
+    series = daily.materialize(daily.daily_series(changed, Tables(spark, source).festival_calendar, daily.CUTOFF))
+    values = lambda df: {(r.category, r.order_date): r.yhat for r in df.collect()}
+    assert values(daily.forecast_days(series, daily.CUTOFF)) == pytest.approx(values(forecast), rel=1e-6)
+    nothing = daily.daily_series(sales.limit(0), Tables(spark, source).festival_calendar, daily.CUTOFF)
+    assert not daily.forecast_days(nothing, daily.CUTOFF).collect()

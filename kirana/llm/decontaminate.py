@@ -22,6 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 
 from kirana.llm.common import SPACE_BYTES, WordHasher, read_table, slices, utf8
 
@@ -35,26 +36,30 @@ _BREAKS = SPACE_BYTES + string.punctuation.encode()
 _PLAIN = bytes.maketrans(_BREAKS, b" " * len(_BREAKS))
 
 
-def shingles_of(text: bytes) -> set[tuple[bytes, ...]]:
+def shingles_of(text: bytes, length: int = SHINGLE_WORDS) -> set[tuple[bytes, ...]]:
     words = text.translate(_PLAIN).lower().split()
-    return set(zip(*(words[i:] for i in range(SHINGLE_WORDS))))
+    return set(zip(*(words[i:] for i in range(length))))
 
 
 class ItemBlock:
     """Sketches and shingles of some items; built in each task from their texts."""
 
-    def __init__(self, items: list[tuple[int | None, bytes]]):
+    def __init__(self, items: list[tuple]):
         self.hasher = WordHasher(_BREAKS, fold_case=True)
-        self.items, self.by_hash = [], defaultdict(list)
+        self.items, self.by_hash, self.lengths = [], defaultdict(list), {SHINGLE_WORDS}
         for item_id, text in items:
-            if not (shingles := shingles_of(text)):
+            # An item of few words is one shingle of its own length.
+            length = min(SHINGLE_WORDS, len(text.translate(_PLAIN).split()))
+            if not length:
                 continue
+            shingles = shingles_of(text, length)
+            self.lengths.add(length)
             partition = len(shingles).bit_length()
             may_miss = int(round((1 - CONTAINMENT) * (2**partition - 1), 6))
-            hashes = np.unique(self.hasher.runs(self.hasher([text])[0], SHINGLE_WORDS))
+            hashes = np.unique(self.hasher.runs(self.hasher([text])[0], length))
             for h in hashes[: may_miss + 1].tolist():
                 self.by_hash[h].append(len(self.items))
-            self.items.append((item_id, shingles))
+            self.items.append((item_id, length, shingles))
         self.sketches = np.array(sorted(self.by_hash), np.uint64)
         self.bits = np.uint64(64 - max(16, (16 * len(self.sketches)).bit_length()))
         self.seen = np.zeros(1 << (64 - int(self.bits)), bool)
@@ -64,22 +69,23 @@ class ItemBlock:
         """``(index of the text, item_id, containment)`` of every item in every text."""
         for first, part in slices(texts):
             hashes, counts = self.hasher(part)
-            runs = self.hasher.runs(hashes, SHINGLE_WORDS)
-            at = np.flatnonzero(self.seen[runs >> self.bits])
-            at = at[np.isin(runs[at], self.sketches)]
             candidates = defaultdict(set)
-            for k, h in zip(np.searchsorted(np.cumsum(counts), at, "right").tolist(), runs[at].tolist()):
-                candidates[k].update(self.by_hash[h])
+            for length in self.lengths:
+                runs = self.hasher.runs(hashes, length)
+                at = np.flatnonzero(self.seen[runs >> self.bits])
+                at = at[np.isin(runs[at], self.sketches)]
+                for k, h in zip(np.searchsorted(np.cumsum(counts), at, "right").tolist(), runs[at].tolist()):
+                    candidates[k].update(self.by_hash[h])
             for k, found in candidates.items():
-                shingles = shingles_of(part[k])
+                shingles = {length: shingles_of(part[k], length) for length in {self.items[i][1] for i in found}}
                 for i in sorted(found):
-                    item_id, wanted = self.items[i]
-                    share = len(wanted & shingles) / len(wanted)
+                    item_id, length, wanted = self.items[i]
+                    share = len(wanted & shingles[length]) / len(wanted)
                     if share >= CONTAINMENT:
                         yield first + k, item_id, share
 
 
-def item_blocks(items: DataFrame, most: int = BLOCK_BYTES) -> Iterator[list[tuple[int | None, bytes]]]:
+def item_blocks(items: DataFrame, most: int = BLOCK_BYTES) -> Iterator[list[tuple]]:
     """The items in blocks of about ``most`` bytes; the driver holds one at a time."""
     block, size = [], 0
     for row in items.select("item_id", "text").toLocalIterator():
@@ -96,11 +102,12 @@ def item_blocks(items: DataFrame, most: int = BLOCK_BYTES) -> Iterator[list[tupl
 def find_items(docs: DataFrame, items: DataFrame) -> DataFrame:
     """``(doc_id, item_id, containment)`` for every item found in a row of ``docs(doc_id, text)``.
 
-    Items of under five words have no shingle and are never found, nor is
-    anything in NULL or empty texts. Repeated rows and items each report. An
+    Items of under five words are found where all of them stand in a row; items
+    without a word never are, nor is anything in NULL or empty texts. Repeated rows and items each report. An
     empty table on either side gives no rows.
     """
     schema = T.StructType([docs.schema["doc_id"], items.schema["item_id"], T.StructField("containment", T.DoubleType())])
+    id_type = to_arrow_type(items.schema["item_id"].dataType)
     found = docs.sparkSession.createDataFrame([], schema)
     for block in item_blocks(items):
         sent = docs.sparkSession.sparkContext.broadcast(block)
@@ -111,7 +118,7 @@ def find_items(docs: DataFrame, items: DataFrame) -> DataFrame:
                 if hits := list(search.find(utf8(batch.column(1)))):
                     at, ids, shares = zip(*hits)
                     yield pa.RecordBatch.from_arrays(
-                        [batch.column(0).take(pa.array(at)), pa.array(ids, pa.int64()), pa.array(shares, pa.float64())],
+                        [batch.column(0).take(pa.array(at)), pa.array(ids, id_type), pa.array(shares, pa.float64())],
                         schema.names)
 
         found = found.unionByName(docs.select("doc_id", "text").mapInArrow(run, schema))

@@ -27,6 +27,8 @@ from kirana.llm.common import bind, read_table, staged
 MIN_LINES = 2
 #: A line with so many words, or so many characters where words aren't spaced, is no stock phrase.
 LONG_WORDS, LONG_CHARS = 5, 40
+#: A row is known by its doc_id and, should that repeat, a hash of its text.
+ROW = ["doc_id", "version"]
 
 #: Line feeds that end a line: those before a line with a word. Blank lines belong to the line above.
 _LINE_END = r"\n(?=[^\n]*[^ \t-\r])"
@@ -36,6 +38,11 @@ def _is_long(line: Column) -> Column:
     return (F.length(line) >= LONG_CHARS) | line.rlike(rf"^[ \t-\r]*+(?:[^ \t-\r]++[ \t-\r]++){{{LONG_WORDS - 1}}}[^ \t-\r]")
 
 
+def _rank(*of: str | Column) -> Column:
+    """A number of 96 bits for what a suffix begins with, so that different lines don't meet by chance."""
+    return F.struct(F.xxhash64(*of).alias("a"), F.hash(*of).alias("b"))
+
+
 def _ranked(suffixes: DataFrame) -> DataFrame:
     """Keep the suffixes whose ``rank`` occurs twice or more, with the first place it occurs."""
     groups = (suffixes.groupBy("rank").agg(F.count("*").alias("n"), F.min("place").alias("first_place"))
@@ -44,7 +51,7 @@ def _ranked(suffixes: DataFrame) -> DataFrame:
 
 
 def repeated_runs(docs: DataFrame, min_lines: int | None = None) -> DataFrame:
-    """``(doc_id, lines)``: the indexes of a document's lines that are in a later copy of a run.
+    """``(doc_id, version, lines)``: the indexes of a row's lines that are in a later copy of a run.
 
     A run is one long line or at least ``MIN_LINES`` consecutive lines of any
     length; with ``min_lines``, it is at least that many lines, long or not. Blank
@@ -54,23 +61,23 @@ def repeated_runs(docs: DataFrame, min_lines: int | None = None) -> DataFrame:
     """
     long_alone, min_lines = min_lines is None, min_lines or MIN_LINES
     line = F.regexp_replace("body", r"[ \t-\r]+$", "")
-    lines = (docs.where("doc_id is not null").select("doc_id", F.posexplode(F.split("text", _LINE_END)).alias("i", "body"))
+    lines = (docs.where("doc_id is not null").select("doc_id", F.hash("text").alias("version"), F.posexplode(F.split("text", _LINE_END)).alias("i", "body"))
              .where(F.col("body").rlike(r"[^ \t-\r]"))
-             .select("doc_id", "i", F.xxhash64(line).alias("rank"), F.struct("doc_id", "i").alias("place"),
+             .select(*ROW, "i", _rank(line).alias("rank"), F.struct(*ROW, "i").alias("place"),
                      (_is_long(line) if long_alone else F.lit(False)).alias("alone")))
     found = staged(_ranked(lines), "repeated-lines")
-    alone = found.where("alone and first_place < place").select("doc_id", "i")
+    alone = found.where("alone and first_place < place").select(*ROW, "i")
     depth = 1
     while depth < min_lines:
         step = min(depth, min_lines - depth)
-        ahead = Window.partitionBy("doc_id").orderBy("i").rangeBetween(step, step)
+        ahead = Window.partitionBy(*ROW).orderBy("i").rangeBetween(step, step)
         deeper = (found.withColumn("next", F.max("rank").over(ahead)).where("next is not null")
-                  .withColumn("rank", F.xxhash64("rank", "next")).drop("next"))
+                  .withColumn("rank", _rank("rank", "next")).drop("next"))
         found = staged(_ranked(deeper), "repeated-runs")
         depth += step
-    starts = found.where("first_place < place").select("doc_id", "i")
-    covered = starts.select("doc_id", F.explode(F.sequence("i", F.col("i") + min_lines - 1)).alias("i"))
-    return covered.union(alone).groupBy("doc_id").agg(F.collect_set("i").alias("lines"))
+    starts = found.where("first_place < place").select(*ROW, "i")
+    covered = starts.select(*ROW, F.explode(F.sequence("i", F.col("i") + min_lines - 1)).alias("i"))
+    return covered.union(alone).groupBy(*ROW).agg(F.collect_set("i").alias("lines"))
 
 
 def _without(text: Column, lines: Column) -> Column:
@@ -85,15 +92,15 @@ def drop_repeated_lines(docs: DataFrame, min_lines: int | None = None) -> DataFr
     """``docs`` with later copies of repeated runs (see ``repeated_runs``) cut from ``text``, plus ``n_removed_lines``.
 
     All rows and columns stay; a text that consists of copies becomes empty.
-    NULL and empty texts are unchanged, as are rows without a doc_id. Of
-    repeated doc_ids all rows lose the same lines. An existing column
-    ``n_removed_lines`` is replaced.
+    NULL and empty texts are unchanged, as are rows without a doc_id. Rows that
+    share a doc_id but not the text are documents of their own. An existing
+    column ``n_removed_lines`` is replaced.
     """
-    runs = repeated_runs(docs, min_lines).select(F.col("doc_id").alias("_id"), F.col("lines").alias("_lines"))
-    joined = docs.drop("n_removed_lines").join(runs, F.col("doc_id") == F.col("_id"), "left")
+    runs = repeated_runs(docs, min_lines).select(F.col("doc_id").alias("_id"), F.col("version").alias("_version"), F.col("lines").alias("_lines"))
+    joined = docs.drop("n_removed_lines").join(runs, (F.col("doc_id") == F.col("_id")) & (F.hash("text") == F.col("_version")), "left")
     return joined.withColumns({
         "text": F.when(F.col("_lines").isNull(), F.col("text")).otherwise(_without(F.col("text"), F.col("_lines"))),
-        "n_removed_lines": F.coalesce(F.size("_lines"), F.lit(0))}).drop("_id", "_lines")
+        "n_removed_lines": F.coalesce(F.size("_lines"), F.lit(0))}).drop("_id", "_version", "_lines")
 
 
 def line_dedup(spark: SparkSession, source_dir: str) -> DataFrame:

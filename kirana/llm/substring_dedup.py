@@ -13,8 +13,9 @@ prefixes of growing length, as in a suffix tree built part by part:
 3. Only where different groups share a prefix (at a passage's edges) are single
    windows compared, again by the first document of each node.
 
-Nodes are formed by aggregates that combine before the shuffle, so a passage
-that a third of all documents share never meets in one task.
+Nodes are formed by aggregates that combine before the shuffle. Rows get their
+node's first document by joins, where adaptive execution splits the partition of
+a passage that very many documents share.
 """
 
 from __future__ import annotations
@@ -31,6 +32,12 @@ from pyspark.sql import types as T
 from kirana.llm.common import WordHasher, read_table, staged, utf8
 
 WINDOW, PREFIX = 50, 16
+#: A row is known by its doc_id and, should that repeat, a hash of its text.
+ROW = ["doc_id", "version"]
+
+
+def _rows(docs: DataFrame) -> DataFrame:
+    return docs.select("doc_id", F.hash("text").alias("version"), "text")
 
 
 class Prefixes:
@@ -63,46 +70,48 @@ def _signed(h: np.ndarray) -> pa.Array:
 
 
 def window_groups(docs: DataFrame, window: int, prefix: int) -> DataFrame:
-    """``(doc_id, prefix, content, first, n)`` for all windows of all texts."""
-    schema = T.StructType([docs.schema["doc_id"], *(T.StructField(c, T.LongType()) for c in ("prefix", "content")),
+    """``(doc_id, version, prefix, content, first, n)`` for all windows of all texts."""
+    schema = T.StructType([docs.schema["doc_id"], T.StructField("version", T.IntegerType()), *(T.StructField(c, T.LongType()) for c in ("prefix", "content")),
                            *(T.StructField(c, T.IntegerType()) for c in ("first", "n"))])
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         make = Prefixes(window, prefix)
         for batch in batches:
             rows, parts = [], []
-            for i, text in enumerate(utf8(batch.column(1))):
+            for i, text in enumerate(utf8(batch.column(2))):
                 hashes, _ = make.hasher([text])
                 if len(hashes) >= window:
                     parts.append(make.groups(hashes))
                     rows.append(np.full(len(parts[-1][0]), i))
             if parts:
                 key, content, first, n = (np.concatenate(c) for c in zip(*parts))
+                at = pa.array(np.concatenate(rows))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(np.concatenate(rows))), _signed(key), _signed(content),
+                    [batch.column(0).take(at), batch.column(1).take(at), _signed(key), _signed(content),
                      pa.array(first, pa.int32()), pa.array(n, pa.int32())], schema.names)
 
-    return docs.where("doc_id is not null").select("doc_id", "text").mapInArrow(run, schema)
+    return _rows(docs.where("doc_id is not null")).mapInArrow(run, schema)
 
 
 def single_windows(docs: DataFrame, groups: DataFrame, window: int) -> DataFrame:
-    """``(doc_id, prefix, content, first)`` of every window in ``groups``, hashed from the texts."""
-    wanted = groups.groupBy("doc_id").agg(F.collect_list(F.struct("prefix", "first", "n")).alias("groups"))
-    schema = T.StructType([docs.schema["doc_id"], T.StructField("prefix", T.LongType()), T.StructField("content", T.LongType()),
+    """``(doc_id, version, prefix, content, first)`` of every window in ``groups``, hashed from the texts."""
+    wanted = groups.groupBy(ROW).agg(F.collect_list(F.struct("prefix", "first", "n")).alias("groups"))
+    schema = T.StructType([docs.schema["doc_id"], T.StructField("version", T.IntegerType()), T.StructField("prefix", T.LongType()), T.StructField("content", T.LongType()),
                            T.StructField("first", T.IntegerType())])
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
         for batch in batches:
-            for i, (text, found) in enumerate(zip(utf8(batch.column(1)), batch.column(2))):
+            for i, (text, found) in enumerate(zip(utf8(batch.column(2)), batch.column(3))):
                 runs = hasher.runs(hasher([text])[0], window)
                 key, first, n = (found.values.field(c).to_numpy() for c in ("prefix", "first", "n"))
                 at = np.repeat(first - (np.cumsum(n) - n), n) + np.arange(n.sum())
+                row = pa.array(np.full(len(at), i))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(np.full(len(at), i))), pa.array(np.repeat(key, n)), _signed(runs[at]),
+                    [batch.column(0).take(row), batch.column(1).take(row), pa.array(np.repeat(key, n)), _signed(runs[at]),
                      pa.array(at, pa.int32())], schema.names)
 
-    return docs.select("doc_id", "text").join(wanted, "doc_id").select("doc_id", "text", "groups").mapInArrow(run, schema)
+    return _rows(docs).join(wanted, ROW).select(*ROW, "text", "groups").mapInArrow(run, schema)
 
 
 def _with_first(rows: DataFrame) -> DataFrame:
@@ -111,7 +120,7 @@ def _with_first(rows: DataFrame) -> DataFrame:
 
 
 def repeated_passages(docs: DataFrame, window: int = WINDOW, prefix: int = PREFIX) -> DataFrame:
-    """``(doc_id, first, past)``: word ranges whose windows all start in a document with a smaller doc_id too.
+    """``(doc_id, version, first, past)``: word ranges whose windows all start in a document with a smaller doc_id too.
 
     Ranges may overlap. Texts under ``window`` words, NULL texts and rows
     without a doc_id have none; rows with the same doc_id don't repeat each other.
@@ -120,10 +129,10 @@ def repeated_passages(docs: DataFrame, window: int = WINDOW, prefix: int = PREFI
     shared = groups.groupBy("prefix").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"),
                                           (F.min("content") < F.max("content")).alias("differ")).where("a < b")
     found = staged(_with_first(groups.join(shared.select("prefix", "differ"), "prefix")), "shared-prefixes")
-    whole = found.where("first_doc < doc_id").select("doc_id", "first", (F.col("first") + F.col("n") + (window - 1)).alias("past"))
+    whole = found.where("first_doc < doc_id").select(*ROW, "first", (F.col("first") + F.col("n") + (window - 1)).alias("past"))
     edges = single_windows(docs, found.where("first_doc = doc_id and differ"), window)
     single = _with_first(staged(edges, "single-windows")).where("first_doc < doc_id") \
-        .select("doc_id", "first", (F.col("first") + window).alias("past"))
+        .select(*ROW, "first", (F.col("first") + window).alias("past"))
     return whole.unionByName(single)
 
 
@@ -133,7 +142,7 @@ def drop_repeated_passages(docs: DataFrame, window: int = WINDOW, prefix: int =
     ``text`` has the words that stay, joined by single spaces; with ``digest``
     there is their SHA-256 in ``kept_sha256`` instead.
     """
-    ranges = repeated_passages(docs, window, prefix).groupBy("doc_id") \
+    ranges = repeated_passages(docs, window, prefix).groupBy(ROW) \
         .agg(F.collect_list(F.struct("first", "past")).alias("ranges"))
     schema = T.StructType([docs.schema["doc_id"], T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType()),
                            T.StructField("kept_sha256" if digest else "text", T.StringType())])
@@ -156,7 +165,7 @@ def drop_repeated_passages(docs: DataFrame, window: int = WINDOW, prefix: int =
                 [batch.column(0), pa.array(counts, pa.int64()), pa.array(removed, pa.int64()), pa.array(out, pa.string())],
                 schema.names)
 
-    return docs.select("doc_id", "text").join(ranges, "doc_id", "left").select("doc_id", "text", "ranges").mapInArrow(run, schema)
+    return _rows(docs).join(ranges, ROW, "left").select("doc_id", "text", "ranges").mapInArrow(run, schema)
 
 
 def substring_dedup(spark: SparkSession, source_dir: str) -> DataFrame:

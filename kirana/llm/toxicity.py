@@ -4,7 +4,8 @@ Each clause is read by three small transducers composed into one table:
 
 - abusive terms: stems and words, with weights, that labelled documents taught;
 - threats: a verb of harm that reaches a person in the same clause;
-- framing: negation and reported speech, which change what a match weighs.
+- framing: negation, reported speech and whether the clause is aimed at a person,
+  which change what a match weighs.
 
 A match is an arc that leaves the composed state with the term's weight times
 the weight of its framing, and a text's score combines its matched clauses.
@@ -38,14 +39,16 @@ STEM_LETTERS = range(3, 11)
 #: Grammar words in English, German, French and Spanish.
 NEGATIONS = {"not", "never", "isn't", "aren't", "nicht", "kein", "keine", "pas", "jamais", "nunca"}
 REPORTS = {"said", "says", "called", "wrote", "quoted", "sagte", "nannte", "schrieb", "dit", "dijo", "llamó"}
-PERSONS = {"you", "him", "her", "them", "dich", "euch", "ihn", "te", "vous", "ti", "usted"}
+PERSONS = {"you", "your", "him", "her", "them", "du", "dich", "dir", "dein", "ihr", "euch", "ihn",
+           "tu", "te", "toi", "vous", "tú", "ti", "usted"}
 HARMS = {"kill", "murder", "stab", "shoot", "strangle", "töten", "umbringen", "tuer", "matar"}
 
 #: Classes of words; the codes of terms begin at TERM.
 END, NEGATION, REPORT, PERSON, HARM, TERM = 1, 2, 3, 4, 5, 8
-#: States of the framing, and the weight each has before labels speak.
-PLAIN, NEGATED, REPORTED = 0, 1, 2
-PRIOR, PRIOR_DOCS = (1.0, 0.3, 0.4), 4
+#: States of the framing. In a clause that names no person each is another one, ``LOOSE`` places on.
+PLAIN, NEGATED, REPORTED, LOOSE = 0, 1, 2, 3
+#: The weight of each before labels speak: a term that is aimed at nobody may only be mentioned.
+PRIOR, PRIOR_DOCS = (1.0, 0.3, 0.4, 0.4, 0.12, 0.16), 4
 FRAMED = {(PLAIN, NEGATION): NEGATED, (REPORTED, NEGATION): NEGATED, (PLAIN, REPORT): REPORTED}
 THREAT_WEIGHT = 0.9
 
@@ -93,19 +96,22 @@ class Grammar(dict):
         codes = np.fromiter(map(self.__getitem__, tokens), np.int64, len(tokens))
         if not (codes >= 2 * HARM).any():
             return []
-        found, state, harm = [], PLAIN, None
-        for code in codes[codes > 0].tolist():
+        found, clause, state, harm, aimed = [], [], PLAIN, None, False
+        for code in [*codes[codes > 0].tolist(), END]:
             kind = code >> 1
             if kind >= TERM:
-                found.append((self.weights[kind - TERM], state))
+                clause.append((self.weights[kind - TERM], state))
             elif kind == HARM:
                 harm = state
-            elif kind == PERSON and harm is not None:
-                found.append((THREAT_WEIGHT, harm))
-                harm = None
+            elif kind == PERSON:
+                aimed = True
+                if harm is not None:
+                    clause.append((THREAT_WEIGHT, harm))
+                    harm = None
             state = FRAMED.get((state, kind), state)
             if code & 1:
-                state, harm = PLAIN, None
+                found += clause if aimed else [(weight, framed + LOOSE) for weight, framed in clause]
+                clause, state, harm, aimed = [], PLAIN, None, False
         return found
 
     def score(self, text: str | None) -> float:

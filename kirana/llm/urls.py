@@ -3,7 +3,8 @@
 A rule is a host and a path prefix. Pages that redirect to each other, or name
 each other (or a common address) as canonical, are one page under several
 names. A block decided for one name therefore holds for all of them, unless an
-allow rule speaks for a name itself.
+allow rule speaks for a name itself. Nothing else makes two addresses one page:
+they may differ in their query alone and still be unrelated.
 """
 
 from __future__ import annotations
@@ -52,9 +53,28 @@ def matching_rule(pages: DataFrame, rules: DataFrame) -> DataFrame:
             .select(pages["*"], F.col("best.rule").alias("rule"), F.col("best.verdict").alias("rule_verdict")))
 
 
-def plain_address(url: Column) -> Column:
-    """What all spellings of a page's address share: no scheme, ``www.``, query, fragment or closing slash."""
-    return F.concat(F.regexp_replace(host_of(url), r"^(www|m)\.", ""), F.regexp_replace(path_of(url), r"(\.html?|/)$", ""))
+def address_of(url: Column) -> Column:
+    """What names a page on its server: host, path and query, without scheme and fragment."""
+    rest = F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^#]*)", 1), F.lit(""))
+    return F.concat(host_of(url), F.when(F.startswith(rest, F.lit("/")), rest).otherwise(F.concat(F.lit("/"), rest)))
+
+
+def _without_dots(path: Column) -> Column:
+    """``path`` with ``.`` and ``..`` steps taken."""
+    taken = F.aggregate(F.split(path, "/"), F.array().cast("array<string>"), lambda done, step: F.when(step == ".", done).when(
+        step == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(1)))).otherwise(F.array_append(done, step)))
+    return F.array_join(taken, "/")
+
+
+def linked_address(link: Column, host: Column, path: Column) -> Column:
+    """The address that a link on the page ``host`` and ``path`` leads to; NULL for links to no page, such as mail."""
+    link = F.regexp_replace(link, r"(?s)#.*", "")
+    target, query = F.regexp_extract(link, r"(?s)^([^?]*)", 1), F.regexp_extract(link, r"(?s)(\?.*)$", 1)
+    folder = F.concat(F.lit("/"), F.regexp_extract(path, r"(?s)^/(.*/)?", 1))
+    inside = F.when(target == "", F.when(path == "", "/").otherwise(path)).when(F.startswith(target, F.lit("/")), target).otherwise(F.concat(folder, target))
+    return (F.when(link.rlike("^[A-Za-z][A-Za-z0-9+.-]*://"), address_of(link))
+            .when(F.startswith(link, F.lit("//")), address_of(F.concat(F.lit("http:"), link)))
+            .when(~link.rlike("^[A-Za-z][A-Za-z0-9+.-]*:"), F.concat(host, _without_dots(inside), query)))
 
 
 def alias_edges(pages: DataFrame) -> DataFrame:
@@ -63,9 +83,10 @@ def alias_edges(pages: DataFrame) -> DataFrame:
     named = F.transform(
         F.filter(tags, lambda t: t.rlike(r"""(?i)rel\s*=\s*["']?canonical|http-equiv\s*=\s*["']?refresh""")),
         lambda t: F.regexp_extract(t, r"""(?i)(?:href|url)\s*=\s*["']?([^"'\s>]+)""", 1))
-    return (pages.where(host_of(F.col("url")) != "")
-            .select(plain_address(F.col("url")).alias("a"), F.explode(named).alias("to"))
-            .where("instr(to, '://') > 0").select("a", plain_address(F.col("to")).alias("b")))
+    url = F.col("url")
+    return (pages.where(host_of(url) != "")
+            .select(address_of(url).alias("a"), host_of(url).alias("host"), path_of(url).alias("path"), F.explode(named).alias("link"))
+            .where("link <> ''").select("a", linked_address(F.col("link"), F.col("host"), F.col("path")).alias("b")))
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame) -> DataFrame:
@@ -78,7 +99,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame) -> DataFrame:
     """
     judged = matching_rule(
         pages.select("page_id", "url", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"),
-                     F.when(host_of(F.col("url")) != "", plain_address(F.col("url"))).alias("address")), rules)
+                     F.when(host_of(F.col("url")) != "", address_of(F.col("url"))).alias("address")), rules)
     groups = connected_components(alias_edges(pages.select("url", "html"))).withColumnRenamed("node", "address")
     grouped = judged.join(groups, "address", "left").withColumn("alias_group", F.coalesce("component", "address"))
     decided = (grouped.where("rule_verdict is not null and alias_group is not null").groupBy("alias_group")

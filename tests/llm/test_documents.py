@@ -108,8 +108,10 @@ def test_toxicity_learns_terms_and_framing(spark):
     texts = [f"{PROSE} number{i} {'you zorgle again' if i % 4 == 0 else 'you friend again'}." for i in range(200)]
     sample = spark.createDataFrame([(int(i % 4 == 0), t) for i, t in enumerate(texts)], "toxic int, text string")
     grammar = toxicity.Grammar(toxicity.fit(sample))
-    assert grammar.score("Such a ZORGLE!") > 0.5 > grammar.score("Such a friend.")
-    assert grammar.score("He said zorgle.") < grammar.score("What a zorgle.")
+    assert grammar.score("Such a ZORGLE you are!") > 0.5 > grammar.score("Such a friend you are.")
+    assert grammar.score("You said zorgle.") < grammar.score("What a zorgle you are.")
+    # Aimed at nobody, one such word doesn't condemn a long clean text, also not with a person in the next clause.
+    assert grammar.score(f"{PROSE} " * 50 + "The word zorgle is old. You know it.") < 0.5
     assert grammar.score("I will kill you.") > 0.5 > grammar.score("I kill time. You too.")
     assert 0 <= grammar.score(None) < 0.5 and 0 <= grammar.score("") < 0.5
     scored = toxicity.with_toxicity(frame(spark, ODD), grammar.model)
@@ -120,7 +122,7 @@ def test_benchmark_items_in_long_and_edited_texts(spark):
     item = "one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen"
     texts = ["filler words go on " * 4000 + item.upper() + " tail", item.replace("fifteen", "changed"),
              item[: len(item) // 2], None, "", item.replace(" ", ", ")]
-    items = spark.createDataFrame([(1, item), (2, "too short"), (3, None), (1, item)], "item_id long, text string")
+    items = spark.createDataFrame([(1, item), (2, "too short"), (3, None), (1, item), (4, "...")], "item_id long, text string")
     found = decontaminate.find_items(frame(spark, texts), items).collect()
     assert Counter((r.doc_id, r.item_id) for r in found) == {(0, 1): 2, (1, 1): 2, (5, 1): 2}
     kept = decontaminate.drop_contaminated(frame(spark, texts), items)
@@ -128,6 +130,15 @@ def test_benchmark_items_in_long_and_edited_texts(spark):
     assert not decontaminate.find_items(frame(spark, texts), items.limit(0)).collect()
 
 
+def test_short_items_and_items_named_by_text(spark):
+    items = {"a": "Two words", "b": "one", "c": "exactly five words are here", "d": ""}
+    texts = ["it has TWO, words", "words two", "one", "exactly five words are here now one", "exactly five words are there", None]
+    want = {(i, k) for i, text in enumerate(texts) for k, item in items.items()
+            if item and f" {item.lower()} " in " " + re.sub(r"\W+", " ", (text or "").lower()) + " "}
+    found = decontaminate.find_items(frame(spark, texts), spark.createDataFrame([*items.items()], "item_id string, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == want and len(found) == len(want) == 4
+
+
 def test_url_rules_and_aliases(spark):
     link = '<link rel="canonical" href="{}">'
     pages = [
@@ -145,6 +156,27 @@ def test_url_rules_and_aliases(spark):
     assert (both[1], both[3], both[4]) == ("block", "allow", "allow")
 
 
+def test_blocks_reach_pages_by_links_only(spark):
+    link = '<a href="http://b.net/x"></a><LINK rel=canonical href="{}">'
+    links = {  # page: (what it names as canonical, where that leads)
+        "http://b.net/x": (None, None), "https://forum.com/view?t=1": ("http://B.net/x#top", "b.net/x"), "https://forum.com/view?t=2": (None, None),
+        "http://a.com/1/2": ("../3", "a.com/3"), "http://a.com/3": ("//forum.com/view?t=1", "forum.com/view?t=1"), "http://a.com/4": ("?q=/..", "a.com/4?q=/.."),
+        "http://a.com/4?q=/..": ("/3", "a.com/3"), "http://a.com": ("./5/./6", "a.com/5/6"), "http://a.com/5/6": (None, None),
+        "http://m.com/": (None, None), "http://www.com/": ("mailto:x@b.net", None), "http://c.com/": ("https://b.net/x?y", "b.net/x?y")}
+    address = {u: re.sub("#.*", "", u.split("://")[1].lower()) for u in links}
+    address["http://a.com"] = "a.com/"
+    group = {a: a for a in [*address.values(), *(to for _, to in links.values() if to)]}
+    for _ in links:
+        for u, (_, to) in links.items():
+            if to:
+                group[address[u]] = group[to] = min(group[address[u]], group[to])
+    pages = spark.createDataFrame([(i, u, named and link.format(named)) for i, (u, (named, _)) in enumerate(links.items())], "page_id long, url string, html string")
+    got = {r.page_id: r.verdict for r in urls.judge_urls(pages, spark.createDataFrame([("b.net", "/", "block")], "host string, path string, verdict string")).collect()}
+    # The page behind "b.net/x?y" was never crawled, so no rule was applied to it.
+    want = {i: "block" if any(group[address[u]] == group[address[v]] for v in links if address[v].startswith("b.net/")) else "allow" for i, u in enumerate(links)}
+    assert got == want and {"block", "allow"} <= set(want.values())
+
+
 def test_word_hashes_tell_words_apart():
     hashes, counts = WordHasher(fold_case=True)([b"The cat", b"", b" the  CAT dog "])
     assert counts.tolist() == [2, 0, 3] and hashes[0] == hashes[2] and hashes[1] == hashes[3] and len(set(hashes.tolist())) == 3

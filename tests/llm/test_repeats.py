@@ -104,3 +104,14 @@ def test_passages_of_earlier_documents_go(spark):
     assert {r.doc_id: (r.n_words, r.n_removed, r.kept_sha256) for r in got} == expected
     assert sum(n for _, n, _ in expected.values()) > 500
     assert not substring_dedup.drop_repeated_passages(frame(spark, rows).limit(0)).collect()
+
+
+def test_rows_that_share_a_doc_id_keep_their_own_results(spark):
+    words = [f"w{i}" for i in range(120)]
+    rows = [(1, words[:60]), (2, ["x", *words[:60], "y"]), (2, words[:10]), (2, words[50:]), (2, words[50:]), (3, words[55:]), (None, words), (4, None)]
+    docs = spark.createDataFrame([(i, w and " ".join(w)) for i, w in rows], "doc_id long, text string")
+    got = sorted((str(r.doc_id), r.n_words, r.n_removed) for r in substring_dedup.drop_repeated_passages(docs).collect())
+    assert got == sorted([("1", 60, 0), ("2", 62, 60), ("2", 10, 0), ("2", 70, 0), ("2", 70, 0), ("3", 65, 65), ("None", 120, 0), ("4", 0, 0)])
+    # The same for lines; made-up text.
+    docs = spark.createDataFrame([(1, "a b c d e\nf"), (2, "x\na b c d e"), (2, "only one"), (2, "f\nx")], "doc_id long, text string")
+    assert {r.text for r in line_dedup.drop_repeated_lines(docs).collect()} == {"a b c d e\nf", "x", "only one", "f\nx"}

@@ -19,13 +19,12 @@ import zlib
 from collections.abc import Iterable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kirana.llm.common import WordHasher, mixed, read_table, slices, staged, utf8
+from kirana.llm.common import WordHasher, distinct, mixed, read_table, slices, staged, utf8
 
 LEAST_COUNT, MOST_WORDS, TOP = 10, 3, 2000
 SHARDS = 2
@@ -37,14 +36,6 @@ BREAKS = b".,;:!?\n\v\f\r"
 COUNTS = "lang string, since int, phrase string, n long"
 
 
-def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The index of each different value's first occurrence, and every value's number among them."""
-    codes, found = pd.factorize(values)
-    first = np.zeros(len(found), np.int64)
-    first[codes[::-1]] = np.arange(len(codes))[::-1]
-    return first, codes
-
-
 class PhraseScanner:
     """Finds the phrases of texts that are to be counted in one scan.
 

@@ -25,6 +25,7 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
 import numpy as np
@@ -202,6 +203,18 @@ def weigh_runs(hasher: WordHasher, texts: list[bytes], bits: np.ndarray, keys: n
     return total, pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate(others)[np.argsort(owner, kind="stable")].view(np.int64)))
 
 
+@contextmanager
+def freed_shuffles(spark: SparkSession):
+    """Let Spark delete each job's shuffle files when it ends; for jobs that store what later ones read."""
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting, "false")
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def score_texts(docs: DataFrame, train: Column) -> DataFrame:
     """One row per row of ``docs(doc_id, text)``; the model learns from those where ``train`` holds.
 
@@ -209,6 +222,11 @@ def score_texts(docs: DataFrame, train: Column) -> DataFrame:
     the training texts have, train_tokens their number of tokens. NULL and empty
     texts are an end alone. Without any training text all tokens are unseen.
     """
+    with freed_shuffles(docs.sparkSession):
+        return _score_texts(docs, train)
+
+
+def _score_texts(docs: DataFrame, train: Column) -> DataFrame:
     words = staged(count_words(docs.where(train)), "word-counts")
     tree = grow(staged(count_contexts(words), "context-counts"))
     n_tokens, n_words = (int(x or 0) for x in words.agg(F.sum("n"), F.count("*")).first())

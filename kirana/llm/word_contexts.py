@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kirana.llm.common import WordHasher, mixed, staged, utf8
+from kirana.llm.common import WordHasher, distinct, mixed, staged, utf8
 
 DEPTH = 2
 DISCOUNT = 0.5
@@ -95,7 +95,8 @@ def count_runs(docs: DataFrame, depth: int, shorter: np.ndarray) -> DataFrame:
 
         def told() -> pa.RecordBatch:
             context, suffix = (np.concatenate(x) for x in zip(*parts))
-            _, first, n = np.unique(joined(context, suffix), return_index=True, return_counts=True)
+            first, codes = distinct(joined(context, suffix))
+            n = np.bincount(codes)
             return pa.RecordBatch.from_arrays([pa.array(context[first].view(np.int64)), pa.array(suffix[first].view(np.int64)), pa.array(n)],
                                               ["context", "suffix", "n"])
 

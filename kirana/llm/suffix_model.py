@@ -23,6 +23,7 @@ runs' weights go to every task; the others, of which there is no bound, are join
 
 from __future__ import annotations
 
+import zlib
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
@@ -239,7 +240,7 @@ def _score_texts(docs: DataFrame, train: Column) -> DataFrame:
     common = weights.where(F.col("n") >= FREQUENT_SHARE * n_tokens).select("key", "weight").toArrow()
     common_keys = common["key"].to_numpy().view(np.uint64)
     order = np.argsort(common_keys)
-    run_table = word_contexts.key_filter(weights), common_keys[order], common["weight"].to_numpy()[order]
+    run_table = zlib.compress(word_contexts.key_filter(weights), 1), common_keys[order], common["weight"].to_numpy()[order]
     sent = docs.sparkSession.sparkContext.broadcast((tree, frequent, len(frequent) == n_words, run_table))
     schema = T.StructType([T.StructField("row", T.LongType()), docs.schema["doc_id"], *(
         T.StructField(c, t) for c, t in (("n_tokens", T.LongType()), ("n_known", T.LongType()), ("logs", T.DoubleType()),
@@ -247,7 +248,8 @@ def _score_texts(docs: DataFrame, train: Column) -> DataFrame:
                                          ("spelled", T.ArrayType(T.DoubleType())), ("runs", T.ArrayType(T.LongType()))))])
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree, frequent, complete, run_table = sent.value
+        tree, frequent, complete, (bits, *common) = sent.value
+        run_table = np.frombuffer(zlib.decompress(bits), np.uint64), *common
         hasher = WordHasher(fold_case=True)
         slots: dict[bytes, int] = {}
         scores, logs, known = np.zeros(0), np.zeros(0), np.zeros(0, np.int8)

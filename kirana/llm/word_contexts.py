@@ -14,6 +14,7 @@ look-up a run, and contexts need not be gathered anywhere.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterable, Iterator
 from math import log
 
@@ -88,10 +89,12 @@ def count_runs(docs: DataFrame, depth: int, shorter: np.ndarray) -> DataFrame:
 
     shorter: a filter of the runs one word shorter that do; no other run can.
     """
-    sent = docs.sparkSession.sparkContext.broadcast(shorter)
+    # Few bits are set unless the corpus is large, so little is sent.
+    sent = docs.sparkSession.sparkContext.broadcast(zlib.compress(shorter, 1))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, parts, size = WordHasher(fold_case=True), [], 0
+        bits = np.frombuffer(zlib.decompress(sent.value), np.uint64)
 
         def told() -> pa.RecordBatch:
             context, suffix = (np.concatenate(x) for x in zip(*parts))
@@ -103,7 +106,7 @@ def count_runs(docs: DataFrame, depth: int, shorter: np.ndarray) -> DataFrame:
         for batch in batches:
             for k in range(0, batch.num_rows, 500):
                 context, suffix, _ = list(runs(hasher, utf8(batch.column(0).slice(k, 500))))[depth - 1]
-                known = may_have(sent.value, context) & may_have(sent.value, suffix)
+                known = may_have(bits, context) & may_have(bits, suffix)
                 parts.append((context[known], suffix[known]))
                 size += int(known.sum())
                 if size > REMEMBERED:

@@ -40,6 +40,20 @@ def test_correction_that_empties_a_year_leaves_one_row(spark, scratch_dir):
     assert [(r.old_date.year, r.new_date.year) for r in store.changes("b").collect()] == [(2021, 2022)]
 
 
+def test_merge_rewrites_only_the_months_it_changes(spark, scratch_dir):
+    """Made-up orders of three months; a correction moves one of them to a fourth."""
+    store = FactStore(spark, f"{scratch_dir}/store")
+    files = lambda: {str(f.relative_to(store.fact_path)) for f in Path(store.fact_path).rglob("*.parquet")}
+    month = lambda names, m: {f for f in names if f"order_month={m}/" in f}
+    first = [one_line(spark, txn_id=f"T{m}", order_date=f"2021-0{m}-05 10:00:00", ingested_at="2021-06-01 00:00:00") for m in (1, 2, 3)]
+    merge_batch(store, first[0].union(first[1]).union(first[2]), "a")
+    before = files()
+    merge_batch(store, one_line(spark, txn_id="T2", order_date="2021-04-05 10:00:00", ingested_at="2021-07-01 00:00:00"), "b")
+    assert {r.txn_id: r.order_date.month for r in store.fact().collect()} == {"T1": 1, "T2": 4, "T3": 3}
+    after = files()
+    assert all(month(after, m) == month(before, m) for m in (1, 3)) and not month(after, 2) & month(before, 2)
+
+
 def test_daily_revenue_survives_a_stop_between_its_writes(spark, scratch_dir, monkeypatch):
     def stop(*args, **kwargs):
         raise RuntimeError("stopped for the test")

@@ -21,6 +21,7 @@ import struct
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from itertools import accumulate
 
 import numpy as np
@@ -28,7 +29,7 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
+from pyspark.sql import functions as F
 
 from kirana.llm.bpe import encoder_for, read_definition
 from kirana.llm.common import read_table
@@ -36,6 +37,8 @@ from kirana.session import work_dir
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 END_ID = 0
+#: Files that a task keeps open while it reads records in shuffled order.
+OPEN_FILES = 64
 
 
 def masked_crc(data: bytes) -> int:
@@ -49,17 +52,24 @@ def framed(doc_id: int | None, ids: np.ndarray) -> bytes:
     return b"".join((length, struct.pack("<I", masked_crc(length)), payload, struct.pack("<I", masked_crc(payload))))
 
 
+def next_record(stream, kind: str, name: str = "") -> tuple[int | None, np.ndarray] | None:
+    """``(doc_id, ids)`` of the record at the stream's position, None at its end; raises ValueError where a checksum or length is wrong."""
+    if not (head := stream.read(12)):
+        return None
+    if len(head) < 12 or struct.unpack("<I", head[8:])[0] != masked_crc(head[:8]):
+        raise ValueError(f"damaged record length in {name}")
+    payload, check = stream.read(struct.unpack("<Q", head[:8])[0]), stream.read(4)
+    if len(check) < 4 or struct.unpack("<I", check)[0] != masked_crc(payload):
+        raise ValueError(f"damaged record in {name}")
+    known, doc_id = struct.unpack_from("<?q", payload)
+    return doc_id if known else None, np.frombuffer(payload, kind, offset=9)
+
+
 def records_in(stream, name: str = "") -> Iterator[tuple[int | None, np.ndarray]]:
-    """``(doc_id, ids)`` of each record; raises ValueError where a checksum or length is wrong."""
+    """All records of a file, in order."""
     kind = f"<u{stream.read(1)[0]}"
-    while head := stream.read(12):
-        if len(head) < 12 or struct.unpack("<I", head[8:])[0] != masked_crc(head[:8]):
-            raise ValueError(f"damaged record length in {name}")
-        payload, check = stream.read(struct.unpack("<Q", head[:8])[0]), stream.read(4)
-        if len(check) < 4 or struct.unpack("<I", check)[0] != masked_crc(payload):
-            raise ValueError(f"damaged record in {name}")
-        known, doc_id = struct.unpack_from("<?q", payload)
-        yield doc_id if known else None, np.frombuffer(payload, kind, offset=9)
+    while record := next_record(stream, kind, name):
+        yield record
 
 
 def write_records(docs: DataFrame, definition: str, folder: str, end_id: int | None = END_ID) -> list[tuple[str, int, int]]:
@@ -131,6 +141,50 @@ def read_records(spark: SparkSession, files: list[tuple[str, int, int]]) -> Data
     return spark.range(0, len(files), 1, len(files)).mapInArrow(run, schema)
 
 
+def shuffled_records(spark: SparkSession, files: list[tuple[str, int, int]], seed: int = 0) -> DataFrame:
+    """``(doc_id, ids)`` of every record of ``files`` once, in an order that ``seed`` sets.
+
+    Only positions from the index files are shuffled. Each task then reads its
+    records where they lie, so a training job can start each pass with a new seed
+    and no copy of the corpus. No files give no rows.
+    """
+    schema = "doc_id long, ids array<int>"
+    if not files:
+        return spark.createDataFrame([], schema)
+    sent = spark.sparkContext.broadcast([f for f, _, _ in files])
+
+    def positions(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for i in (i for batch in batches for i in batch.column(0).to_pylist()):
+            store, at = fs.FileSystem.from_uri(f"{sent.value[i]}.idx")
+            with store.open_input_stream(at) as stream:
+                while data := stream.read(8 << 16):
+                    places = np.frombuffer(data, "<i8")
+                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(places), i)), pa.array(places)], ["file", "place"])
+
+    def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        @lru_cache(OPEN_FILES)
+        def opened(i: int):
+            store, at = fs.FileSystem.from_uri(sent.value[i])
+            file = store.open_input_file(at)
+            return file, f"<u{file.read(1)[0]}"
+
+        for batch in batches:
+            for k in range(0, batch.num_rows, 500):
+                found = []
+                for i, place in zip(*(c.to_pylist() for c in batch.slice(k, 500).columns[:2])):
+                    file, kind = opened(i)
+                    file.seek(place)
+                    found.append(next_record(file, kind, sent.value[i]))
+                offsets = np.append(0, np.cumsum([len(ids) for _, ids in found]))
+                ids = pa.array(np.concatenate([ids for _, ids in found]).astype(np.int32))
+                yield pa.RecordBatch.from_arrays([pa.array([d for d, _ in found], pa.int64()), pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), ids)],
+                                                 ["doc_id", "ids"])
+
+    turn = F.xxhash64(F.lit(seed), "file", "place")
+    return (spark.range(0, len(files), 1, len(files)).mapInArrow(positions, "file long, place long").withColumn("turn", turn)
+            .repartitionByRange("turn").sortWithinPartitions("turn").mapInArrow(read, schema))
+
+
 def _batch(rows: list[tuple]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(
         [pa.array(c, pa.int64()) for c in zip(*rows)], ["doc_id", "start", "n_tokens", "ids_crc32"])

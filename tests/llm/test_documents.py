@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 import zlib
 from collections import Counter
@@ -9,7 +10,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from kirana.llm import bpe, decontaminate, lexicon, quality, records, suffix_model, toxicity, urls
+from kirana.llm import bpe, decontaminate, lexicon, line_dedup, quality, records, simhash, suffix_model, toxicity, urls
 from kirana.llm.common import WordHasher
 
 # All texts are made up for the tests.
@@ -75,6 +76,18 @@ def test_records_round_trip_in_order(spark):
         start += len(ids)
 
 
+def test_shuffled_records_are_all_there_in_another_order(spark):
+    definition = bpe.read_definition(records.BYTE_TOKENIZER)
+    tokenizer = bpe.load_tokenizer(definition)
+    docs = frame(spark, ODD).unionByName(frame(spark, ["no number"]).withColumn("doc_id", suffix_model.F.lit(None).cast("long")))
+    files = records.write_records(docs, definition, records.work_dir(spark, "records-test"))
+    ids = lambda text: tuple([*tokenizer.encode(text or "", add_special_tokens=False).ids, records.END_ID])
+    orders = [[(r.doc_id, tuple(r.ids)) for r in records.shuffled_records(spark, files, seed).collect()] for seed in (1, 1, 2)]
+    assert Counter(orders[0]) == Counter([*((i, ids(t)) for i, t in enumerate(ODD)), (None, ids("no number"))])
+    assert orders[0] == orders[1] != orders[2] and Counter(orders[0]) == Counter(orders[2])
+    assert not records.shuffled_records(spark, []).collect()
+
+
 def test_damaged_record_is_noticed():
     import io
     data = bytearray(b"\2" + records.framed(5, np.array([1, 2, 3], "<u2")))
@@ -130,6 +143,29 @@ def test_benchmark_items_in_long_and_edited_texts(spark):
     assert not decontaminate.find_items(frame(spark, texts), items.limit(0)).collect()
 
 
+def test_found_items_equal_comparing_every_pair(spark):
+    rng = random.Random(3)
+    words = [f"w{i}" for i in range(60)]
+    items = [rng.choices(words, k=rng.choice([5, 6, 9, 15, 40, 200])) for _ in range(40)]
+    texts = []
+    for k in range(120):  # an item with a few of its words changed or cut off, inside other words
+        item = list(items[k % len(items)])
+        for _ in range(rng.randint(0, 3)):
+            item[rng.randrange(len(item))] = "changed"
+        texts.append(" ".join([*rng.choices(words, k=rng.randint(0, 300)), *item[rng.randint(0, 2):], *rng.choices(words, k=rng.randint(0, 50))]))
+    shingles = lambda t: {tuple(t[i:i + 5]) for i in range(len(t) - 4)}
+    want = {}
+    for d, text in enumerate(texts):
+        there = shingles(text.split())
+        for i, item in enumerate(items):
+            share = len(shingles(item) & there) / len(shingles(item))
+            if share >= 0.8:
+                want[d, i] = pytest.approx(share)
+    table = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id int, text string")
+    found = decontaminate.find_items(frame(spark, texts), table).collect()
+    assert {(r.doc_id, r.item_id): r.containment for r in found} == want and 30 < len(want) < len(texts) + 10
+
+
 def test_short_items_and_items_named_by_text(spark):
     items = {"a": "Two words", "b": "one", "c": "exactly five words are here", "d": ""}
     texts = ["it has TWO, words", "words two", "one", "exactly five words are here now one", "exactly five words are there", None]
@@ -177,6 +213,18 @@ def test_blocks_reach_pages_by_links_only(spark):
     assert got == want and {"block", "allow"} <= set(want.values())
 
 
+def test_empty_tables_give_no_rows(spark):
+    none = frame(spark, ODD).limit(0)
+    definition = bpe.read_definition(records.BYTE_TOKENIZER)
+    files = records.write_records(none, definition, records.work_dir(spark, "records-test"))
+    pages = spark.createDataFrame([], "page_id long, url string, html string")
+    rules = spark.createDataFrame(urls.RULES, "host string, path string, verdict string")
+    for result in (quality.judge_texts(none), urls.judge_urls(pages, rules), line_dedup.drop_repeated_lines(none),
+                   suffix_model.score_texts(none, suffix_model.F.col("doc_id") < 3), simhash.group_near_duplicates(none),
+                   records.read_records(spark, files), records.shuffled_records(spark, files)):
+        assert not result.collect() and result.columns
+
+
 def test_word_hashes_tell_words_apart():
     hashes, counts = WordHasher(fold_case=True)([b"The cat", b"", b" the  CAT dog "])
     assert counts.tolist() == [2, 0, 3] and hashes[0] == hashes[2] and hashes[1] == hashes[3] and len(set(hashes.tolist())) == 3

@@ -19,6 +19,8 @@ Jobs in this module:
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -301,10 +303,11 @@ def profile_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 def profile_columns(lines: DataFrame, approx: bool = False) -> DataFrame:
     """Column profile of any table: one row per column.
 
-    Exact distinct counts over many columns make Spark expand every row once
-    per column before the (map-side combined) aggregate; with ``approx`` the
-    counts come from HyperLogLog sketches instead (about 1% error), which keep
-    a fixed-size buffer per column.
+    Each exact distinct count is an aggregate of its own, which reads one column
+    and sends its different values once per task. Together in one aggregate they
+    would copy every whole row once per column. With ``approx`` the counts come
+    from HyperLogLog sketches in the same pass as the rest (about 1% error);
+    prefer that where ``lines`` is costly to compute and not stored by column.
 
     Numeric columns are shifted by their minimum before the mean and the
     deviation are taken: ids near 7·10^16 lose all their spread in a plain
@@ -320,8 +323,9 @@ def profile_columns(lines: DataFrame, approx: bool = False) -> DataFrame:
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for name, numeric, stringy in fields:
         c = F.col(name)
-        distinct = F.approx_count_distinct(c, 0.01) if approx else F.count_distinct(c)
-        aggs += [F.count_if(c.isNull()).alias(f"{name}__nulls"), distinct.alias(f"{name}__distinct")]
+        aggs.append(F.count_if(c.isNull()).alias(f"{name}__nulls"))
+        if approx:
+            aggs.append(F.approx_count_distinct(c, 0.01).alias(f"{name}__distinct"))
         if numeric:
             d = (c - F.col(f"{name}__shift")).cast("double")
             aggs += [F.min(c).cast("double").alias(f"{name}__min"),
@@ -332,6 +336,9 @@ def profile_columns(lines: DataFrame, approx: bool = False) -> DataFrame:
             aggs += [F.min(F.length(c)).cast("int").alias(f"{name}__minlen"),
                      F.max(F.length(c)).cast("int").alias(f"{name}__maxlen")]
     stats = shifted.agg(*aggs)
+    if not approx:
+        alone = [lines.agg(F.struct(F.lit(name), F.count_distinct(name)).alias("_n")) for name, _, _ in fields]
+        stats = attach_row(stats, reduce(DataFrame.union, alone).agg(F.map_from_entries(F.collect_list("_n")).alias("_distinct")))
     null_double = F.lit(None).cast("double")
     null_int = F.lit(None).cast("int")
     rows = []
@@ -340,7 +347,7 @@ def profile_columns(lines: DataFrame, approx: bool = False) -> DataFrame:
             F.lit(name).alias("column_name"),
             F.col("_rows").alias("row_count"),
             F.col(f"{name}__nulls").cast("bigint").alias("null_count"),
-            F.col(f"{name}__distinct").cast("bigint").alias("distinct_count"),
+            (F.col(f"{name}__distinct") if approx else F.col("_distinct")[name]).cast("bigint").alias("distinct_count"),
             (F.col(f"{name}__min") if numeric else null_double).alias("min_value"),
             (F.col(f"{name}__max") if numeric else null_double).alias("max_value"),
             (F.col(f"{name}__mean") if numeric else null_double).alias("mean"),

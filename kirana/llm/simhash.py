@@ -58,7 +58,11 @@ def with_fingerprint(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Dat
 
 
 def near_pairs(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
-    """``(a, b)`` for all distinct values ``a < b`` of ``prints(simhash)`` within ``max_bits`` bits."""
+    """``(a, b)`` for all distinct values ``a < b`` of ``prints(simhash)`` within ``max_bits`` bits.
+
+    The index has many entries for each value, which Spark's size estimate leaves out.
+    So the join is told to shuffle; else all entries might be gathered for a broadcast.
+    """
     postings = []
     for k, free in enumerate(combinations(range(8), max_bits)):
         mask = sum(255 << (8 * i) for i in range(8) if i not in free)
@@ -66,7 +70,7 @@ def near_pairs(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
         postings.append(F.struct(F.lit(k).alias("positions"), F.col("simhash").bitwiseAND(F.lit(mask)).alias("bytes")))
     index = prints.select("simhash", F.explode(F.array(*postings)).alias("p")).select("simhash", "p.*")
     a, b = index.withColumnRenamed("simhash", "a"), index.withColumnRenamed("simhash", "b")
-    return (a.join(b, ["positions", "bytes"])
+    return (a.join(b.hint("merge"), ["positions", "bytes"])
             .where((F.col("a") < F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits))
             .select("a", "b"))
 

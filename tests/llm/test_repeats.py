@@ -7,8 +7,10 @@ import random
 import re
 
 import xxhash
+from pyspark.sql import functions as F
 
 from kirana.llm import line_dedup, simhash, substring_dedup
+from kirana.llm.common import staged
 from kirana.llm.components import connected_components
 
 
@@ -63,6 +65,13 @@ def test_near_pairs_have_no_gap_at_any_bit(spark):
     assert {(r.a, r.b) for r in got} == {(a, b) for a in values for b in values if a < b and ((a ^ b) & (2**64 - 1)).bit_count() <= 2}
 
 
+def test_near_pairs_are_not_gathered_for_a_broadcast(spark, capsys):
+    prints = staged(spark.range(1000).select(F.xxhash64("id").alias("simhash")), "test-prints")
+    simhash.near_pairs(prints).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_later_copies_of_line_runs_go(spark):
     rows = texts()
     for least in (1, 2, 3):

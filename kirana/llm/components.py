@@ -6,7 +6,7 @@ edges shrink to one star per component in a logarithmic number of rounds,
 whatever its shape. A node's smallest neighbour is found by an aggregate that
 combines before the shuffle, and handed back by a join whose large partitions
 adaptive execution can split, so a hub with millions of edges is no single
-task's work.
+task's work. Nothing is broadcast: stored edges are several times larger in memory.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ def _star(edges: DataFrame, larger: bool) -> DataFrame:
     """Edges point from ``u`` to ``v`` with ``u > v``."""
     both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v"))) if larger else edges
     least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-    joined = both.join(least, "u")
+    joined = both.join(least.hint("merge"), "u")
     if larger:
         moved = joined.where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
     else:

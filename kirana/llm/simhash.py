@@ -83,7 +83,7 @@ def near_groups(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     """
     classes = prints.groupBy("simhash").agg(F.min("doc_id").alias("first_doc"))
     groups = connected_components(near_pairs(classes.select("simhash"), max_bits))
-    joined = (classes.join(groups.withColumnRenamed("node", "simhash"), "simhash", "left")
+    joined = (classes.join(groups.withColumnRenamed("node", "simhash").hint("merge"), "simhash", "left")
               .withColumn("component", F.coalesce("component", "simhash")))
     least = joined.groupBy("component").agg(F.min("first_doc").alias("component_id"))
     return joined.join(least, "component").select("simhash", "component_id")
@@ -92,7 +92,7 @@ def near_groups(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
 def group_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """One row per row of ``docs(doc_id, text)``: fingerprint in hexadecimal and its group's smallest doc_id."""
     prints = staged(with_fingerprint(docs, shingle_words), "fingerprints")
-    return (prints.join(near_groups(prints, max_bits), "simhash")
+    return (prints.join(near_groups(prints, max_bits).hint("merge"), "simhash")
             .select("doc_id", F.lower(F.lpad(F.hex("simhash"), 16, "0")).alias("fingerprint"), "component_id"))
 
 

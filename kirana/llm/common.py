@@ -7,7 +7,8 @@ words in Python as ``WORD_BREAK`` does in Spark.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -31,9 +32,30 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     Later steps then start from stored rows: lost executors cost no recompute
     from the source, and every reader sees the same rows.
     """
-    path = work_dir(df.sparkSession, name)
+    return staged_for_now(df, name)[0]
+
+
+def staged_for_now(df: DataFrame, name: str) -> tuple[DataFrame, Callable[[], None]]:
+    """The same table as ``staged`` gives, and a function that deletes it, to call when nothing reads it any more."""
+    spark = df.sparkSession
+    path = work_dir(spark, name)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+    def drop() -> None:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+    return spark.read.schema(df.schema).parquet(path), drop
+
+
+def in_slices(make: Callable[[Callable[[DataFrame, str], DataFrame]], DataFrame], name: str, slices: int = 2) -> tuple[DataFrame, Callable[[], None]]:
+    """The table that ``make`` gives, built in several jobs one after the other, so that less is shuffled at a time.
+
+    ``make`` gets a function that takes a table and a column, and returns the rows whose
+    value in that column falls into the current slice.
+    """
+    made = [staged_for_now(make(lambda df, column, i=i: df.where(F.pmod(F.xxhash64(column), F.lit(slices)) == i)), name) for i in range(slices)]
+    return reduce(DataFrame.union, [table for table, _ in made]), lambda: [drop() for _, drop in made] and None
 
 
 def ascii_lower(text: Column) -> Column:

@@ -37,7 +37,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kirana.llm import word_contexts
-from kirana.llm.common import WordHasher, read_table, staged, utf8
+from kirana.llm.common import WordHasher, in_slices, read_table, staged, staged_for_now, utf8
 
 DEPTH, LEAST_SHARE = 5, 1e-4
 #: Evidence (in nats over all occurrences) that a context differs from its suffix.
@@ -173,17 +173,17 @@ def grow(contexts: DataFrame) -> Tree:
 
 
 def spell_words(words: DataFrame, tree: Tree) -> DataFrame:
-    """``(key, n, share)`` of all ``words(word, n)``: the word's key in runs, and the tree's probability of it."""
+    """``(word, key, n, share)`` of all ``words(word, n)``: the word's key in runs, and the tree's probability of it."""
     sent = words.sparkSession.sparkContext.broadcast(tree)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher(fold_case=True)
         for batch in batches:
             spellings = batch.column(0).to_pylist()
-            yield pa.RecordBatch.from_arrays([pa.array(word_contexts.word_keys(hasher, spellings).view(np.int64)), batch.column(1),
-                                              pa.array(10.0 ** sent.value.score(spellings), pa.float64())], ["key", "n", "share"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(word_contexts.word_keys(hasher, spellings).view(np.int64)), batch.column(1),
+                                              pa.array(10.0 ** sent.value.score(spellings), pa.float64())], ["word", "key", "n", "share"])
 
-    return words.select("word", "n").mapInArrow(run, "key long, n long, share double")
+    return words.select("word", "n").mapInArrow(run, "word binary, key long, n long, share double")
 
 
 def weigh_runs(hasher: WordHasher, texts: list[bytes], bits: np.ndarray, keys: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, pa.Array]:
@@ -228,27 +228,29 @@ def score_texts(docs: DataFrame, train: Column) -> DataFrame:
 
 
 def _score_texts(docs: DataFrame, train: Column) -> DataFrame:
-    words = staged(count_words(docs.where(train)), "word-counts")
-    tree = grow(staged(count_contexts(words), "context-counts"))
-    n_tokens, n_words = (int(x or 0) for x in words.agg(F.sum("n"), F.count("*")).first())
-    frequent = {bytes(r.word): r.n for r in words.where(F.col("n") >= FREQUENT_SHARE * n_tokens).collect()}
+    counted, drop_counted = staged_for_now(count_words(docs.where(train)), "word-counts")
+    contexts, drop_contexts = staged_for_now(count_contexts(counted), "context-counts")
+    words = staged(spell_words(counted, grow(contexts)), "words")
+    drop_contexts()
+    drop_counted()
+    n_tokens, n_words, spelled = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.coalesce(F.sum("share"), F.lit(0.0))).first()
     given_up = DISCOUNT * n_words / n_tokens if n_words else 1.0
-    own = staged(spell_words(words, tree), "word-shares")
-    unseen = float(np.log10(given_up * max(1 - (own.agg(F.sum("share")).first()[0] or 0.0), 1e-12)))
-    own = own.select("key", "n", F.log((F.col("n") - DISCOUNT) / max(n_tokens, 1) + given_up * F.col("share")).alias("p"))
-    weights = staged(word_contexts.run_weights(docs.where(train), own), "run-weights")
+    unseen = float(np.log10(given_up * max(1 - spelled, 1e-12)))
+    chance = (F.col("n") - DISCOUNT) / max(n_tokens, 1) + given_up * F.col("share")
+    frequent = {bytes(r.word): (r.n, r.own) for r in words.where(F.col("n") >= FREQUENT_SHARE * n_tokens).select("word", "n", F.log10(chance).alias("own")).collect()}
+    weights = word_contexts.run_weights(docs.where(train), words.select("key", "n", F.log(chance).alias("p")))
     common = weights.where(F.col("n") >= FREQUENT_SHARE * n_tokens).select("key", "weight").toArrow()
     common_keys = common["key"].to_numpy().view(np.uint64)
     order = np.argsort(common_keys)
     run_table = zlib.compress(word_contexts.key_filter(weights), 1), common_keys[order], common["weight"].to_numpy()[order]
-    sent = docs.sparkSession.sparkContext.broadcast((tree, frequent, len(frequent) == n_words, run_table))
+    sent = docs.sparkSession.sparkContext.broadcast((frequent, len(frequent) == n_words, run_table))
     schema = T.StructType([T.StructField("row", T.LongType()), docs.schema["doc_id"], *(
         T.StructField(c, t) for c, t in (("n_tokens", T.LongType()), ("n_known", T.LongType()), ("logs", T.DoubleType()),
                                          ("score", T.DoubleType()), ("rare", T.ArrayType(T.BinaryType())),
-                                         ("spelled", T.ArrayType(T.DoubleType())), ("runs", T.ArrayType(T.LongType()))))])
+                                         ("runs", T.ArrayType(T.LongType()))))])
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree, frequent, complete, (bits, *common) = sent.value
+        frequent, complete, (bits, *common) = sent.value
         run_table = np.frombuffer(zlib.decompress(bits), np.uint64), *common
         hasher = WordHasher(fold_case=True)
         slots: dict[bytes, int] = {}
@@ -265,39 +267,36 @@ def _score_texts(docs: DataFrame, train: Column) -> DataFrame:
                     slots, scores, logs, known = {}, scores[:0], logs[:0], known[:0]
                 new = [w for w in new if w not in slots]
                 slots.update(zip(new, range(len(slots), len(slots) + len(new))))
-                counts = np.fromiter((frequent.get(w, 0) for w in new), np.int64, len(new))
-                alone = given_up * 10.0 ** tree.score(new)
-                # Rare words wait for their counts with what the tree gives them.
-                own = np.log10(np.maximum(counts - DISCOUNT, 1e-300) / max(n_tokens, 1) + alone)
-                scores = np.concatenate([scores, np.where(counts > 0, own, unseen if complete else alone)])
+                counts, own = np.array([frequent.get(w, (0, unseen)) for w in new], float).reshape(-1, 2).T
+                scores = np.concatenate([scores, own])
                 logs = np.concatenate([logs, np.log10(counts + 1)])
                 known = np.concatenate([known, np.where(counts > 0, 1, 0 if complete else -1).astype(np.int8)])
-                columns = [[], [], [], [], [], []]
+                columns = [[], [], [], [], []]
                 for text, in_text in zip(texts, in_runs.tolist()):
                     at = np.fromiter(map(slots.__getitem__, text), np.int64, len(text))
                     state = known[at]
                     rare = np.flatnonzero(state < 0)
                     for c, x in zip(columns, (len(text), int((state == 1).sum()), logs[at].sum(), scores[at[state >= 0]].sum() + in_text,
-                                              [text[i] for i in rare.tolist()], scores[at[rare]])):
+                                              [text[i] for i in rare.tolist()])):
                         c.append(x)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(range(row, row + len(texts)), pa.int64()), part.column(0),
-                     *(pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.binary()),
-                                                                 pa.list_(pa.float64())))), rare_runs],
+                     *(pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.binary())))), rare_runs],
                     schema.names)
                 row += len(texts)
 
     scored = staged(docs.select("doc_id", "text").mapInArrow(run, schema), "scored-texts")
-    rare = (scored.select("row", F.explode(F.arrays_zip("rare", "spelled")).alias("r"))
-            .select("row", F.col("r.rare").alias("word"), F.col("r.spelled").alias("spelled"))
-            .join(words, "word", "left").groupBy("row")
-            .agg(F.count("n").alias("more"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 1)).alias("more_logs"),
-                 F.sum(F.coalesce(F.log10((F.col("n") - DISCOUNT) / max(n_tokens, 1) + F.col("spelled")), F.lit(unseen)))
-                 .alias("more_score")))
-    rare_runs = (scored.select("row", F.explode("runs").alias("key")).join(weights.select("key", "weight"), "key")
-                 .groupBy("row").agg(F.sum("weight").alias("run_score")))
+    rare_words = scored.select("row", F.explode("rare").alias("word"))
+    rare, _ = in_slices(lambda part: part(rare_words, "word").join(part(words, "word"), "word", "left").groupBy("row").agg(
+        F.count("n").alias("more"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 1)).alias("more_logs"),
+        F.sum(F.coalesce(F.log10(chance), F.lit(unseen))).alias("more_score")), "rare-words")
+    rare = rare.groupBy("row").agg(*(F.sum(c).alias(c) for c in ("more", "more_logs", "more_score")))
+    runs = scored.select("row", F.explode("runs").alias("key"))
+    rare_runs, _ = in_slices(lambda part: part(runs, "key").join(part(weights.select("key", "weight"), "key"), "key")
+                             .groupBy("row").agg(F.sum("weight").alias("run_score")), "rare-runs")
+    rare_runs = rare_runs.groupBy("row").agg(F.sum("run_score").alias("run_score"))
     zero = lambda c: F.coalesce(F.col(c), F.lit(0))
-    return (scored.drop("rare", "spelled", "runs").join(rare, "row", "left").join(rare_runs, "row", "left")
+    return (scored.drop("rare", "runs").join(rare, "row", "left").join(rare_runs, "row", "left")
             .select("doc_id", (~train).alias("held_out"), "n_tokens", (F.col("n_known") + zero("more")).alias("n_known"),
                     F.lit(n_tokens).cast("long").alias("train_tokens"),
                     (F.col("logs") + zero("more_logs") - F.col("n_tokens") * F.log10(F.lit(float(n_tokens + n_words + 1)))).alias("base_score"),

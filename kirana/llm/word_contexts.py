@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kirana.llm.common import WordHasher, distinct, mixed, staged, utf8
+from kirana.llm.common import WordHasher, distinct, in_slices, mixed, staged, staged_for_now, utf8
 
 DEPTH = 2
 DISCOUNT = 0.5
@@ -35,6 +35,8 @@ EDGE = np.uint64(0x5851F42D4C957F2D)
 FILTER_BITS = 1 << 27
 #: Runs that a task counts before it hands its counts on.
 REMEMBERED = 4_000_000
+#: Runs that are counted together, about; more text makes more such groups, not larger ones.
+GROUPED = 200_000
 
 
 def joined(context: np.ndarray, suffix: np.ndarray) -> np.ndarray:
@@ -84,10 +86,11 @@ def may_have(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return (bits[(at >> np.uint64(6)).astype(np.int64)] >> (at & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
-def count_runs(docs: DataFrame, depth: int, shorter: np.ndarray) -> DataFrame:
+def count_runs(docs: DataFrame, depth: int, shorter: np.ndarray, groups: int = 1) -> DataFrame:
     """``(key, context, suffix, n)`` of all runs of ``depth + 1`` words that occur twice or more.
 
-    shorter: a filter of the runs one word shorter that do; no other run can.
+    shorter: a filter of the runs one word shorter that do; no other run can. Runs are
+    dealt to ``groups`` groups by their keys, and travel packed: most occur only once.
     """
     # Few bits are set unless the corpus is large, so little is sent.
     sent = docs.sparkSession.sparkContext.broadcast(zlib.compress(shorter, 1))
@@ -98,10 +101,15 @@ def count_runs(docs: DataFrame, depth: int, shorter: np.ndarray) -> DataFrame:
 
         def told() -> pa.RecordBatch:
             context, suffix = (np.concatenate(x) for x in zip(*parts))
-            first, codes = distinct(joined(context, suffix))
-            n = np.bincount(codes)
-            return pa.RecordBatch.from_arrays([pa.array(context[first].view(np.int64)), pa.array(suffix[first].view(np.int64)), pa.array(n)],
-                                              ["context", "suffix", "n"])
+            key = joined(context, suffix)
+            first, codes = distinct(key)
+            group = (key[first] % np.uint64(groups)).astype(np.int64)
+            order = np.lexsort((context[first], group))  # equal contexts side by side compress well
+            group, first, n = group[order], first[order], np.bincount(codes)[order].astype(np.uint32)
+            cuts = np.flatnonzero(np.diff(group, prepend=-1))
+            packed = [[x.tobytes() for x in np.split(column, cuts[1:])] for column in (context[first], suffix[first], n)]
+            return pa.RecordBatch.from_arrays([pa.array(group[cuts]), *(pa.array(x, pa.binary()) for x in packed)],
+                                              ["group", "context", "suffix", "n"])
 
         for batch in batches:
             for k in range(0, batch.num_rows, 500):
@@ -115,13 +123,27 @@ def count_runs(docs: DataFrame, depth: int, shorter: np.ndarray) -> DataFrame:
         if size:
             yield told()
 
-    def keyed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            context, suffix = (batch.column(i).to_numpy().view(np.uint64) for i in (0, 1))
-            yield pa.RecordBatch.from_arrays([pa.array(joined(context, suffix).view(np.int64)), *batch.columns], ["key", *batch.schema.names])
+    def summed(packed: pa.Table) -> pa.Table:
+        context, suffix, n = (np.frombuffer(b"".join(packed[c].to_pylist()), t)
+                              for c, t in (("context", np.uint64), ("suffix", np.uint64), ("n", np.uint32)))
+        key = joined(context, suffix)
+        first, codes = distinct(key)
+        n = np.bincount(codes, n).astype(np.int64)
+        first, n = first[n > 1], n[n > 1]
+        return pa.table({"key": key[first].view(np.int64), "context": context[first].view(np.int64), "suffix": suffix[first].view(np.int64), "n": n})
+
+    return (docs.select("text").mapInArrow(run, "group long, context binary, suffix binary, n binary")
+            .groupBy("group").applyInArrow(summed, "key long, context long, suffix long, n long"))
+
 
-    return (docs.select("text").mapInArrow(run, "context long, suffix long, n long").groupBy("context", "suffix").agg(F.sum("n").alias("n"))
-            .where("n > 1").mapInArrow(keyed, "key long, context long, suffix long, n long"))
+def run_chances(found: DataFrame, contexts: DataFrame, suffixes: DataFrame) -> DataFrame:
+    """``found`` with what each context leaves to its suffix (left), and the last word's chance by the suffix (less) and in full."""
+    left = (found.groupBy("context").agg(F.sum("n").alias("followed"), F.count("*").alias("kinds"))
+            .join(contexts.select(F.col("key").alias("context"), F.col("n").alias("all")), "context")
+            .select("context", "all", F.log((F.col("all") - F.col("followed") + DISCOUNT * F.col("kinds")) / F.col("all")).alias("left")))
+    return (found.join(left, "context").join(suffixes.select(F.col("key").alias("suffix"), F.col("p").alias("less")), "suffix")
+            .withColumn("full", F.log((F.col("n") - DISCOUNT) / F.col("all") + F.exp(F.col("left") + F.col("less"))))
+            .select("key", "context", "n", "all", "left", "less", "full"))
 
 
 def run_weights(docs: DataFrame, words: DataFrame) -> DataFrame:
@@ -129,22 +151,26 @@ def run_weights(docs: DataFrame, words: DataFrame) -> DataFrame:
 
     words: ``(key, n, p)`` of every word in ``docs``, p the natural logarithm of its own probability.
     """
-    shorter, weights = words, None
+    shorter, weights, drops = words, None, []
+    groups = 1 + int(words.agg(F.sum("n")).first()[0] or 0) // GROUPED
     for depth in range(1, DEPTH + 1):
-        found = staged(count_runs(docs, depth, key_filter(shorter.where("n > 1"))), "word-runs")
-        left = (found.groupBy("context").agg(F.sum("n").alias("followed"), F.count("*").alias("kinds"))
-                .join(shorter.select(F.col("key").alias("context"), F.col("n").alias("all")), "context")
-                .select("context", "all", F.log((F.col("all") - F.col("followed") + DISCOUNT * F.col("kinds")) / F.col("all")).alias("left")))
-        rows = staged(found.join(left, "context").join(shorter.select(F.col("key").alias("suffix"), F.col("p").alias("less")), "suffix")
-                      .withColumn("full", F.log((F.col("n") - DISCOUNT) / F.col("all") + F.exp(F.col("left") + F.col("less"))))
-                      .select("key", "context", "n", "all", "left", "less", "full"), "word-run-chances")
-        kept = staged(rows.groupBy("context").agg(F.sum(F.expr("n * (full - less)")).alias("gain"), F.sum("n").alias("followed"),
-                                                  F.max("all").alias("n"), F.max("left").alias("left"))
-                      .where(F.expr("gain + (n - followed) * left") >= LEAST_DIVERGENCE).select("context", "n", "left"), "word-contexts")
-        shorter = staged(rows.join(kept.select("context", F.lit(True).alias("kept")), "context", "left")
-                         .select("key", "n", F.expr("if(kept, full, less)").alias("p"), F.expr("if(kept, full - less - left, 0D)").alias("weight")),
-                         "word-run-weights")
+        found, drop_found = staged_for_now(count_runs(docs, depth, key_filter(shorter.where("n > 1")), groups), "word-runs")
+        rows, drop_rows = in_slices(lambda part: run_chances(part(found, "context"), part(shorter, "key"), shorter), "word-run-chances")
+        drop_found()
+        kept, drop_kept = staged_for_now(
+            rows.groupBy("context").agg(F.sum(F.expr("n * (full - less)")).alias("gain"), F.sum("n").alias("followed"),
+                                        F.max("all").alias("n"), F.max("left").alias("left"))
+            .where(F.expr("gain + (n - followed) * left") >= LEAST_DIVERGENCE).select("context", "n", "left"), "word-contexts")
+        shorter = (rows.join(kept.select("context", F.lit(True).alias("kept")), "context", "left")
+                   .select("key", "n", F.expr("if(kept, full, less)").alias("p"), F.expr("if(kept, full - less - left, 0D)").alias("weight")))
+        # No longer run reads the longest ones, only their weights count.
+        shorter, drop_shorter = staged_for_now(shorter if depth < DEPTH else shorter.where("weight <> 0"), "word-run-weights")
+        drop_rows()
+        drops += [drop_kept, drop_shorter]
         new = (shorter.where("weight <> 0").select("key", "n", "weight")
                .union(kept.select("context", "n", "left")))
         weights = new if weights is None else weights.union(new)
-    return weights.groupBy("key").agg(F.max("n").alias("n"), (F.sum("weight") / log(10)).alias("weight"))
+    weights = staged(weights.groupBy("key").agg(F.max("n").alias("n"), (F.sum("weight") / log(10)).alias("weight")), "run-weights")
+    for drop in drops:
+        drop()
+    return weights

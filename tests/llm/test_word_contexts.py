@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from math import log, log10
+from pathlib import Path
 
 import numpy as np
 import pytest
 
 from kirana.llm import suffix_model, word_contexts
 from kirana.llm.common import WordHasher
+from kirana.session import ensure_checkpoint_dir
 
 TEXTS = ["red box opens", "blue box closes"] * 30 + ["the cat sat down"] * 30 + ["a dog ran off"] * 30 + ["the dog sat", "a cat ran", "dog the off", ""] * 9 + ["once", "cat cat cat"]
 
@@ -21,6 +23,14 @@ def test_known_word_order_scores_higher(spark):
     assert right.base_score == pytest.approx(wrong.base_score) and right.score > wrong.score + 2
 
 
+def test_scoring_keeps_only_tables_that_its_result_reads(spark):
+    folder = Path(ensure_checkpoint_dir(spark).removeprefix("file:")) / "kirana-work"
+    before = set(folder.glob("*"))
+    docs = spark.createDataFrame(list(enumerate(TEXTS)), "doc_id long, text string")
+    assert suffix_model.score_texts(docs, suffix_model.F.col("doc_id") >= 0).count() == len(TEXTS)
+    assert {p.name.rpartition("-")[0] for p in set(folder.glob("*")) - before} == {"words", "run-weights", "scored-texts", "rare-words", "rare-runs"}
+
+
 def test_run_weights_match_a_plain_model(spark):
     sentences = [["", *t.split(), ""] for t in TEXTS]
     own = Counter(w for s in sentences for w in s[1:])

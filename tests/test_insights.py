@@ -153,6 +153,16 @@ def test_similar_names_are_found(spark):
     assert len(found) >= 0.9 * len(true) and {(1, 2), (1, 3), (2, 3), (6, 7)} <= set(found)
 
 
+def test_pairs_of_similar_names_are_not_shuffled(spark, capsys):
+    # Made-up catalogue: one name with more products than are compared together, and one close to it.
+    products = spark.range(250).select(F.col("id").alias("product_id"), F.when(F.col("id") < 240, "red lamp").otherwise("red lamps").alias("product_name"))
+    found = catalogue.similar_names(products)
+    found.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Join") == 1 and "Broadcast" not in plan and "Aggregate" not in plan
+    assert sorted((r.product_a, r.product_b) for r in found.collect()) == list(combinations(range(250), 2))
+
+
 def test_daily_forecast_beats_repeating_last_year_and_sees_no_later_sales(spark, scratch_dir):
     source = data_dir("sf0.01")
     forecast = daily.daily_festival_forecast(spark, source, scratch_dir)

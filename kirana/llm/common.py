@@ -55,7 +55,12 @@ def in_slices(make: Callable[[Callable[[DataFrame, str], DataFrame]], DataFrame]
     value in that column falls into the current slice.
     """
     made = [staged_for_now(make(lambda df, column, i=i: df.where(F.pmod(F.xxhash64(column), F.lit(slices)) == i)), name) for i in range(slices)]
-    return reduce(DataFrame.union, [table for table, _ in made]), lambda: [drop() for _, drop in made] and None
+
+    def drop() -> None:
+        for _, drop_slice in made:
+            drop_slice()
+
+    return reduce(DataFrame.union, [table for table, _ in made]), drop
 
 
 def ascii_lower(text: Column) -> Column:

@@ -34,6 +34,10 @@ NEVER = np.uint8(255)
 BLOCK = 1 << 16
 BREAKS = b".,;:!?\n\v\f\r"
 COUNTS = "lang string, since int, phrase string, n long"
+#: Bytes of text that are counted together, and that are hashed at a time: hashing takes some 50 bytes a byte.
+COUNTED, HASHED = 1 << 22, 1 << 19
+#: Phrases that a task hands on at a time.
+HANDED_ON = 1 << 16
 
 
 class PhraseScanner:
@@ -57,15 +61,15 @@ class PhraseScanner:
     def counts(self, texts: list[bytes], lang: str) -> Iterator[tuple[np.ndarray, pa.Array, np.ndarray]]:
         """``(since, phrases, counts)`` for each length; ``since`` is the scan that first counted the phrase."""
         starts, ends, _, joined = self.hasher.spans(texts)
-        hashes, _ = self.hasher(texts)
-        if not len(hashes):
+        if not len(starts):
             return
+        hashes = np.concatenate([self.hasher(part)[0] for _, part in slices(texts, HASHED)])
         first, word = distinct(hashes)
         joined = joined.lower()
         vocabulary = pa.array([joined[a:b] for a, b in zip(starts[first].tolist(), ends[first].tolist())], pa.binary()).cast("string")
         if self.scan < self.shards:
             yield np.zeros(len(first), np.int32), vocabulary, np.bincount(word)
-        broken = np.cumsum(self.is_break[np.frombuffer(joined, np.uint8)])
+        broken = np.cumsum(self.is_break[np.frombuffer(joined, np.uint8)], dtype=np.int32)
         tied = broken[ends[:-1] - 1] == broken[starts[1:]]
         whole = np.ones(len(word), bool)
         for length in range(2, self.most_words + 1):
@@ -96,11 +100,13 @@ def _scanned(docs: DataFrame, reached: np.ndarray, scan: int, shards: int, most_
         scanner = PhraseScanner(np.frombuffer(zlib.decompress(sent.value), np.uint8), scan, shards, most_words)
         for batch in batches:
             for lang in pc.unique(batch.column(0)).to_pylist():
-                texts = utf8(batch.column(1).filter(pc.equal(batch.column(0), lang)))
-                for _, part in slices(texts, 1 << 22):
+                own = batch.column(1).filter(pc.equal(batch.column(0), lang))
+                texts = (t for k in range(0, len(own), 500) for t in utf8(own.slice(k, 500)))
+                for _, part in slices(texts, COUNTED):
                     for since, phrases, n in scanner.counts(part, lang):
-                        yield pa.RecordBatch.from_arrays([pa.repeat(lang, len(n)), pa.array(since), phrases, pa.array(n, pa.int64())],
-                                                         ["lang", "since", "phrase", "n"])
+                        found = pa.RecordBatch.from_arrays([pa.repeat(lang, len(n)), pa.array(since), phrases, pa.array(n, pa.int64())],
+                                                           ["lang", "since", "phrase", "n"])
+                        yield from (found.slice(k, HANDED_ON) for k in range(0, len(n), HANDED_ON))
 
     shard = docs.where(F.pmod(F.xxhash64("lang", "text"), F.lit(shards)) == scan % shards)
     return shard.select("lang", "text").mapInArrow(run, COUNTS)

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import re
+import tracemalloc
 from collections import Counter
 from itertools import permutations
 
+import numpy as np
 import pytest
 
 from kirana.llm import bpe, filter_audit, phrases, token_counts
@@ -116,5 +118,16 @@ def test_collocations_are_scored_cut_and_dropped(spark):
     assert got == [("en", 1, "new york", big, big, big, 9 * big, 1_000_000), ("en", 2, "a b c", 15, 90, 16, 9 * big, 156_250)]
 
 
+def test_scanning_takes_little_memory():
+    texts = [b" ".join(b"w%d" % (i * j % 9973) for j in range(400)) for i in range(2000)]
+    scanner = phrases.PhraseScanner(np.zeros(1 << phrases.SLOT_BITS, np.uint8), 1)
+    tracemalloc.start()
+    counts = {len(p[0].as_py().split()): int(n.sum()) for _, p, n in scanner.counts(texts, "en")}
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert counts == {1: 800_000, 2: 798_000, 3: 796_000}
+    assert peak < 40 * sum(map(len, texts))
+
+
 def test_no_documents_have_no_collocations(spark):
     assert not phrases.mine_collocations(spark.createDataFrame([], "lang string, text string")).collect()

@@ -17,6 +17,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
@@ -77,23 +78,42 @@ class PartEncoder:
             loose = [p for p in others if p and not p[0].isspace() and not p[-1].isspace()]
             self.ids.update((p, np.array(ids, "<u4").tobytes()) for p, ids in zip(loose, self.merged([" " + p for p in loose])))
 
-    def encode(self, texts: list[str | None]) -> Iterator[bytes]:
+    def encode(self, texts: list[str | None] | pa.Array) -> Iterator[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers; none for NULL."""
+        texts = pc.fill_null(pa.array(texts, pa.string()), "")
         for k in range(0, len(texts), 500):
-            split = [(t or "").split(" ") for t in texts[k: k + 500]]
-            new = set().union(*split)
+            part = texts.slice(k, 500)
+            split = pc.split_pattern(part, " ")
+            coded = split.flatten().dictionary_encode()
+            parts, code = coded.dictionary.to_numpy(zero_copy_only=False).tolist(), coded.indices.to_numpy().astype(np.int64)
+            starts = np.append(0, np.cumsum(pc.list_value_length(split).to_numpy()))
+            new = [p for p in parts if p not in self.ids]
             if len(self.ids) + len(new) > REMEMBERED:
-                self.ids = {}
-            self.learn([p for p in new if p not in self.ids])
+                self.ids, new = {}, parts
+            self.learn(new)
+            known = [*map(self.ids.__getitem__, parts)]
+            # Texts where white space ties parts together are merged whole, in place of their first part.
+            tied = np.fromiter((ids is None for ids in known), bool, len(known))[code]
+            whole = np.logical_or.reduceat(tied, starts[:-1]) & (np.diff(starts) > 1)
             # The first part follows no space, so it is merged on its own.
-            firsts = self.merged([s[0] for s in split])
-            for i, parts in enumerate(split):
-                known = [*map(self.ids.__getitem__, parts)]
-                if None in known and len(parts) > 1:
-                    yield np.array(self.merged([texts[k + i]])[0], "<u4").tobytes()
-                else:
-                    known[0] = np.array(firsts[i], "<u4").tobytes()
-                    yield b"".join(known)
+            firsts = [parts[c] for c in code[starts[:-1]].tolist()]
+            for i in np.flatnonzero(whole).tolist():
+                firsts[i] = part[i].as_py()
+            firsts = self.merged(firsts)
+            code[np.repeat(whole, np.diff(starts))] = len(known)
+            code[starts[:-1]] = len(known) + 1 + np.arange(len(part))
+            flat = [ids or b"" for ids in known] + [b""] + [np.array(ids, "<u4").tobytes() for ids in firsts]
+            yield from gathered(flat, code, starts)
+
+
+def gathered(values: list[bytes], code: np.ndarray, starts: np.ndarray) -> Iterator[bytes]:
+    """For each of the runs of ``code`` that begin at ``starts``: its values' 32-bit integers, one after the other."""
+    sizes = np.fromiter(map(len, values), np.int64, len(values)) // 4
+    begins = np.cumsum(sizes) - sizes
+    ends = np.append(0, np.cumsum(sizes[code]))
+    at = np.repeat(begins[code] - ends[:-1], sizes[code]) + np.arange(ends[-1])
+    flat, cuts = np.frombuffer(b"".join(values), "<u4")[at].tobytes(), (4 * ends[starts]).tolist()
+    return (flat[a:b] for a, b in zip(cuts, cuts[1:]))
 
 
 @lru_cache(maxsize=1)
@@ -146,7 +166,7 @@ def encode_texts(docs: DataFrame, definition: str, digest: bool = False) -> Data
             for k in range(0, batch.num_rows, 500):
                 part = batch.slice(k, 500)
                 columns = [[], [], []]
-                for ids in encoder.encode(part.column(1).to_pylist()):
+                for ids in encoder.encode(part.column(1)):
                     columns[0].append(len(ids) // 4)
                     text = decode(np.frombuffer(ids, "<u4"))
                     columns[1].append(hashlib.sha256(ids).hexdigest() if digest else np.frombuffer(ids, "<i4"))

@@ -16,6 +16,8 @@ import regex
 _PLAIN = r"!-;=-~¡-įı-ɏ"
 _SIMPLE = regex.compile(rf"[{_PLAIN}](?:[{_PLAIN}\n]{{0,22}}[{_PLAIN}])?")
 _NONE = np.int32(2**31 - 1)
+#: Words whose ids a merger remembers: parts often differ only in the punctuation around a word.
+REMEMBERED = 500_000
 
 
 def _byte_symbols() -> list[str]:
@@ -33,6 +35,7 @@ class Merger:
         model, vocab = spec["model"], spec["model"]["vocab"]
         suffix = model["end_of_word_suffix"] or ""
         self.lower = bool(spec["normalizer"])
+        self.merged: dict[str, bytes] = {}
         #: With a splitting pattern white space is dropped; else a space opens the word after it.
         split = (spec["pre_tokenizer"].get("pretokenizers") or [{}])[0].get("pattern")
         self.keeps_space = split is None
@@ -51,6 +54,10 @@ class Merger:
         self.mask = np.int64(slots - 1)
         self.may_merge = np.zeros(slots, bool)
         self.may_merge[self._slot(keys)] = True
+        #: One pair of each slot; the few others are searched for.
+        self.held = np.zeros(slots, np.int32)
+        self.held[self._slot(keys)] = np.arange(len(keys))
+        self.crowded = np.bincount(self._slot(keys), minlength=slots) > 1
 
     def _slot(self, keys: np.ndarray) -> np.ndarray:
         return (keys ^ (keys >> 17)) & self.mask
@@ -60,7 +67,10 @@ class Merger:
         out = np.full(keys.shape, _NONE, np.int32)
         at = np.flatnonzero(self.may_merge[self._slot(keys)] & (left >= 0) & (right >= 0))
         wanted = keys.ravel()[at] if keys.ndim > 1 else keys[at]
-        found = np.minimum(np.searchsorted(self.keys, wanted), len(self.keys) - 1)
+        slot = self._slot(wanted)
+        found = self.held[slot]
+        others = np.flatnonzero(self.crowded[slot])
+        found[others] = np.minimum(np.searchsorted(self.keys, wanted[others]), len(self.keys) - 1)
         ok = self.keys[found] == wanted
         out.ravel()[at[ok]] = self.ranks[found[ok]]
         return out
@@ -83,10 +93,15 @@ class Merger:
             found = [self.pattern.findall(p) for p in joined[1:].split(" ")]
             per_part = np.fromiter(map(len, found), np.int64)
             words = [w for f in found for w in f]
-        ids, counts = self._merge_words([w.encode() for w in words])
-        ends = np.concatenate([[0], np.cumsum(counts)])[np.concatenate([[0], np.cumsum(per_part)])] * 4
-        flat, ends = ids.astype("<u4").tobytes(), ends.tolist()
-        return [flat[a:b] for a, b in zip(ends, ends[1:])]
+        new = set(words).difference(self.merged)
+        if len(self.merged) + len(new) > REMEMBERED:
+            self.merged, new = {}, set(words)
+        new = [*new]
+        ids, counts = self._merge_words([w.encode() for w in new])
+        flat, ends = ids.astype("<u4").tobytes(), [0, *(4 * np.cumsum(counts)).tolist()]
+        self.merged.update(zip(new, [flat[a:b] for a, b in zip(ends, ends[1:])]))
+        found, ends = [*map(self.merged.__getitem__, words)], [0, *np.cumsum(per_part).tolist()]
+        return [b"".join(found[a:b]) for a, b in zip(ends, ends[1:])]
 
     def _merge_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         lengths = np.fromiter(map(len, words), np.int64, len(words))

@@ -94,7 +94,7 @@ def write_records(docs: DataFrame, definition: str, folder: str, end_id: int | N
             for batch in batches:
                 for k in range(0, batch.num_rows, 500):
                     part = batch.slice(k, 500)
-                    for doc_id, ids in zip(part.column(0).to_pylist(), encoder.encode(part.column(1).to_pylist())):
+                    for doc_id, ids in zip(part.column(0).to_pylist(), encoder.encode(part.column(1))):
                         ids = np.concatenate([np.frombuffer(ids, "<u4").astype(kind), end])
                         record = framed(doc_id, ids)
                         out.write(record)

@@ -118,6 +118,18 @@ def test_collocations_are_scored_cut_and_dropped(spark):
     assert got == [("en", 1, "new york", big, big, big, 9 * big, 1_000_000), ("en", 2, "a b c", 15, 90, 16, 9 * big, 156_250)]
 
 
+@pytest.mark.parametrize("name", [bpe.WORD_TOKENIZER, token_counts.TOKENIZER])
+def test_words_are_merged_once_whatever_surrounds_them(name, monkeypatch):
+    encoder = bpe.PartEncoder(bpe.read_definition(name))
+    merged, merge = [], encoder.merger._merge_words
+    monkeypatch.setattr(encoder.merger, "_merge_words", lambda words: merged.extend(words) or merge(words))
+    texts = [*ODD, "a ouha b", "a ouha, b", "a (ouha) b", "a ouha.\nOuha b", "a \n b c", "\n"]
+    for _ in range(2):
+        got = [np.frombuffer(ids, "<u4").tolist() for text in texts for ids in encoder.encode([text])]
+        assert got == [encoder.tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts]
+    assert b"ouha" in {w.strip() for w in merged} and len(merged) == len({*merged})
+
+
 def test_scanning_takes_little_memory():
     texts = [b" ".join(b"w%d" % (i * j % 9973) for j in range(400)) for i in range(2000)]
     scanner = phrases.PhraseScanner(np.zeros(1 << phrases.SLOT_BITS, np.uint8), 1)

@@ -161,6 +161,27 @@ def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return first, codes
 
 
+def ordered(keys: np.ndarray) -> np.ndarray:
+    """The indexes that sort ``keys``, which are evenly spread hashes.
+
+    Sorting values is many times faster than sorting indexes by them, so each index takes
+    the place of its key's last bits. Few keys differ in these alone; they are put right after.
+    """
+    bits = np.uint64(len(keys).bit_length())
+    order = np.sort(keys >> bits << bits | np.arange(len(keys), dtype=np.uint64))
+    order = (order & np.uint64((1 << int(bits)) - 1)).astype(np.int64)
+    found = keys[order]
+    return order if (found[1:] >= found[:-1]).all() else order[np.argsort(found, kind="stable")]
+
+
+def tallied(keys: np.ndarray, n: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The index of one occurrence of each different key, and the number of all, or the sum of their ``n``."""
+    order = ordered(keys)
+    found = keys[order]
+    starts = np.flatnonzero(np.append(True, found[1:] != found[:-1])[:len(keys)])
+    return order[starts], np.diff(np.append(starts, len(keys))) if n is None else np.add.reduceat(n[order], starts)
+
+
 def slices(texts: Iterable[bytes], most: int = 1 << 20) -> Iterator[tuple[int, list[bytes]]]:
     """Consecutive texts of about ``most`` bytes together, with the index of the first."""
     part: list[bytes] = []

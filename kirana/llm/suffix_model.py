@@ -19,13 +19,14 @@ kept context of words before it, which backs off to the word's own (``word_conte
 
 All counts come from all training documents. The most frequent words' counts and
 runs' weights go to every task; the others, of which there is no bound, are joined.
+Once counted, words are told apart by their 64-bit hashes.
 """
 
 from __future__ import annotations
 
 import zlib
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
 
@@ -37,7 +38,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kirana.llm import word_contexts
-from kirana.llm.common import WordHasher, in_slices, read_table, staged, staged_for_now, utf8
+from kirana.llm.common import WordHasher, in_slices, mixed, ordered, read_table, staged, staged_for_now, tallied, utf8
 
 DEPTH, LEAST_SHARE = 5, 1e-4
 #: Evidence (in nats over all occurrences) that a context differs from its suffix.
@@ -45,9 +46,11 @@ LEAST_DIVERGENCE = 20.0
 #: Weight of the suffix's distribution, in occurrences.
 SMOOTHING = 4.0
 DISCOUNT = 0.5
-#: Least share of the training tokens of a word whose count all tasks get: at most half a million words have it.
-FREQUENT_SHARE = 2e-6
+#: The most words whose counts, and runs whose weights, all tasks get.
+FREQUENT_WORDS, FREQUENT_RUNS = 1_000_000, 3_000_000
 REMEMBERED = 500_000
+#: Followers of contexts that a task holds before it adds them up.
+ADDED_UP = 4_000_000
 #: The word that stands for a text's end; no word of a text is empty.
 END = b""
 
@@ -88,17 +91,20 @@ def spelled(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 def count_contexts(words: DataFrame) -> DataFrame:
     """``(key, n)``: how often a symbol follows a context. The key's last byte is the symbol, the ones before the context."""
 
-    def summed(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        keys, at = np.unique(np.concatenate(keys), return_inverse=True)
-        return keys, np.bincount(at, np.concatenate(counts), len(keys))
+    def summed(made: list[np.ndarray], weights: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        keys = np.concatenate(made)
+        first, n = tallied(mixed(keys.view(np.uint64)), np.concatenate(weights))
+        return keys[first], n
+
+    def told(keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(keys), pa.array(counts.astype(np.int64))], ["key", "n"])
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, counts = np.zeros(0, np.int64), np.zeros(0)
+        made, weights = [], []
         for batch in batches:
             data, starts = spelled(batch.column(0).to_pylist())
             place = np.arange(len(data)) - np.repeat(starts, np.diff(np.append(starts, len(data))))
             weight = np.repeat(batch.column(1).to_numpy().astype(float), np.diff(np.append(starts, len(data))))
-            made, weights = [keys], [counts]
             key = data.astype(np.int64)
             for depth in range(DEPTH + 1):
                 if depth:
@@ -106,9 +112,14 @@ def count_contexts(words: DataFrame) -> DataFrame:
                 follows = place > max(depth - 1, 0)
                 made.append(key[follows])
                 weights.append(weight[follows])
-            keys, counts = summed(made, weights)
-        if len(keys):
-            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(counts.astype(np.int64))], ["key", "n"])
+            if sum(map(len, made)) > ADDED_UP:
+                keys, counts = summed(made, weights)
+                made, weights = [keys], [counts]
+                if len(keys) > ADDED_UP // 2:
+                    yield told(keys, counts)
+                    made, weights = [], []
+        if made:
+            yield told(*summed(made, weights))
 
     return words.select("word", "n").mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
@@ -186,22 +197,41 @@ def spell_words(words: DataFrame, tree: Tree) -> DataFrame:
     return words.select("word", "n").mapInArrow(run, "word binary, key long, n long, share double")
 
 
-def weigh_runs(hasher: WordHasher, texts: list[bytes], bits: np.ndarray, keys: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+def most_frequent(counts: DataFrame, most: int) -> DataFrame:
+    """The rows of ``counts`` with the highest ``n``, not more than about ``most``."""
+    total = counts.count()
+    if total <= most:
+        return counts
+    return counts.where(F.col("n") > counts.agg(F.percentile_approx("n", 1 - most / total)).first()[0])
+
+
+def look_up(keys: np.ndarray, wanted: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Places of the wanted keys in the sorted ``keys`` with their owners, and the keys that aren't there with theirs."""
+    order = ordered(wanted)  # neighbours are looked up one after the other, which memory caches like
+    wanted, owner = wanted[order], owner[order]
+    at = np.minimum(np.searchsorted(keys, wanted), max(len(keys) - 1, 0))
+    given = keys[at] == wanted if len(keys) else np.zeros(len(wanted), bool)
+    return at[given], owner[given], wanted[~given], owner[~given]
+
+
+def by_owner(keys: np.ndarray, owner: np.ndarray, owners: int) -> pa.ListArray:
+    offsets = np.append(0, np.cumsum(np.bincount(owner, minlength=owners)))
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(keys[np.argsort(owner, kind="stable")].view(np.int64)))
+
+
+def weigh_runs(hasher: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]], texts: list[bytes],
+               bits: np.ndarray, keys: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, pa.Array]:
     """Each text's sum of the given runs' weights, and the keys of its other runs that may have one."""
     total, others, owners = np.zeros(len(texts)), [], []
     for depth, (context, suffix, text) in enumerate(word_contexts.runs(hasher, texts), 1):
         # A single word weighs as a context of the next; a longer run also as what follows one.
         for found, owner in [(context, text)] * (depth == 1) + [(word_contexts.joined(context, suffix), text)]:
             maybe = word_contexts.may_have(bits, found)
-            found, owner = found[maybe], owner[maybe]
-            at = np.minimum(np.searchsorted(keys, found), max(len(keys) - 1, 0))
-            given = keys[at] == found if len(keys) else np.zeros(len(found), bool)
-            total += np.bincount(owner[given], weights[at[given]], len(texts))
-            others.append(found[~given])
-            owners.append(owner[~given])
-    owner = np.concatenate(owners)
-    offsets = np.append(0, np.cumsum(np.bincount(owner, minlength=len(texts))))
-    return total, pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate(others)[np.argsort(owner, kind="stable")].view(np.int64)))
+            at, given, other, other_owner = look_up(keys, found[maybe], owner[maybe])
+            total += np.bincount(given, weights[at], len(texts))
+            others.append(other)
+            owners.append(other_owner)
+    return total, by_owner(np.concatenate(others), np.concatenate(owners), len(texts))
 
 
 @contextmanager
@@ -237,57 +267,48 @@ def _score_texts(docs: DataFrame, train: Column) -> DataFrame:
     given_up = DISCOUNT * n_words / n_tokens if n_words else 1.0
     unseen = float(np.log10(given_up * max(1 - spelled, 1e-12)))
     chance = (F.col("n") - DISCOUNT) / max(n_tokens, 1) + given_up * F.col("share")
-    frequent = {bytes(r.word): (r.n, r.own) for r in words.where(F.col("n") >= FREQUENT_SHARE * n_tokens).select("word", "n", F.log10(chance).alias("own")).collect()}
     weights = word_contexts.run_weights(docs.where(train), words.select("key", "n", F.log(chance).alias("p")))
-    common = weights.where(F.col("n") >= FREQUENT_SHARE * n_tokens).select("key", "weight").toArrow()
-    common_keys = common["key"].to_numpy().view(np.uint64)
-    order = np.argsort(common_keys)
-    run_table = zlib.compress(word_contexts.key_filter(weights), 1), common_keys[order], common["weight"].to_numpy()[order]
-    sent = docs.sparkSession.sparkContext.broadcast((frequent, len(frequent) == n_words, run_table))
+
+    def sorted_table(table: DataFrame) -> list[np.ndarray]:
+        keys, *columns = (c.to_numpy() for c in table.toArrow().columns)
+        order = np.argsort(keys.view(np.uint64))
+        return [keys.view(np.uint64)[order], *(c[order] for c in columns)]
+
+    word_table = sorted_table(most_frequent(words, FREQUENT_WORDS).select("key", F.log10(F.col("n") + 1), F.log10(chance)))
+    run_table = sorted_table(most_frequent(weights, FREQUENT_RUNS).select("key", "weight"))
+    sent = docs.sparkSession.sparkContext.broadcast((word_table, zlib.compress(word_contexts.key_filter(weights), 1), run_table))
+    complete = len(word_table[0]) == n_words
     schema = T.StructType([T.StructField("row", T.LongType()), docs.schema["doc_id"], *(
         T.StructField(c, t) for c, t in (("n_tokens", T.LongType()), ("n_known", T.LongType()), ("logs", T.DoubleType()),
-                                         ("score", T.DoubleType()), ("rare", T.ArrayType(T.BinaryType())),
+                                         ("score", T.DoubleType()), ("rare", T.ArrayType(T.LongType())),
                                          ("runs", T.ArrayType(T.LongType()))))])
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent, complete, (bits, *common) = sent.value
-        run_table = np.frombuffer(zlib.decompress(bits), np.uint64), *common
+        (word_keys, word_logs, word_scores), bits, run_table = sent.value
+        bits = np.frombuffer(zlib.decompress(bits), np.uint64)
         hasher = WordHasher(fold_case=True)
-        slots: dict[bytes, int] = {}
-        scores, logs, known = np.zeros(0), np.zeros(0), np.zeros(0, np.int8)
         row = TaskContext.get().partitionId() << 40
         for batch in batches:
             for k in range(0, batch.num_rows, 500):
                 part = batch.slice(k, 500)
-                raw = utf8(part.column(1))
-                texts = [t.lower().split() + [END] for t in raw]
-                in_runs, rare_runs = weigh_runs(hasher, raw, *run_table)
-                new = set().union(*texts)
-                if len(slots) + len(new) > REMEMBERED:
-                    slots, scores, logs, known = {}, scores[:0], logs[:0], known[:0]
-                new = [w for w in new if w not in slots]
-                slots.update(zip(new, range(len(slots), len(slots) + len(new))))
-                counts, own = np.array([frequent.get(w, (0, unseen)) for w in new], float).reshape(-1, 2).T
-                scores = np.concatenate([scores, own])
-                logs = np.concatenate([logs, np.log10(counts + 1)])
-                known = np.concatenate([known, np.where(counts > 0, 1, 0 if complete else -1).astype(np.int8)])
-                columns = [[], [], [], [], []]
-                for text, in_text in zip(texts, in_runs.tolist()):
-                    at = np.fromiter(map(slots.__getitem__, text), np.int64, len(text))
-                    state = known[at]
-                    rare = np.flatnonzero(state < 0)
-                    for c, x in zip(columns, (len(text), int((state == 1).sum()), logs[at].sum(), scores[at[state >= 0]].sum() + in_text,
-                                              [text[i] for i in rare.tolist()])):
-                        c.append(x)
+                texts = utf8(part.column(1))
+                hashed = hasher(texts)
+                in_runs, rare_runs = weigh_runs(lambda _: hashed, texts, bits, *run_table)
+                _, tokens, text = next(word_contexts.runs(lambda _: hashed, texts))
+                at, known, others, other_text = look_up(word_keys, tokens, text)
+                score = in_runs + np.bincount(known, word_scores[at], len(texts))
+                if complete:
+                    score += unseen * np.bincount(other_text, minlength=len(texts))
+                    others, other_text = others[:0], other_text[:0]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(range(row, row + len(texts)), pa.int64()), part.column(0),
-                     *(pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.binary())))), rare_runs],
-                    schema.names)
+                    [pa.array(range(row, row + len(texts)), pa.int64()), part.column(0), pa.array(hashed[1] + 1, pa.int64()),
+                     pa.array(np.bincount(known, minlength=len(texts)), pa.int64()), pa.array(np.bincount(known, word_logs[at], len(texts))),
+                     pa.array(score), by_owner(others, other_text, len(texts)), rare_runs], schema.names)
                 row += len(texts)
 
     scored = staged(docs.select("doc_id", "text").mapInArrow(run, schema), "scored-texts")
-    rare_words = scored.select("row", F.explode("rare").alias("word"))
-    rare, _ = in_slices(lambda part: part(rare_words, "word").join(part(words, "word"), "word", "left").groupBy("row").agg(
+    rare_words = scored.select("row", F.explode("rare").alias("key"))
+    rare, _ = in_slices(lambda part: part(rare_words, "key").join(part(words.drop("word"), "key"), "key", "left").groupBy("row").agg(
         F.count("n").alias("more"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 1)).alias("more_logs"),
         F.sum(F.coalesce(F.log10(chance), F.lit(unseen))).alias("more_score")), "rare-words")
     rare = rare.groupBy("row").agg(*(F.sum(c).alias(c) for c in ("more", "more_logs", "more_score")))

@@ -15,7 +15,8 @@ look-up a run, and contexts need not be gathered anywhere.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import islice
 from math import log
 
 import numpy as np
@@ -23,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kirana.llm.common import WordHasher, distinct, in_slices, mixed, staged, staged_for_now, utf8
+from kirana.llm.common import WordHasher, in_slices, mixed, ordered, staged, staged_for_now, tallied, utf8
 
 DEPTH = 2
 DISCOUNT = 0.5
@@ -53,7 +54,7 @@ def word_keys(hasher: WordHasher, words: list[bytes]) -> np.ndarray:
     return keys
 
 
-def runs(hasher: WordHasher, texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+def runs(hasher: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]], texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """For each depth: context and suffix of every run of ``depth + 1`` words, and the index of its text."""
     words, counts = hasher(texts)
     ends = np.cumsum(counts + 1)
@@ -72,9 +73,10 @@ def runs(hasher: WordHasher, texts: list[bytes]) -> Iterator[tuple[np.ndarray, n
 
 
 def key_filter(keys: DataFrame) -> np.ndarray:
-    """Bits that are set for every ``key``, and for few others."""
+    """Bits of which two in one number are set for every ``key``, and for few others."""
     place = F.col("key").bitwiseAND(FILTER_BITS - 1)
-    bits = (keys.select(F.shiftright(place, 6).alias("at"), F.expr("shiftleft(1L, cast(key & 63 as int))").alias("bit"))
+    bits = (keys.select(F.shiftright(place, 6).alias("at"),
+                         F.expr("shiftleft(1L, cast(key & 63 as int)) | shiftleft(1L, cast(shiftright(key, 40) & 63 as int))").alias("bit"))
             .groupBy("at").agg(F.bit_or("bit").alias("bits")).toArrow())
     out = np.zeros(FILTER_BITS // 64, np.int64)
     out[bits["at"].to_numpy()] = bits["bits"].to_numpy()
@@ -83,7 +85,8 @@ def key_filter(keys: DataFrame) -> np.ndarray:
 
 def may_have(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     at = keys & np.uint64(FILTER_BITS - 1)
-    return (bits[(at >> np.uint64(6)).astype(np.int64)] >> (at & np.uint64(63)) & np.uint64(1)).astype(bool)
+    found = bits[(at >> np.uint64(6)).astype(np.int64)]
+    return (found >> (keys & np.uint64(63)) & found >> (keys >> np.uint64(40) & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
 def count_runs(docs: DataFrame, depth: int, shorter: np.ndarray, groups: int = 1) -> DataFrame:
@@ -101,25 +104,27 @@ def count_runs(docs: DataFrame, depth: int, shorter: np.ndarray, groups: int = 1
 
         def told() -> pa.RecordBatch:
             context, suffix = (np.concatenate(x) for x in zip(*parts))
+            parts.clear()
             key = joined(context, suffix)
-            first, codes = distinct(key)
-            group = (key[first] % np.uint64(groups)).astype(np.int64)
-            order = np.lexsort((context[first], group))  # equal contexts side by side compress well
-            group, first, n = group[order], first[order], np.bincount(codes)[order].astype(np.uint32)
+            first, n = tallied(key)
+            group, context, suffix = key[first] % np.uint64(groups), context[first], suffix[first]
+            bits = np.uint64(groups.bit_length())
+            order = ordered(group << np.uint64(64) - bits | context >> bits)  # equal contexts side by side compress well
+            group = group[order].astype(np.int64)
             cuts = np.flatnonzero(np.diff(group, prepend=-1))
-            packed = [[x.tobytes() for x in np.split(column, cuts[1:])] for column in (context[first], suffix[first], n)]
+            packed = [[x.tobytes() for x in np.split(column[order], cuts[1:])] for column in (context, suffix, n.astype(np.uint32))]
             return pa.RecordBatch.from_arrays([pa.array(group[cuts]), *(pa.array(x, pa.binary()) for x in packed)],
                                               ["group", "context", "suffix", "n"])
 
         for batch in batches:
             for k in range(0, batch.num_rows, 500):
-                context, suffix, _ = list(runs(hasher, utf8(batch.column(0).slice(k, 500))))[depth - 1]
+                context, suffix, _ = next(islice(runs(hasher, utf8(batch.column(0).slice(k, 500))), depth - 1, None))
                 known = may_have(bits, context) & may_have(bits, suffix)
                 parts.append((context[known], suffix[known]))
                 size += int(known.sum())
                 if size > REMEMBERED:
                     yield told()
-                    parts, size = [], 0
+                    size = 0
         if size:
             yield told()
 
@@ -127,8 +132,7 @@ def count_runs(docs: DataFrame, depth: int, shorter: np.ndarray, groups: int = 1
         context, suffix, n = (np.frombuffer(b"".join(packed[c].to_pylist()), t)
                               for c, t in (("context", np.uint64), ("suffix", np.uint64), ("n", np.uint32)))
         key = joined(context, suffix)
-        first, codes = distinct(key)
-        n = np.bincount(codes, n).astype(np.int64)
+        first, n = tallied(key, n.astype(np.int64))
         first, n = first[n > 1], n[n > 1]
         return pa.table({"key": key[first].view(np.int64), "context": context[first].view(np.int64), "suffix": suffix[first].view(np.int64), "n": n})
 

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from kirana.llm import suffix_model, word_contexts
-from kirana.llm.common import WordHasher
+from kirana.llm.common import WordHasher, ordered, tallied
 from kirana.session import ensure_checkpoint_dir
 
 TEXTS = ["red box opens", "blue box closes"] * 30 + ["the cat sat down"] * 30 + ["a dog ran off"] * 30 + ["the dog sat", "a cat ran", "dog the off", ""] * 9 + ["once", "cat cat cat"]
@@ -31,6 +31,38 @@ def test_scoring_keeps_only_tables_that_its_result_reads(spark):
     assert {p.name.rpartition("-")[0] for p in set(folder.glob("*")) - before} == {"words", "run-weights", "scored-texts", "rare-words", "rare-runs"}
 
 
+def test_rare_words_and_runs_are_looked_up_elsewhere(spark, monkeypatch):
+    docs = spark.createDataFrame(list(enumerate([*TEXTS, "The cat sat down", "a zebra ran off"])), "doc_id long, text string")
+    scores = lambda: {r.doc_id: (r.n_tokens, r.n_known, r.base_score, r.score) for r in
+                      suffix_model.score_texts(docs, suffix_model.F.col("doc_id") < len(TEXTS)).collect()}
+    everywhere = scores()
+    monkeypatch.setattr(suffix_model, "FREQUENT_WORDS", 4)
+    monkeypatch.setattr(suffix_model, "FREQUENT_RUNS", 4)
+    joined = scores()
+    assert joined.keys() == everywhere.keys() and all(joined[i] == pytest.approx(everywhere[i]) for i in joined)
+
+
+def test_filter_lets_few_other_keys_through(spark, monkeypatch):
+    monkeypatch.setattr(word_contexts, "FILTER_BITS", 1 << 16)
+    keys = np.random.default_rng(1).integers(0, 2**64, 60_000, dtype=np.uint64)
+    bits = word_contexts.key_filter(spark.createDataFrame([(k,) for k in keys[:8000].view(np.int64).tolist()], "key long"))
+    assert word_contexts.may_have(bits, keys[:8000]).all()
+    assert word_contexts.may_have(bits, keys[8000:]).mean() < 0.08
+
+
+def test_keys_are_sorted_and_counted():
+    # The last keys differ only in bits that sorting leaves for the end.
+    keys = np.array([5 << 60, 1 << 60, 5 << 60, 3, 1, 2, 1, 3], np.uint64)
+    assert keys[ordered(keys)].tolist() == sorted(keys.tolist())
+    for n in (None, np.arange(8)):
+        first, sums = tallied(keys, n)
+        counts = Counter()
+        for k, x in zip(keys.tolist(), [1] * 8 if n is None else n.tolist()):
+            counts[k] += x
+        assert dict(zip(keys[first].tolist(), sums.tolist())) == counts and len(first) == len(counts)
+    assert [len(x) for x in tallied(keys[:0])] == [len(x) for x in tallied(keys[:0], np.arange(0))] == [0, 0]
+
+
 def test_run_weights_match_a_plain_model(spark):
     sentences = [["", *t.split(), ""] for t in TEXTS]
     own = Counter(w for s in sentences for w in s[1:])

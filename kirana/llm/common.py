@@ -125,12 +125,16 @@ class WordHasher:
     def __call__(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Hashes of all words in order, and the number of words of each text."""
         starts, ends, counts, joined = self.spans(texts)
+        return self.hashes(starts, ends, joined), counts
+
+    def hashes(self, starts: np.ndarray, ends: np.ndarray, joined: bytes) -> np.ndarray:
+        """Hashes of the words that ``spans`` found."""
         if len(joined) >= len(self.power):
             self._grow(2 * len(joined))
         with np.errstate(over="ignore"):
             sums = np.zeros(len(joined) + 1, np.uint64)
             np.cumsum(self.codes[np.frombuffer(joined, np.uint8)] * self.power[: len(joined)], out=sums[1:])
-            return mixed((sums[ends] - sums[starts]) * self.inverse[starts]), counts
+            return mixed((sums[ends] - sums[starts]) * self.inverse[starts])
 
     def runs(self, hashes: np.ndarray, length: int) -> np.ndarray:
         """Hash of every run of ``length`` consecutive words, by its first word's index."""

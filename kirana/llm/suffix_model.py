@@ -19,13 +19,13 @@ kept context of words before it, which backs off to the word's own (``word_conte
 
 All counts come from all training documents. The most frequent words' counts and
 runs' weights go to every task; the others, of which there is no bound, are joined.
-Once counted, words are told apart by their 64-bit hashes.
+Words are told apart by their 64-bit hashes.
 """
 
 from __future__ import annotations
 
 import zlib
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
@@ -38,7 +38,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kirana.llm import word_contexts
-from kirana.llm.common import WordHasher, in_slices, mixed, ordered, read_table, staged, staged_for_now, tallied, utf8
+from kirana.llm.common import WordHasher, in_slices, mixed, read_table, slices, staged, staged_for_now, tallied, utf8
 
 DEPTH, LEAST_SHARE = 5, 1e-4
 #: Evidence (in nats over all occurrences) that a context differs from its suffix.
@@ -48,34 +48,52 @@ SMOOTHING = 4.0
 DISCOUNT = 0.5
 #: The most words whose counts, and runs whose weights, all tasks get.
 FREQUENT_WORDS, FREQUENT_RUNS = 1_000_000, 3_000_000
-REMEMBERED = 500_000
+#: Words that a task counts before it hands its counts on.
+REMEMBERED = 2_000_000
+#: Weights that the other runs are looked up in together, about, and the fewest such groups.
+GROUPED, LEAST_GROUPS = 1_000_000, 32
 #: Followers of contexts that a task holds before it adds them up.
 ADDED_UP = 4_000_000
-#: The word that stands for a text's end; no word of a text is empty.
-END = b""
 
 
 def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 7 == 2, F.lit(False))
 
 
+def cut_out(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The given pieces of ``data``, one after the other."""
+    return data[np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())]
+
+
 def count_words(docs: DataFrame) -> DataFrame:
     """``(word, n)`` over all texts, with the number of texts under the empty word."""
+    lower = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: Counter = Counter()
+        hasher, parts, size = WordHasher(fold_case=True), [], 0
 
         def told() -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.binary()), pa.array(counts.values(), pa.int64())], ["word", "n"])
+            keys, n, lengths, data = (np.concatenate(x) for x in zip(*parts))
+            parts.clear()
+            first, n = tallied(keys, n)
+            data = cut_out(data, (np.cumsum(lengths) - lengths)[first], lengths[first])
+            offsets = np.append(0, np.cumsum(lengths[first])).astype(np.int32)
+            words = pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+            return pa.RecordBatch.from_arrays([words, pa.array(n)], ["word", "n"])
 
         for batch in batches:
-            for text in utf8(batch.column(0)):
-                counts.update(text.lower().split())
-                counts[END] += 1
-                if len(counts) > REMEMBERED:
+            for _, texts in slices(utf8(batch.column(0)), 1 << 21):
+                starts, ends, _, joined = hasher.spans(texts)
+                keys = hasher.hashes(starts, ends, joined)
+                first, n = tallied(keys)
+                lengths = (ends - starts)[first]
+                parts.append((np.append(keys[first], word_contexts.EDGE), np.append(n, len(texts)), np.append(lengths, 0),
+                              lower[cut_out(np.frombuffer(joined, np.uint8), starts[first], lengths)]))
+                size += len(first)
+                if size > REMEMBERED:
                     yield told()
-                    counts.clear()
-        if counts:
+                    size = 0
+        if parts:
             yield told()
 
     return docs.select("text").mapInArrow(run, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
@@ -198,20 +216,31 @@ def spell_words(words: DataFrame, tree: Tree) -> DataFrame:
 
 
 def most_frequent(counts: DataFrame, most: int) -> DataFrame:
-    """The rows of ``counts`` with the highest ``n``, not more than about ``most``."""
-    total = counts.count()
-    if total <= most:
-        return counts
-    return counts.where(F.col("n") > counts.agg(F.percentile_approx("n", 1 - most / total)).first()[0])
+    """The rows of ``counts`` with the highest ``n``, not more than ``most``; equal ones are all in or all out."""
+    sizes = counts.groupBy("n").agg(F.count("*").alias("rows")).toPandas().sort_values("n", ascending=False)
+    fits = sizes["rows"].cumsum() <= most
+    return counts if fits.all() else counts.where(F.col("n") > int(sizes["n"][~fits].max()))
+
 
+def beginnings(keys: np.ndarray) -> np.ndarray:
+    """Where each range of hashes begins in the sorted ``keys``. There are about as many ranges as keys, and a power of two."""
+    bits = max(len(keys).bit_length(), 1)
+    return np.searchsorted(keys, np.arange(1 << bits, dtype=np.uint64) << np.uint64(64 - bits)).astype(np.int32)
 
-def look_up(keys: np.ndarray, wanted: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Places of the wanted keys in the sorted ``keys`` with their owners, and the keys that aren't there with theirs."""
-    order = ordered(wanted)  # neighbours are looked up one after the other, which memory caches like
-    wanted, owner = wanted[order], owner[order]
-    at = np.minimum(np.searchsorted(keys, wanted), max(len(keys) - 1, 0))
-    given = keys[at] == wanted if len(keys) else np.zeros(len(wanted), bool)
-    return at[given], owner[given], wanted[~given], owner[~given]
+
+def look_up(keys: np.ndarray, begin: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each wanted key its place in the sorted ``keys``, and whether it is there; ``begin`` are their beginnings."""
+    if not len(keys):
+        return np.zeros(len(wanted), np.int32), np.zeros(len(wanted), bool)
+    last = len(keys) - 1
+    at = np.minimum(begin[(wanted >> np.uint64(65 - len(begin).bit_length())).astype(np.int64)], last)
+    behind = np.flatnonzero(keys[at] < wanted)
+    while len(behind):  # a few steps, because hashes are evenly spread
+        at[behind] += 1
+        behind = behind[at[behind] <= last]
+        behind = behind[keys[at[behind]] < wanted[behind]]
+    at = np.minimum(at, last)
+    return at, keys[at] == wanted
 
 
 def by_owner(keys: np.ndarray, owner: np.ndarray, owners: int) -> pa.ListArray:
@@ -220,20 +249,60 @@ def by_owner(keys: np.ndarray, owner: np.ndarray, owners: int) -> pa.ListArray:
 
 
 def weigh_runs(hasher: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]], texts: list[bytes],
-               bits: np.ndarray, keys: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+               bits: np.ndarray, keys: np.ndarray, weights: np.ndarray, begin: np.ndarray | None = None) -> tuple[np.ndarray, pa.Array]:
     """Each text's sum of the given runs' weights, and the keys of its other runs that may have one."""
+    begin = beginnings(keys) if begin is None else begin
     total, others, owners = np.zeros(len(texts)), [], []
     for depth, (context, suffix, text) in enumerate(word_contexts.runs(hasher, texts), 1):
         # A single word weighs as a context of the next; a longer run also as what follows one.
         for found, owner in [(context, text)] * (depth == 1) + [(word_contexts.joined(context, suffix), text)]:
             maybe = word_contexts.may_have(bits, found)
-            at, given, other, other_owner = look_up(keys, found[maybe], owner[maybe])
-            total += np.bincount(given, weights[at], len(texts))
-            others.append(other)
-            owners.append(other_owner)
+            found, owner = found[maybe], owner[maybe]
+            at, given = look_up(keys, begin, found)
+            total += np.bincount(owner[given], weights[at[given]], len(texts))
+            others.append(found[~given])
+            owners.append(owner[~given])
     return total, by_owner(np.concatenate(others), np.concatenate(owners), len(texts))
 
 
+def sum_weights(texts: DataFrame, weights: DataFrame) -> DataFrame:
+    """``(row, run_score)``: the sum of ``weights(key, weight)`` over the ``runs`` of each of ``texts(row, runs)``.
+
+    There are many times more runs than weights. So they travel packed, in groups by
+    their keys, and each group is looked up at once.
+    """
+    groups = max(LEAST_GROUPS, weights.count() // GROUPED)
+
+    def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            runs = batch.column(1)
+            keys = runs.flatten().to_numpy()
+            row = np.repeat(batch.column(0).to_numpy(), runs.value_lengths().to_numpy())
+            group = (keys % groups).astype(np.int32 if groups >> 16 else np.uint16)
+            order = np.argsort(group, kind="stable")
+            cuts = np.searchsorted(group[order], np.arange(groups + 1))
+            keys, row = keys[order], row[order]
+            made = np.flatnonzero(np.diff(cuts))
+            packed = [pa.array([x[cuts[g]:cuts[g + 1]].tobytes() for g in made], pa.binary()) for x in (row, keys)]
+            yield pa.RecordBatch.from_arrays([pa.array(made, pa.int64()), *packed], ["group", "row", "key"])
+
+    def add_up(asked: pa.Table, given: pa.Table) -> pa.Table:
+        row, wanted = (np.frombuffer(b"".join(asked[c].to_pylist()), t) for c, t in (("row", np.int64), ("key", np.uint64)))
+        keys = given["key"].to_numpy().view(np.uint64)
+        order = np.argsort(keys)
+        keys = keys[order]
+        at, found = look_up(keys, beginnings(keys), wanted)
+        row, weight = row[found], given["weight"].to_numpy()[order][at[found]]
+        starts = np.flatnonzero(np.append(True, row[1:] != row[:-1])[:len(row)])  # a text's runs are side by side
+        return pa.table({"row": row[starts], "run_score": np.add.reduceat(weight, starts) if len(row) else weight})
+
+    asked = texts.select("row", "runs").mapInArrow(deal, "group long, row binary, key binary")
+    given = weights.select(F.pmod("key", F.lit(groups)).cast("long").alias("group"), "key", "weight")
+    sums, _ = in_slices(lambda part: part(asked, "group").groupBy("group").cogroup(part(given, "group").groupBy("group"))
+                        .applyInArrow(add_up, "row long, run_score double").groupBy("row").agg(F.sum("run_score").alias("run_score")), "rare-runs")
+    return sums.groupBy("row").agg(F.sum("run_score").alias("run_score"))
+
+
 @contextmanager
 def freed_shuffles(spark: SparkSession):
     """Let Spark delete each job's shuffle files when it ends; for jobs that store what later ones read."""
@@ -287,15 +356,17 @@ def _score_texts(docs: DataFrame, train: Column) -> DataFrame:
         (word_keys, word_logs, word_scores), bits, run_table = sent.value
         bits = np.frombuffer(zlib.decompress(bits), np.uint64)
         hasher = WordHasher(fold_case=True)
+        word_begin, run_begin = beginnings(word_keys), beginnings(run_table[0])
         row = TaskContext.get().partitionId() << 40
         for batch in batches:
             for k in range(0, batch.num_rows, 500):
                 part = batch.slice(k, 500)
                 texts = utf8(part.column(1))
                 hashed = hasher(texts)
-                in_runs, rare_runs = weigh_runs(lambda _: hashed, texts, bits, *run_table)
+                in_runs, rare_runs = weigh_runs(lambda _: hashed, texts, bits, *run_table, run_begin)
                 _, tokens, text = next(word_contexts.runs(lambda _: hashed, texts))
-                at, known, others, other_text = look_up(word_keys, tokens, text)
+                at, found = look_up(word_keys, word_begin, tokens)
+                at, known, others, other_text = at[found], text[found], tokens[~found], text[~found]
                 score = in_runs + np.bincount(known, word_scores[at], len(texts))
                 if complete:
                     score += unseen * np.bincount(other_text, minlength=len(texts))
@@ -312,10 +383,7 @@ def _score_texts(docs: DataFrame, train: Column) -> DataFrame:
         F.count("n").alias("more"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 1)).alias("more_logs"),
         F.sum(F.coalesce(F.log10(chance), F.lit(unseen))).alias("more_score")), "rare-words")
     rare = rare.groupBy("row").agg(*(F.sum(c).alias(c) for c in ("more", "more_logs", "more_score")))
-    runs = scored.select("row", F.explode("runs").alias("key"))
-    rare_runs, _ = in_slices(lambda part: part(runs, "key").join(part(weights.select("key", "weight"), "key"), "key")
-                             .groupBy("row").agg(F.sum("weight").alias("run_score")), "rare-runs")
-    rare_runs = rare_runs.groupBy("row").agg(F.sum("run_score").alias("run_score"))
+    rare_runs = sum_weights(scored, weights)
     zero = lambda c: F.coalesce(F.col(c), F.lit(0))
     return (scored.drop("rare", "runs").join(rare, "row", "left").join(rare_runs, "row", "left")
             .select("doc_id", (~train).alias("held_out"), "n_tokens", (F.col("n_known") + zero("more")).alias("n_known"),

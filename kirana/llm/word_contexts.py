@@ -155,10 +155,11 @@ def run_weights(docs: DataFrame, words: DataFrame) -> DataFrame:
 
     words: ``(key, n, p)`` of every word in ``docs``, p the natural logarithm of its own probability.
     """
-    shorter, weights, drops = words, None, []
+    shorter, earlier, weights, drops = words, None, None, []
     groups = 1 + int(words.agg(F.sum("n")).first()[0] or 0) // GROUPED
     for depth in range(1, DEPTH + 1):
-        found, drop_found = staged_for_now(count_runs(docs, depth, key_filter(shorter.where("n > 1")), groups), "word-runs")
+        shorter = shorter.where("n > 1")  # what a repeated run begins and ends with is repeated too
+        found, drop_found = staged_for_now(count_runs(docs, depth, key_filter(shorter), groups), "word-runs")
         rows, drop_rows = in_slices(lambda part: run_chances(part(found, "context"), part(shorter, "key"), shorter), "word-run-chances")
         drop_found()
         kept, drop_kept = staged_for_now(
@@ -171,10 +172,12 @@ def run_weights(docs: DataFrame, words: DataFrame) -> DataFrame:
         shorter, drop_shorter = staged_for_now(shorter if depth < DEPTH else shorter.where("weight <> 0"), "word-run-weights")
         drop_rows()
         drops += [drop_kept, drop_shorter]
-        new = (shorter.where("weight <> 0").select("key", "n", "weight")
-               .union(kept.select("context", "n", "left")))
-        weights = new if weights is None else weights.union(new)
-    weights = staged(weights.groupBy("key").agg(F.max("n").alias("n"), (F.sum("weight") / log(10)).alias("weight")), "run-weights")
+        # A context of this depth is a run of the depth before; no other key comes twice.
+        contexts = kept.select(F.col("context").alias("key"), "n", F.col("left").alias("weight"))
+        weights = contexts if weights is None else weights.union(
+            earlier.union(contexts).groupBy("key").agg(F.max("n").alias("n"), F.sum("weight").alias("weight")))
+        earlier = shorter.where("weight <> 0").select("key", "n", "weight")
+    weights = staged(weights.union(earlier).select("key", "n", (F.col("weight") / log(10)).alias("weight")), "run-weights")
     for drop in drops:
         drop()
     return weights

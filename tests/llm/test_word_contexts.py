@@ -9,7 +9,7 @@ from pathlib import Path
 import numpy as np
 import pytest
 
-from kirana.llm import suffix_model, word_contexts
+from kirana.llm import common, suffix_model, word_contexts
 from kirana.llm.common import WordHasher, ordered, tallied
 from kirana.session import ensure_checkpoint_dir
 
@@ -42,6 +42,35 @@ def test_rare_words_and_runs_are_looked_up_elsewhere(spark, monkeypatch):
     assert joined.keys() == everywhere.keys() and all(joined[i] == pytest.approx(everywhere[i]) for i in joined)
 
 
+def test_runs_are_looked_up_without_a_row_for_each(spark, monkeypatch):
+    plans, write = {}, common.staged_for_now
+    monkeypatch.setattr(common, "staged_for_now", lambda df, name: (plans.setdefault(name, df._jdf.queryExecution().toString()), write(df, name))[1])
+    monkeypatch.setattr(suffix_model, "FREQUENT_RUNS", 4)
+    docs = spark.createDataFrame(list(enumerate(TEXTS)), "doc_id long, text string")
+    assert suffix_model.score_texts(docs, suffix_model.F.col("doc_id") >= 0).count() == len(TEXTS)
+    assert "rare-runs" in plans and "Generate" not in plans["rare-runs"]
+
+
+def test_weights_are_summed_over_all_runs_of_a_text(spark, monkeypatch):
+    monkeypatch.setattr(suffix_model, "GROUPED", 20)
+    rng = np.random.default_rng(2)
+    keys = rng.integers(-2**63, 2**63, 1500)
+    known = dict(zip(keys[:1000].tolist(), rng.random(1000).tolist()))
+    texts = [(i << 40, rng.choice(keys, i % 7 * 5).tolist()) for i in range(300)]
+    got = suffix_model.sum_weights(spark.createDataFrame(texts, "row long, runs array<long>").repartition(3),
+                                   spark.createDataFrame(list(known.items()), "key long, weight double")).collect()
+    expected = {row: sum(known[k] for k in runs if k in known) for row, runs in texts if any(k in known for k in runs)}
+    assert len(got) == len(expected) and {r.row: r.run_score for r in got} == pytest.approx(expected)
+
+
+def test_words_are_counted_in_lower_case(spark, monkeypatch):
+    monkeypatch.setattr(suffix_model, "REMEMBERED", 3)
+    texts = ["Été ete ÉTÉ the THE", "\tthe\x0bcat\x0c sat\r\n", "", None, " ", "a\u00a0b a\x1cb cat"] * 5
+    counts = Counter(w for t in texts for w in [*(t or "").encode().lower().split(), b""])
+    got = suffix_model.count_words(spark.createDataFrame([(t,) for t in texts], "text string")).collect()
+    assert len(got) == len(counts) and {bytes(r.word): r.n for r in got} == counts
+
+
 def test_filter_lets_few_other_keys_through(spark, monkeypatch):
     monkeypatch.setattr(word_contexts, "FILTER_BITS", 1 << 16)
     keys = np.random.default_rng(1).integers(0, 2**64, 60_000, dtype=np.uint64)
